@@ -58,3 +58,12 @@ def truthy(value: Column) -> Column:
 def present(value: Column) -> Column:
     """True when a variant holds a value that is not JSON null."""
     return F.coalesce(~F.is_variant_null(value) & value.isNotNull(), F.lit(False))
+
+
+def html_escape(col: Column) -> Column:
+    """Escape text for HTML element content and quoted attribute values."""
+    out = col
+    for raw, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ('"', "&quot;"),
+                        ("'", "&#x27;")):
+        out = F.replace(out, F.lit(raw), F.lit(entity))
+    return out
