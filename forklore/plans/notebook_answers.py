@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forklore.functions.joins import starter_folders
+from forklore.operators import answers as R
 from forklore.operators import prompts as P
 from forklore.operators.prompts import NB
 from forklore.sources import notebooks as S
+from forklore.plans.submissions import named_submissions
 from forklore.tables import Tables
 
 
@@ -39,7 +41,7 @@ def pipeline(spark: SparkSession, root: str) -> NotebookPipeline:
     files = t.collected_files.select("course", "assignment", "login", "path", "content")
     starters = starter_folders(t.assignment_specs)
     cells = P.tag_cells(S.notebook_cells(files))
-    notebooks = S.readable_notebooks(files).drop("envelope")
+    notebooks = S.readable_notebooks(files)
     template_cells, student_cells = P.split_template(cells, starters)
     template_nbs, student_nbs = P.split_template(notebooks, starters)
     student_nbs = student_nbs.join(template_nbs.select(*NB), NB, "left_semi")
@@ -96,3 +98,40 @@ def missing_answers(spark: SparkSession, root: str) -> DataFrame:
     return (p.status.filter(F.col("status").isin("missed", "blank"))
             .join(required.select(*NB, "prompt_idx", "name"), [*NB, "prompt_idx"])
             .select(*NB, "prompt_idx", "login", "name", "status"))
+
+
+def distinct_answers(p: NotebookPipeline) -> DataFrame:
+    return R.dedupe_answers(R.answered_spans(p.status, p.answers))
+
+
+def dedupe_answers(spark: SparkSession, root: str) -> DataFrame:
+    return distinct_answers(pipeline(spark, root))
+
+
+def rank_answers(spark: SparkSession, root: str) -> DataFrame:
+    return R.rank_answers(distinct_answers(pipeline(spark, root)))
+
+
+def answer_counts(spark: SparkSession, root: str) -> DataFrame:
+    return R.answer_counts(pipeline(spark, root).status)
+
+
+def poll_results_export(spark: SparkSession, root: str) -> DataFrame:
+    """Each student's non-empty response to every poll prompt."""
+    p = pipeline(spark, root)
+    return R.poll_results(p.prompts, p.answers, named_submissions(Tables(spark, root)))
+
+
+def collate_notebook_answers(spark: SparkSession, root: str, with_names: bool = False) -> DataFrame:
+    """The collated notebook of every starter notebook: prompts with their
+    distinct answers, shortest first (with names: every answer, named)."""
+    p = pipeline(spark, root)
+    spans = R.answered_spans(p.status, p.answers)
+    if with_names:
+        ranked = R.rank_answers(spans.select(*R.KEYS, P.answer_key(F.col("cells")).alias("answer_key")))
+        names = named_submissions(Tables(spark, root))
+    else:
+        ranked = R.rank_answers(R.dedupe_answers(spans))
+        names = None
+    return R.collate_notebooks(p.prompts, p.template_cells, p.student_cells, p.template_notebooks,
+                               ranked, spans, names)
