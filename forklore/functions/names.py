@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 from forklore.functions.shipping import ship_by_value
 
@@ -25,7 +26,7 @@ def _key(s):
     return unicodedata.normalize("NFD", s).lower()
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _name_key(names: pd.Series) -> pd.Series:
     return names.map(_key)
 

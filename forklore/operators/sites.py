@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import ArrayType, StringType
 
 from forklore.functions.shipping import ship_by_value
 from forklore.functions.text import strip
@@ -26,7 +27,7 @@ def _fields(line: str | None) -> list[str] | None:
     return rows[0] if rows else []
 
 
-@pandas_udf("array<string>")
+@pandas_udf(ArrayType(StringType()))
 def csv_fields(lines: pd.Series) -> pd.Series:
     """The fields of one CSV record (standard quoting)."""
     return lines.map(_fields)

@@ -9,8 +9,6 @@ all files), so no job has to guess table sizes up front.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
@@ -47,20 +45,23 @@ def checkpoint_dir(spark: SparkSession) -> str:
     executor never takes state with it. The setting must name storage every
     node can reach; it is read from the session and never invented here.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) \
+        or spark.sparkContext.getConf().get("spark.checkpoint.dir", None) \
+        or spark.sparkContext.getCheckpointDir()
     if not path:
         raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
     return path
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder, or set `fallback` when none is set."""
+def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
+    """The session's checkpoint folder; when none is set, use `fallback`
+    (by default a folder below the session's warehouse directory, the
+    storage it already uses for tables)."""
     try:
         return checkpoint_dir(spark)
     except ValueError:
-        os.makedirs(fallback, exist_ok=True)
-        spark.conf.set("spark.checkpoint.dir", fallback)
+        if fallback is None:
+            warehouse = spark.conf.get("spark.sql.warehouse.dir")
+            fallback = f"{warehouse.rstrip('/')}/_checkpoints"
         spark.sparkContext.setCheckpointDir(fallback)
-        return fallback
+        return spark.sparkContext.getCheckpointDir()

@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import ArrayType, StringType
 
 from forklore.functions.shipping import ship_by_value
 
@@ -30,7 +31,7 @@ def split_records(text: str | None) -> list[list[str]] | None:
     return [row for row in csv.reader(io.StringIO(text, newline="")) if row]
 
 
-@pandas_udf("array<array<string>>")
+@pandas_udf(ArrayType(ArrayType(StringType())))
 def _records(texts: pd.Series) -> pd.Series:
     return texts.map(split_records)
 
