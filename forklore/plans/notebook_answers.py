@@ -38,8 +38,13 @@ class NotebookPipeline:
 
 def pipeline(spark: SparkSession, root: str) -> NotebookPipeline:
     t = Tables(spark, root)
-    files = t.collected_files.select("course", "assignment", "login", "path", "content")
-    starters = starter_folders(t.assignment_specs)
+    return build_pipeline(t.collected_files, t.assignment_specs)
+
+
+def build_pipeline(collected_files: DataFrame, specs: DataFrame) -> NotebookPipeline:
+    """The notebook pipeline over stored files and assignment specs."""
+    files = collected_files.select("course", "assignment", "login", "path", "content")
+    starters = starter_folders(specs)
     cells = P.tag_cells(S.notebook_cells(files))
     notebooks = S.readable_notebooks(files)
     template_cells, student_cells = P.split_template(cells, starters)
