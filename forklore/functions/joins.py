@@ -1,26 +1,18 @@
-"""Join helpers."""
+"""Join helpers.
+
+Small configuration tables (assignment specs, staff lists, nickname files)
+are joined without broadcast hints. Spark broadcasts a side only when its size
+is known to be under `spark.sql.autoBroadcastJoinThreshold`: at planning time
+from the Parquet file sizes, and again at run time when adaptive execution has
+measured the shuffled side. Beyond that size the join stays a shuffle join,
+so a configuration table that grows never overflows executor memory.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Row count up to which a configuration table is shipped to every executor.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark `df` for broadcast only when it is proven small.
-
-    Meant for configuration tables read straight from Parquet (assignment specs,
-    staff lists), whose row count comes from file footers. Beyond `max_rows` the
-    table is returned unchanged and the planner falls back to a shuffle join,
-    which adaptive execution may still turn into a broadcast once it has measured
-    the shuffled size.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
 
 
 def starter_folders(specs: DataFrame) -> DataFrame:
     """(course, assignment, starter_folder) from the assignment specs."""
-    return broadcast_if_small(specs.select("course", "assignment", "starter_folder"))
+    return specs.select("course", "assignment", "starter_folder")

@@ -7,7 +7,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forklore.functions.joins import broadcast_if_small
 from forklore.functions.names import name_key
 from forklore.functions.text import html_escape, strip
 
@@ -102,7 +101,7 @@ def apply_nicknames(records: DataFrame, nicknames: DataFrame) -> DataFrame:
     students = records.select("page_id", "row_idx", "first_name", "last_name",
                               name_key("first_name").alias("first_key"),
                               name_key("last_name").alias("last_key"))
-    return (students.join(broadcast_if_small(keyed), ["first_key", "last_key"], "left")
+    return (students.join(keyed, ["first_key", "last_key"], "left")
             .select("page_id", "row_idx", "first_name", "last_name",
                     F.coalesce("nick", "first_name").alias("nickname")))
 

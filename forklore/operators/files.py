@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forklore.functions.joins import broadcast_if_small
 from forklore.functions.text import file_extension, strip_extension
 
 A = ["course", "assignment"]
@@ -63,8 +62,8 @@ def head_files(commits: DataFrame, tree_entries: DataFrame) -> DataFrame:
 
 
 def origin_repos(specs: DataFrame) -> DataFrame:
-    return broadcast_if_small(specs.select(*A, F.col("origin_repo").alias("repo_id"),
-                                           "starter_folder"))
+    return specs.select(*A, F.col("origin_repo").alias("repo_id"),
+                                           "starter_folder")
 
 
 def origin_hashes(tree_entries: DataFrame, specs: DataFrame) -> DataFrame:
@@ -143,7 +142,7 @@ def sync_summary(submissions: DataFrame, actions: DataFrame) -> DataFrame:
 
 def split_starter(hashed: DataFrame, specs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Stored files split into starter copies and student files."""
-    j = hashed.join(broadcast_if_small(specs.select(*A, "starter_folder")), A)
+    j = hashed.join(specs.select(*A, "starter_folder"), A)
     is_starter = F.col("login") == F.col("starter_folder")
     return j.filter(is_starter).drop("starter_folder"), j.filter(~is_starter).drop("starter_folder")
 

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forklore.functions.joins import broadcast_if_small
 from forklore.functions.text import strip
 
 A = ["course", "assignment"]
@@ -38,7 +37,7 @@ def infer_logins(repos: DataFrame, specs: DataFrame) -> DataFrame:
     """
     template = specs.filter(F.col("mode") == "template").select(*A, "origin_repo")
     generated = (repos.select("repo_id", "name", "template_of")
-                 .join(broadcast_if_small(template),
+                 .join(template,
                        F.col("template_of") == F.col("origin_repo"))
                  .select(*A, "repo_id", "name"))
     bounds = generated.groupBy(*A).agg(F.min("name").alias("lo"), F.max("name").alias("hi"))
@@ -50,7 +49,7 @@ def infer_logins(repos: DataFrame, specs: DataFrame) -> DataFrame:
 
 def find_submissions(repos: DataFrame, specs: DataFrame) -> DataFrame:
     """Each assignment's student repositories, by the assignment's mode."""
-    s = broadcast_if_small(specs.select(*A, "mode", "origin_repo"))
+    s = specs.select(*A, "mode", "origin_repo")
     r = repos.select("repo_id", "owner", "name", "fork_of")
     forks = (r.join(s.filter(F.col("mode") == "fork"), F.col("fork_of") == F.col("origin_repo"))
              .select(*A, "repo_id", "owner", F.col("owner").alias("login")))
@@ -82,7 +81,7 @@ def excluded_logins(team_members: DataFrame, exclusions: DataFrame,
 def exclude_non_students(submissions: DataFrame, excluded: DataFrame) -> DataFrame:
     """Drop submissions whose owner or login is an excluded login of the course
     (surrounding white space removed, case ignored)."""
-    ex = broadcast_if_small(excluded)
+    ex = excluded
     by_owner = submissions.withColumn("key", F.lower(strip(F.col("owner"))))
     kept = by_owner.join(ex, ["course", "key"], "left_anti").drop("key")
     by_login = kept.withColumn("key", F.lower(strip(F.col("login"))))
@@ -122,7 +121,7 @@ def submission_lateness(submissions: DataFrame, commits: DataFrame, specs: DataF
     """Label each submission `no_commits`, `late` (all commits late), `some_late`
     or `on_time`. Commits by the assignment's staff email do not count; late
     means authored strictly after the deadline."""
-    s = submissions.join(broadcast_if_small(specs.select(*A, "deadline", "staff_email")), A)
+    s = submissions.join(specs.select(*A, "deadline", "staff_email"), A)
     c = dedupe_commits(commits.select("repo_id", "sha", "author_email", "authored_at"))
     counted = (s.select(*A, "repo_id", "staff_email", "deadline")
                .join(c, "repo_id")
@@ -148,7 +147,7 @@ def late_commit_times(submissions: DataFrame, commits: DataFrame, specs: DataFra
     """Each submission's distinct late authoring instants, shown in the
     assignment's display zone as `HH:mm EEE, MMM d` (session zone UTC)."""
     s = submissions.join(
-        broadcast_if_small(specs.select(*A, "deadline", "staff_email", "display_tz")), A)
+        specs.select(*A, "deadline", "staff_email", "display_tz"), A)
     c = commits.select("repo_id", "author_email", F.col("authored_at").alias("late_at"))
     late = (s.join(c, "repo_id")
             .where((F.col("author_email") != F.col("staff_email"))

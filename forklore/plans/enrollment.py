@@ -66,3 +66,15 @@ def enrollment_photo_sync(spark: SparkSession, root: str) -> DataFrame:
 def enrollment_contact_sheets(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return O.contact_sheets(records(t), sections(t), nicknamed(t))
+
+
+# Reference SQL (DuckDB dialect) for the nickname parser; the tests compare
+# the job with it.
+NICKNAME_LINES_SQL = """
+SELECT line_no,
+       regexp_extract(line, '^(?s)(.+?)\\s*["“](.+)["”]\\s*(.+)', 1) AS first_name,
+       regexp_extract(line, '^(?s)(.+?)\\s*["“](.+)["”]\\s*(.+)', 2) AS nickname,
+       regexp_extract(line, '^(?s)(.+?)\\s*["“](.+)["”]\\s*(.+)', 3) AS last_name
+FROM nickname_lines
+WHERE regexp_matches(line, '^(?s)(.+?)\\s*["“](.+)["”]\\s*(.+)')
+"""

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forklore.functions.joins import broadcast_if_small
 from forklore.operators import files as O
 from forklore.operators import modtimes as M
 from forklore.operators import submissions as S
@@ -60,7 +59,7 @@ def collection_set(spark: SparkSession, root: str) -> DataFrame:
 
 def plan_destinations(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    starters = broadcast_if_small(t.assignment_specs.select(*A, "starter_folder"))
+    starters = t.assignment_specs.select(*A, "starter_folder")
     students = (wanted(t).join(starters, A)
                 .filter(F.col("login") != F.col("starter_folder")))
     return O.plan_destinations(students, flatten=True)
@@ -93,7 +92,7 @@ def sync_summary(spark: SparkSession, root: str) -> DataFrame:
 def read_file_tree(spark: SparkSession, root: str) -> DataFrame:
     """The stored file tree with sizes, starter copies marked."""
     t = Tables(spark, root)
-    starters = broadcast_if_small(t.assignment_specs.select(*A, "starter_folder"))
+    starters = t.assignment_specs.select(*A, "starter_folder")
     return (t.collected_files.join(starters, A, "left")
             .select(*FILE_ID, F.octet_length("content").cast("long").alias("size"),
                     F.coalesce(F.col("login") == F.col("starter_folder"),
@@ -148,3 +147,74 @@ def file_modification_times(spark: SparkSession, root: str) -> DataFrame:
 def mod_time_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Rows of the student-by-file matrix for every assignment."""
     return M.mod_time_rows(changed_times(Tables(spark, root)))
+
+
+# Reference SQL (DuckDB dialect) over the tables registered as views, stating
+# what some of the jobs above return; the tests compare the jobs with it.
+
+HEAD_FILES_SQL = """
+SELECT t.repo_id, t.path, t.blob_sha
+FROM tree_entries t
+JOIN (SELECT DISTINCT repo_id, sha FROM commits WHERE seq = 0) h
+  ON t.repo_id = h.repo_id AND t.commit_sha = h.sha
+WHERE t.type = 'blob'
+"""
+
+ARTIFACT_FREE_HEAD_FILES_SQL = f"""
+SELECT * FROM ({HEAD_FILES_SQL}) h
+WHERE NOT regexp_matches(path, '(?i)(\\.(bak|csv|exe|jff|jpg|jpeg|png|pyc|svg)|~)\\z')
+  AND path NOT IN ('.gitignore', 'FETCH_HEAD')
+"""
+
+ORIGIN_HASHES_SQL = """
+SELECT DISTINCT s.course, s.assignment, t.blob_sha
+FROM tree_entries t JOIN assignment_specs s ON t.repo_id = s.origin_repo
+WHERE t.type = 'blob'
+"""
+
+FILE_TREE_SQL = """
+SELECT c.course, c.assignment, c.login, c.path, octet_length(c.content) AS size,
+       coalesce(c.login = s.starter_folder, false) AS is_starter
+FROM collected_files c LEFT JOIN assignment_specs s USING (course, assignment)
+"""
+
+GIT_BLOB_IDS_SQL = """
+SELECT course, assignment, login, path,
+       sha1(encode('blob ' || octet_length(content)) || '\\x00'::BLOB || content) AS blob_sha
+FROM collected_files
+"""
+
+STARTER_COMPARISON_SQL = """
+WITH f AS (
+  SELECT c.course, c.assignment, c.login, c.path, c.content, s.starter_folder
+  FROM collected_files c JOIN assignment_specs s USING (course, assignment)),
+starter AS (SELECT course, assignment, path, content FROM f WHERE login = starter_folder),
+student AS (SELECT course, assignment, login, path, content FROM f WHERE login <> starter_folder),
+expected AS (
+  SELECT l.course, l.assignment, l.login, s.path, s.content AS starter_content
+  FROM (SELECT DISTINCT course, assignment, login FROM student) l
+  JOIN starter s USING (course, assignment))
+SELECT coalesce(e.course, u.course) AS course, coalesce(e.assignment, u.assignment) AS assignment,
+       coalesce(e.login, u.login) AS login, coalesce(e.path, u.path) AS path,
+       CASE WHEN u.path IS NULL THEN 'missing'
+            WHEN e.path IS NULL THEN 'added'
+            WHEN u.content = e.starter_content THEN 'unchanged'
+            ELSE 'changed' END AS status
+FROM expected e FULL OUTER JOIN student u
+  ON e.course = u.course AND e.assignment = u.assignment AND e.login = u.login AND e.path = u.path
+"""
+
+IDENTICAL_FILES_SQL = f"""
+SELECT course, assignment, login, path FROM ({STARTER_COMPARISON_SQL}) c
+WHERE status = 'unchanged'
+"""
+
+COLLATED_PATHS_SQL = f"""
+WITH changed AS (
+  SELECT course, assignment, login, path,
+         regexp_extract(regexp_extract(path, '([^/]*)\\z', 1), '^.+?(\\.[^.]*)\\z', 1) AS ext
+  FROM ({STARTER_COMPARISON_SQL}) c WHERE status = 'changed')
+SELECT course, assignment, login, path,
+       left(path, length(path) - length(ext)) || '/' || login || ext AS collated_path
+FROM changed
+"""

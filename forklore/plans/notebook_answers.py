@@ -19,6 +19,7 @@ from forklore.operators import prompts as P
 from forklore.operators.prompts import NB
 from forklore.sources import notebooks as S
 from forklore.plans.submissions import named_submissions
+from forklore.session import ensure_checkpoint_dir
 from forklore.tables import Tables
 
 
@@ -41,15 +42,33 @@ def pipeline(spark: SparkSession, root: str) -> NotebookPipeline:
     return build_pipeline(t.collected_files, t.assignment_specs)
 
 
-def build_pipeline(collected_files: DataFrame, specs: DataFrame) -> NotebookPipeline:
-    """The notebook pipeline over stored files and assignment specs."""
+def build_pipeline(collected_files: DataFrame, specs: DataFrame,
+                   cut_lineage: bool = True) -> NotebookPipeline:
+    """The notebook pipeline over stored files and assignment specs.
+
+    Notebooks are parsed once into cells, which are hash-partitioned by
+    student notebook and, with `cut_lineage`, checkpointed to the session's
+    checkpoint folder; every later branch reads that small table instead of
+    parsing the raw files again.
+    """
     files = collected_files.select("course", "assignment", "login", "path", "content")
     starters = starter_folders(specs)
-    cells = P.tag_cells(S.notebook_cells(files))
-    notebooks = S.readable_notebooks(files)
-    template_cells, student_cells = P.split_template(cells, starters)
-    template_nbs, student_nbs = P.split_template(notebooks, starters)
-    student_nbs = student_nbs.join(template_nbs.select(*NB), NB, "left_semi")
+    parsed = (P.tag_cells(S.parse_cells(files))
+              .join(starters, ["course", "assignment"])
+              .withColumn("is_starter", F.col("login") == F.col("starter_folder"))
+              .drop("starter_folder")
+              .repartition(*NB, "login"))
+    if cut_lineage:
+        ensure_checkpoint_dir(parsed.sparkSession)
+        parsed = parsed.checkpoint()
+    cells = parsed.filter(F.col("cell_idx").isNotNull()).drop("n_cells", "envelope")
+    notebooks = (parsed.filter(F.col("cell_idx").isNull() | (F.col("cell_idx") == 0))
+                 .select(*NB, "login", "n_cells", "envelope", "is_starter"))
+    template_cells = cells.filter("is_starter").drop("is_starter")
+    student_cells = cells.filter(~F.col("is_starter")).drop("is_starter")
+    template_nbs = notebooks.filter("is_starter").drop("is_starter")
+    student_nbs = (notebooks.filter(~F.col("is_starter")).drop("is_starter", "envelope")
+                   .join(template_nbs.select(*NB), NB, "left_semi"))
     prompts = P.build_prompts(template_cells, template_nbs)
     candidates = P.prompt_candidates(prompts, student_cells)
     matches = P.match_prompts(candidates)

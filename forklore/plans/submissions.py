@@ -89,3 +89,29 @@ def named_submissions(t: Tables) -> DataFrame:
 
 def attach_names(spark: SparkSession, root: str) -> DataFrame:
     return named_submissions(Tables(spark, root))
+
+
+# Reference SQL (DuckDB dialect) for the roster job; the tests compare the
+# job with it.
+ROSTER_NAMES_SQL = """
+WITH present AS (
+  SELECT course, bool_or(preferred IS NOT NULL) AS has_preferred,
+         bool_or(english IS NOT NULL) AS has_english, bool_or("first" IS NOT NULL) AS has_first
+  FROM rosters GROUP BY course),
+named AS (
+  SELECT r.course, trim(r.github, E' \\t\\n\\r') AS login, r.row_no,
+         CASE WHEN r.layout = 'full_name' THEN
+                CASE WHEN len(string_split_regex(trim(r.full_name), '\\s+')) = 1
+                       AND trim(r.full_name) <> '' THEN
+                       coalesce(nullif(r.nickname, ''), trim(r.full_name))
+                     ELSE coalesce(nullif(r.nickname, ''),
+                                   nullif(regexp_extract(r.full_name, '^\\s*(\\S+)', 1), ''))
+                          || ' ' || nullif(regexp_extract(r.full_name, '(\\S+)\\s*$', 1), '') END
+              ELSE CASE WHEN p.has_preferred THEN r.preferred
+                        WHEN p.has_english THEN r.english
+                        WHEN p.has_first THEN r."first" END || ' ' || r.last END AS display_name
+  FROM rosters r LEFT JOIN present p USING (course))
+SELECT course, login, arg_max(display_name, row_no) AS display_name
+FROM named WHERE login IS NOT NULL AND display_name IS NOT NULL
+GROUP BY course, login
+"""

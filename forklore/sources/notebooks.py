@@ -59,6 +59,27 @@ def cell_text(cell) -> F.Column:
     return F.coalesce(F.array_join(as_list, ""), as_text, F.lit(""))
 
 
+def parse_cells(files: DataFrame) -> DataFrame:
+    """Every readable notebook parsed once: one row per cell with the
+    notebook's cell count, and one row with a null `cell_idx` for a notebook
+    without cells. The envelope (every key but `cells`) is on the notebook's
+    first row only."""
+    nb = parse_notebooks(files).filter(F.col("reason").isNull())
+    as_map = F.try_variant_get("doc", "$", "map<string,variant>")
+    envelope = F.to_json(F.map_filter(as_map, lambda k, v: k != F.lit("cells")))
+    cells = F.try_variant_get("doc", "$.cells", "array<variant>")
+    exploded = nb.select(*KEYS, F.size(cells).alias("n_cells"), envelope.alias("envelope"),
+                         F.posexplode_outer(cells).alias("cell_idx", "cell"))
+    text = F.when(F.col("cell_idx").isNotNull(), cell_text(F.col("cell")))
+    first_row = F.col("cell_idx").isNull() | (F.col("cell_idx") == 0)
+    return exploded.select(
+        *KEYS, "n_cells", F.when(first_row, F.col("envelope")).alias("envelope"),
+        F.col("cell_idx").cast("int").alias("cell_idx"),
+        F.try_variant_get("cell", "$.cell_type", "string").alias("cell_type"),
+        text.alias("text"), first_line(text).alias("first_line"),
+        F.try_variant_get("cell", "$.metadata", "variant").alias("metadata"))
+
+
 def notebook_cells(files: DataFrame, with_metadata: bool = True) -> DataFrame:
     """One row per cell of every readable notebook.
 
