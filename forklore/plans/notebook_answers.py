@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forklore.functions.joins import starter_folders
+from forklore.functions.joins import broadcast_if_at_most, shuffle_partitions, starter_folders
 from forklore.operators import answers as R
 from forklore.operators import prompts as P
 from forklore.operators.prompts import NB
@@ -23,6 +23,11 @@ from forklore.session import ensure_checkpoint_dir
 from forklore.tables import Tables
 
 
+# Prompts are few per starter notebook; up to this many they are shipped to
+# every task so that student cells are matched where they lie.
+MAX_BROADCAST_PROMPTS = 200_000
+
+
 @dataclass
 class NotebookPipeline:
     cells: DataFrame            # tagged cells of every readable notebook
@@ -51,13 +56,12 @@ def build_pipeline(collected_files: DataFrame, specs: DataFrame,
     checkpoint folder; every later branch reads that small table instead of
     parsing the raw files again.
     """
-    files = collected_files.select("course", "assignment", "login", "path", "content")
-    starters = starter_folders(specs)
-    parsed = (P.tag_cells(S.parse_cells(files))
-              .join(starters, ["course", "assignment"])
-              .withColumn("is_starter", F.col("login") == F.col("starter_folder"))
-              .drop("starter_folder")
-              .repartition(*NB, "login"))
+    files = (collected_files.select("course", "assignment", "login", "path", "content")
+             .join(starter_folders(specs), ["course", "assignment"])
+             .withColumn("is_starter", F.col("login") == F.col("starter_folder"))
+             .drop("starter_folder"))
+    parsed = (P.tag_cells(S.parse_cells(files, with_envelope=F.col("is_starter")))
+              .repartition(shuffle_partitions(collected_files.sparkSession), *NB, "login"))
     if cut_lineage:
         ensure_checkpoint_dir(parsed.sparkSession)
         parsed = parsed.checkpoint()
@@ -70,6 +74,8 @@ def build_pipeline(collected_files: DataFrame, specs: DataFrame,
     student_nbs = (notebooks.filter(~F.col("is_starter")).drop("is_starter", "envelope")
                    .join(template_nbs.select(*NB), NB, "left_semi"))
     prompts = P.build_prompts(template_cells, template_nbs)
+    if cut_lineage:
+        prompts = broadcast_if_at_most(prompts, MAX_BROADCAST_PROMPTS)
     candidates = P.prompt_candidates(prompts, student_cells)
     matches = P.match_prompts(candidates)
     answers = P.extract_answers(prompts, matches, candidates, student_nbs, student_cells)

@@ -17,6 +17,10 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
+    # Coalesced partitions aim at max(this, shuffle size / cores): on large
+    # shuffles the second term decides; on small but compute-heavy ones (edit
+    # distances) this keeps every core busy instead of one.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
 }

@@ -1,9 +1,12 @@
 """Jupyter notebooks stored in the file tree, read as tables.
 
-A notebook is parsed once, on the executors, into a variant; the cells are
-exploded from it with their position. Outputs are never carried past the parse,
-so no shuffle moves them. A file that is not UTF-8 JSON with a `cells` array is
-sent to a rejects table with a reason instead of failing the job.
+Notebooks are parsed on the executors with a declared schema that names only
+what the jobs use (each cell's type, source and metadata), so the JSON reader
+skips cell outputs instead of materialising them, and no shuffle ever moves
+them. `source` and `metadata` are read as variants because `source` may be a
+list of lines or one string and metadata holds free-form flags. A file that is
+not UTF-8 JSON with a top-level `cells` array goes to a rejects table with a
+reason instead of failing the job.
 """
 
 from __future__ import annotations
@@ -14,70 +17,80 @@ from pyspark.sql import functions as F
 from forklore.functions.text import first_line
 
 KEYS = ["course", "assignment", "login", "notebook"]
+NOTEBOOK_SCHEMA = "struct<cells:array<struct<cell_type:string,source:variant,metadata:variant>>>"
 
 
-def parse_notebooks(files: DataFrame) -> DataFrame:
-    """One row per `.ipynb` file: keys, `doc` (variant or null) and `reason`."""
-    text = F.col("content").cast("string")
-    doc = F.when(F.is_valid_utf8(text), F.try_parse_json(text))
-    parsed = (files
-              .filter(F.col("path").endswith(".ipynb"))
-              .select("course", "assignment", "login", F.col("path").alias("notebook"),
-                      F.col("content").isNull().alias("_null"),
-                      F.is_valid_utf8(text).alias("_utf8"),
-                      doc.alias("doc")))
-    cells = F.try_variant_get("doc", "$.cells", "array<variant>")
-    reason = (F.when(F.col("_null"), F.lit("no content"))
-              .when(~F.col("_utf8"), F.lit("not UTF-8"))
-              .when(F.col("doc").isNull(), F.lit("not valid JSON"))
-              .when(cells.isNull(), F.lit("no cells array at the top level")))
-    return parsed.select(*KEYS, "doc", reason.alias("reason"))
+def _text() -> F.Column:
+    return F.col("content").cast("string")
+
+
+def _cells() -> F.Column:
+    text = _text()
+    return F.from_json(F.when(F.is_valid_utf8(text), text), NOTEBOOK_SCHEMA)["cells"]
+
+
+def _reason() -> F.Column:
+    text = _text()
+    return (F.when(F.col("content").isNull(), F.lit("no content"))
+            .when(~F.is_valid_utf8(text), F.lit("not UTF-8"))
+            .when(F.try_parse_json(text).isNull(), F.lit("not valid JSON"))
+            .otherwise(F.lit("no cells array of objects at the top level")))
+
+
+def notebook_files(files: DataFrame) -> DataFrame:
+    """The `.ipynb` files (exact case), with the path as `notebook`."""
+    return (files.filter(F.col("path").endswith(".ipynb"))
+            .withColumnRenamed("path", "notebook"))
 
 
 def notebook_rejects(files: DataFrame) -> DataFrame:
     """Notebooks that cannot be read, with the reason."""
-    return (parse_notebooks(files)
-            .filter(F.col("reason").isNotNull())
-            .select(*KEYS, "reason"))
+    nb = notebook_files(files).withColumn("cells", _cells())
+    return nb.filter(F.col("cells").isNull()).select(*KEYS, _reason().alias("reason"))
 
 
-def readable_notebooks(files: DataFrame) -> DataFrame:
-    """Readable notebooks with their cell count and envelope (all keys but `cells`)."""
-    nb = parse_notebooks(files).filter(F.col("reason").isNull())
-    as_map = F.try_variant_get("doc", "$", "map<string,variant>")
-    envelope = F.to_json(F.map_filter(as_map, lambda k, v: k != F.lit("cells")))
-    return nb.select(*KEYS,
-                     F.size(F.try_variant_get("doc", "$.cells", "array<variant>")).alias("n_cells"),
-                     envelope.alias("envelope"))
+def envelope(content: F.Column) -> F.Column:
+    """The notebook's top-level keys other than `cells`, as JSON."""
+    as_map = F.try_variant_get(F.try_parse_json(content.cast("string")), "$", "map<string,variant>")
+    return F.to_json(F.map_filter(as_map, lambda k, v: k != F.lit("cells")))
 
 
-def cell_text(cell) -> F.Column:
+def cell_text(source: F.Column) -> F.Column:
     """`source` joined with no separator when it is a list of strings, the
     string itself when it is a string, and the empty string otherwise."""
-    as_list = F.try_variant_get(cell, "$.source", "array<string>")
-    as_text = F.try_variant_get(cell, "$.source", "string")
+    as_list = F.try_variant_get(source, "$", "array<string>")
+    as_text = F.try_variant_get(source, "$", "string")
     return F.coalesce(F.array_join(as_list, ""), as_text, F.lit(""))
 
 
-def parse_cells(files: DataFrame) -> DataFrame:
+def parse_cells(files: DataFrame, with_envelope: F.Column | None = None) -> DataFrame:
     """Every readable notebook parsed once: one row per cell with the
     notebook's cell count, and one row with a null `cell_idx` for a notebook
-    without cells. The envelope (every key but `cells`) is on the notebook's
-    first row only."""
-    nb = parse_notebooks(files).filter(F.col("reason").isNull())
-    as_map = F.try_variant_get("doc", "$", "map<string,variant>")
-    envelope = F.to_json(F.map_filter(as_map, lambda k, v: k != F.lit("cells")))
-    cells = F.try_variant_get("doc", "$.cells", "array<variant>")
-    exploded = nb.select(*KEYS, F.size(cells).alias("n_cells"), envelope.alias("envelope"),
-                         F.posexplode_outer(cells).alias("cell_idx", "cell"))
-    text = F.when(F.col("cell_idx").isNotNull(), cell_text(F.col("cell")))
+    without cells. Columns other than the file's key and content are kept.
+
+    `with_envelope` is a condition over the file row; where it holds, the
+    notebook's envelope is kept on its first row (else `envelope` is null).
+    """
+    nb = notebook_files(files).withColumn("cells", _cells()).filter(F.col("cells").isNotNull())
+    extra = [c for c in nb.columns if c not in (*KEYS, "content", "cells")]
+    env = F.when(with_envelope, envelope(F.col("content"))) if with_envelope is not None \
+        else F.lit(None).cast("string")
+    exploded = nb.select(*KEYS, *extra, F.size("cells").alias("n_cells"), env.alias("envelope"),
+                         F.posexplode_outer("cells").alias("cell_idx", "cell"))
+    text = F.when(F.col("cell_idx").isNotNull(), cell_text(F.col("cell.source")))
     first_row = F.col("cell_idx").isNull() | (F.col("cell_idx") == 0)
     return exploded.select(
-        *KEYS, "n_cells", F.when(first_row, F.col("envelope")).alias("envelope"),
+        *KEYS, *extra, "n_cells", F.when(first_row, F.col("envelope")).alias("envelope"),
         F.col("cell_idx").cast("int").alias("cell_idx"),
-        F.try_variant_get("cell", "$.cell_type", "string").alias("cell_type"),
-        text.alias("text"), first_line(text).alias("first_line"),
-        F.try_variant_get("cell", "$.metadata", "variant").alias("metadata"))
+        F.col("cell.cell_type").alias("cell_type"), text.alias("text"),
+        first_line(text).alias("first_line"), F.col("cell.metadata").alias("metadata"))
+
+
+def readable_notebooks(files: DataFrame) -> DataFrame:
+    """Readable notebooks with their cell count and envelope."""
+    nb = notebook_files(files).withColumn("cells", _cells()).filter(F.col("cells").isNotNull())
+    return nb.select(*KEYS, F.size("cells").alias("n_cells"),
+                     envelope(F.col("content")).alias("envelope"))
 
 
 def notebook_cells(files: DataFrame, with_metadata: bool = True) -> DataFrame:
@@ -86,13 +99,7 @@ def notebook_cells(files: DataFrame, with_metadata: bool = True) -> DataFrame:
     Columns: course, assignment, login, notebook, cell_idx, cell_type, text,
     first_line, and with `with_metadata` the cell's `metadata` as a variant.
     """
-    nb = parse_notebooks(files).filter(F.col("reason").isNull())
-    exploded = nb.select(*KEYS, F.posexplode(
-        F.try_variant_get("doc", "$.cells", "array<variant>")).alias("cell_idx", "cell"))
-    text = cell_text(F.col("cell"))
-    cols = [*KEYS, F.col("cell_idx").cast("int").alias("cell_idx"),
-            F.try_variant_get("cell", "$.cell_type", "string").alias("cell_type"),
-            text.alias("text"), first_line(text).alias("first_line")]
-    if with_metadata:
-        cols.append(F.try_variant_get("cell", "$.metadata", "variant").alias("metadata"))
-    return exploded.select(*cols)
+    cells = parse_cells(files.select(*KEYS[:3], "path", "content")).filter(
+        F.col("cell_idx").isNotNull())
+    cols = [*KEYS, "cell_idx", "cell_type", "text", "first_line"]
+    return cells.select(*cols, *(["metadata"] if with_metadata else []))
