@@ -34,3 +34,25 @@ def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle partition count, for repartitions whose count
     must not be coalesced away (compute-heavy stages on small inputs)."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+# Buckets over which the rows of one large key are spread when each of them
+# is paired with every row of a small side.
+SPREAD_BUCKETS = 64
+
+
+def spread_join(many: DataFrame, few: DataFrame, keys: list[str], spread_by: str,
+                buckets: int = SPREAD_BUCKETS) -> DataFrame:
+    """Join `many` (for example an assignment's students) to every row of
+    `few` (its starter files) with the same `keys`.
+
+    The output of a key is the product of its two sides, so a large key
+    would be produced by one task. Each row of `many` gets a bucket from a
+    hash of `spread_by`; `few` is repeated once per bucket (it is small), and
+    the join runs on the keys plus the bucket, so a large key is spread over
+    `buckets` tasks.
+    """
+    bucket = F.pmod(F.xxhash64(F.col(spread_by)), F.lit(buckets)).cast("int")
+    left = many.withColumn("_bucket", bucket)
+    right = few.withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+    return left.join(right, [*keys, "_bucket"]).drop("_bucket")

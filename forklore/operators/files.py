@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from forklore.functions.joins import spread_join
 from forklore.functions.text import file_extension, strip_extension
 
 A = ["course", "assignment"]
@@ -152,9 +153,9 @@ def compare_to_origin(hashed: DataFrame, specs: DataFrame) -> DataFrame:
     path of the starter copy or of the student's files. Contents are compared
     by Git blob id, a SHA-1 over the byte length and the bytes."""
     starter, students = split_starter(hashed, specs)
-    s = starter.select(*A, "path", F.col("blob_sha").alias("starter_sha"))
-    logins = students.select(*A, "login").distinct()
-    expected = logins.join(s, A)
+    expected = spread_join(students.select(*A, "login").distinct(),
+                           starter.select(*A, "path", F.col("blob_sha").alias("starter_sha")),
+                           A, "login")
     mine = students.select(*FILE_ID, "blob_sha")
     status = (F.when(F.col("blob_sha").isNull(), F.lit("missing"))
               .when(F.col("starter_sha").isNull(), F.lit("added"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forklore.functions.joins import spread_join
 from forklore.functions.text import html_escape
 from forklore.sources.csv_text import csv_records
 
@@ -155,7 +156,7 @@ def participant_reports(long_form: DataFrame, classified: DataFrame, scopes: Dat
     peer_questions = (scopes.filter((F.col("kind") == "peer") & F.col("in_scope"))
                       .select("survey_id", "question_idx", "question"))
     people = names.select("survey_id", "username", "short_name")
-    per_question = (people.join(peer_questions, "survey_id")
+    per_question = (spread_join(people, peer_questions, ["survey_id"], "username")
                     .join(reviews, ["survey_id", "username", "question_idx"], "left")
                     .join(self_answers, ["survey_id", "username", "question_idx"], "left")
                     .groupBy("survey_id", "username")
