@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from forklore.operators import files as O
 from forklore.operators import modtimes as M
 from forklore.operators import submissions as S
+from forklore.plans import submissions
 from forklore.plans.submissions import student_submissions
 from forklore.tables import Tables
 
@@ -218,3 +219,11 @@ SELECT course, assignment, login, path,
        left(path, length(path) - length(ext)) || '/' || login || ext AS collated_path
 FROM changed
 """
+
+FILE_MOD_TIMES_SQL = f"""
+WITH sc AS ({submissions.STUDENT_COMMITS_SQL}),
+touched AS (SELECT course, assignment, login, repo_id, sha, committed_at, unnest(files) AS path FROM sc)
+SELECT course, assignment, login, path, max(committed_at) AS modified_at,
+       count(DISTINCT (repo_id, sha)) AS n_commits
+FROM touched GROUP BY ALL
+"""

@@ -115,3 +115,99 @@ SELECT course, login, arg_max(display_name, row_no) AS display_name
 FROM named WHERE login IS NOT NULL AND display_name IS NOT NULL
 GROUP BY course, login
 """
+
+# Reference SQL (DuckDB dialect) for the repository chain: listing pages to
+# repositories, submissions, exclusions, lateness and student commits.
+
+REPOS_SQL = """
+WITH page AS (
+  SELECT page_id, source, fetched_at, body FROM repo_pages WHERE json_valid(body)),
+gql AS (
+  SELECT p.page_id, p.fetched_at, p.source, unnest(json_extract(p.body, '$.data.organization.repositories.nodes[*]')) AS n
+  FROM page p
+  WHERE p.source = 'graphql_org'
+    AND json_type(json_extract(p.body, '$.data.organization.repositories.nodes')) = 'ARRAY'),
+rest AS (
+  SELECT p.page_id, p.fetched_at, p.source, unnest(json_extract(p.body, '$[*]')) AS n
+  FROM page p WHERE p.source = 'rest_forks' AND json_type(p.body) = 'ARRAY'),
+listing AS (
+  SELECT page_id, fetched_at, source, n ->> 'nameWithOwner' AS repo_id, NULL::VARCHAR AS fork_of,
+         n -> 'templateRepository' ->> 'nameWithOwner' AS template_of,
+         n -> 'readme' ->> 'text' AS readme, NULL::VARCHAR AS owner_name,
+         coalesce(json_array_length(n -> 'ref' -> 'target' -> 'history' -> 'edges'), 0)::INTEGER AS n_commits
+  FROM gql
+  UNION ALL
+  SELECT page_id, fetched_at, source, n ->> 'full_name', n -> 'parent' ->> 'full_name', NULL, NULL,
+         n ->> 'owner_name', NULL::INTEGER
+  FROM rest),
+chosen AS (
+  SELECT repo_id, arg_max(struct_pack(page_id := page_id, source := source, fork_of := fork_of,
+                                      template_of := template_of, readme := readme,
+                                      owner_name := owner_name, n_commits := n_commits),
+                          struct_pack(f := fetched_at, p := page_id)) AS r
+  FROM listing WHERE repo_id IS NOT NULL GROUP BY repo_id)
+SELECT repo_id, split_part(repo_id, '/', 1) AS owner, substr(repo_id, strpos(repo_id, '/') + 1) AS name,
+       r.source AS source, r.fork_of AS fork_of, r.template_of AS template_of, r.readme AS readme,
+       r.owner_name AS owner_name, r.n_commits AS n_commits, r.page_id AS page_id
+FROM chosen
+"""
+
+SUBMISSIONS_SQL = f"""
+WITH repos AS ({REPOS_SQL}),
+fork AS (
+  SELECT s.course, s.assignment, r.repo_id, r.owner, r.owner AS login
+  FROM repos r JOIN assignment_specs s ON s.mode = 'fork' AND r.fork_of = s.origin_repo),
+prefixed AS (
+  SELECT s.course, s.assignment, r.repo_id, r.owner,
+         substr(r.name, length(split_part(s.origin_repo, '/', 2)) + 2) AS login
+  FROM repos r JOIN assignment_specs s
+    ON s.mode = 'prefix' AND r.owner = split_part(s.origin_repo, '/', 1)
+   AND starts_with(r.name, split_part(s.origin_repo, '/', 2) || '-')),
+generated AS (
+  SELECT s.course, s.assignment, r.repo_id, r.owner, r.name
+  FROM repos r JOIN assignment_specs s ON s.mode = 'template' AND r.template_of = s.origin_repo),
+bounds AS (SELECT course, assignment, min(name) AS lo, max(name) AS hi FROM generated GROUP BY ALL),
+common AS (
+  SELECT course, assignment, max(i) AS n
+  FROM bounds, generate_series(1, least(length(lo), length(hi))) AS g(i)
+  WHERE substr(lo, 1, i) = substr(hi, 1, i) GROUP BY ALL)
+SELECT * FROM fork
+UNION ALL SELECT * FROM prefixed
+UNION ALL
+SELECT g.course, g.assignment, g.repo_id, g.owner, substr(g.name, coalesce(c.n, 0) + 1) AS login
+FROM generated g LEFT JOIN common c USING (course, assignment)
+"""
+
+STUDENT_SUBMISSIONS_SQL = f"""
+WITH subs AS ({SUBMISSIONS_SQL}),
+excluded AS (
+  SELECT course, lower(trim(login)) AS k FROM team_members
+  WHERE lower(team) IN ('instructors', 'faculty', 'ninjas')
+  UNION SELECT course, lower(trim(login)) FROM exclusions)
+SELECT * FROM subs s
+WHERE NOT EXISTS (SELECT 1 FROM excluded e WHERE e.course = s.course
+                  AND (e.k = lower(trim(s.owner)) OR e.k = lower(trim(s.login))))
+"""
+
+LATENESS_SQL = f"""
+WITH subs AS ({SUBMISSIONS_SQL}),
+c AS (SELECT DISTINCT repo_id, sha, author_email, authored_at FROM commits),
+counted AS (
+  SELECT s.course, s.assignment, s.repo_id, s.login, count(c.sha) AS n_commits,
+         count(c.sha) FILTER (WHERE c.authored_at > a.deadline) AS n_late
+  FROM subs s JOIN assignment_specs a USING (course, assignment)
+  LEFT JOIN c ON c.repo_id = s.repo_id AND c.author_email <> a.staff_email
+  GROUP BY ALL)
+SELECT *, CASE WHEN n_commits = 0 THEN 'no_commits' WHEN n_late = n_commits THEN 'late'
+               WHEN n_late > 0 THEN 'some_late' ELSE 'on_time' END AS label
+FROM counted
+"""
+
+STUDENT_COMMITS_SQL = f"""
+WITH students AS ({STUDENT_SUBMISSIONS_SQL}),
+c AS (SELECT DISTINCT ON (repo_id, sha) * FROM commits)
+SELECT s.course, s.assignment, s.login, c.repo_id, c.sha, c.seq, c.authored_at, c.committed_at,
+       c.files
+FROM c JOIN students s ON c.repo_id = s.repo_id
+WHERE lower(c.author_login) = lower(s.login) AND len(c.parents) <= 1
+"""

@@ -21,6 +21,12 @@ CASES = [
     ("collate_downloaded_files", files.collate_downloaded_files, files.COLLATED_PATHS_SQL),
     ("parse_nicknames", enrollment.parse_nicknames, enrollment.NICKNAME_LINES_SQL),
     ("roster_names", submissions.roster_names, submissions.ROSTER_NAMES_SQL),
+    ("flatten_repo_export", submissions.flatten_repo_export, submissions.REPOS_SQL),
+    ("find_submissions", submissions.find_submissions, submissions.SUBMISSIONS_SQL),
+    ("exclude_non_students", submissions.exclude_non_students, submissions.STUDENT_SUBMISSIONS_SQL),
+    ("submission_lateness", submissions.submission_lateness, submissions.LATENESS_SQL),
+    ("student_commits", submissions.student_commits, submissions.STUDENT_COMMITS_SQL),
+    ("file_mod_times", files.file_mod_times, files.FILE_MOD_TIMES_SQL),
 ]
 
 
@@ -31,6 +37,8 @@ def normalise(value):
         return value.replace(tzinfo=None).isoformat()
     if isinstance(value, decimal.Decimal):
         return str(value)
+    if isinstance(value, list):
+        return tuple(normalise(v) for v in value)
     return value
 
 
@@ -43,6 +51,7 @@ def canonical(records):
 def tables(request, data_dir):
     root = os.path.join(data_dir, request.param)
     con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
     for name in TABLE_NAMES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
     yield root, con
