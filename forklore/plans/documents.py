@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from forklore.operators import readmes as O
 from forklore.operators import sites
-from forklore.plans.submissions import named_submissions, repos, submissions
+from forklore.plans import submissions
+from forklore.plans.submissions import named_submissions, repos
 from forklore.sources import repo_export as R
 from forklore.tables import Tables
 
@@ -29,7 +30,7 @@ def readme_sections(spark: SparkSession, root: str) -> DataFrame:
 def collate_readmes_document(spark: SparkSession, root: str) -> DataFrame:
     """One Markdown document per template assignment from its active students."""
     t = Tables(spark, root)
-    active = O.active_students(submissions(t), R.export_commit_history(t.repo_pages),
+    active = O.active_students(submissions.submissions(t), R.export_commit_history(t.repo_pages),
                                t.assignment_specs)
     return O.collate_readmes(sections(t), active)
 
@@ -42,3 +43,15 @@ def site_sheet_errors(spark: SparkSession, root: str) -> DataFrame:
     return sites.sheet_errors(sites.sheet_lines(Tables(spark, root).site_sheets))
 
 
+
+
+# Reference SQL (DuckDB dialect) for heading demotion; the tests compare the
+# job with it.
+DEMOTED_READMES_SQL = f"""
+WITH spaced AS (
+  SELECT repo_id, regexp_replace(readme, '(?m)^(#+)[ \t]*', '\\1 ', 'g') AS t
+  FROM ({submissions.REPOS_SQL}) r WHERE readme IS NOT NULL)
+SELECT repo_id, CASE WHEN regexp_matches(t, '(?m)^# ') THEN regexp_replace(t, '(?m)^#', '##', 'g')
+                     ELSE t END AS text
+FROM spaced
+"""

@@ -227,3 +227,80 @@ SELECT course, assignment, login, path, max(committed_at) AS modified_at,
        count(DISTINCT (repo_id, sha)) AS n_commits
 FROM touched GROUP BY ALL
 """
+
+NOVEL_FILES_SQL = f"""
+SELECT s.course, s.assignment, s.login, h.repo_id, h.path, h.blob_sha
+FROM ({HEAD_FILES_SQL}) h JOIN ({submissions.STUDENT_SUBMISSIONS_SQL}) s ON h.repo_id = s.repo_id
+WHERE NOT EXISTS (SELECT 1 FROM ({ORIGIN_HASHES_SQL}) o
+                  WHERE o.course = s.course AND o.assignment = s.assignment AND o.blob_sha = h.blob_sha)
+"""
+
+COLLECTION_SET_SQL = f"""
+WITH both_sides AS (
+  SELECT a.course, a.assignment, a.starter_folder AS login, h.repo_id, h.path, h.blob_sha
+  FROM ({HEAD_FILES_SQL}) h JOIN assignment_specs a ON h.repo_id = a.origin_repo
+  UNION ALL
+  SELECT course, assignment, login, repo_id, path, blob_sha FROM ({NOVEL_FILES_SQL}) n)
+SELECT course, assignment, login, path, arg_min(blob_sha, repo_id) AS blob_sha
+FROM both_sides GROUP BY ALL
+"""
+
+SYNC_ACTIONS_SQL = f"""
+SELECT w.course, w.assignment, w.login, w.path, w.blob_sha,
+       CASE WHEN s.blob_sha IS NULL THEN 'add' WHEN s.blob_sha = w.blob_sha THEN 'unchanged'
+            ELSE 'update' END AS action
+FROM ({COLLECTION_SET_SQL}) w
+LEFT JOIN ({GIT_BLOB_IDS_SQL}) s USING (course, assignment, login, path)
+"""
+
+STALE_FILES_SQL = f"""
+SELECT DISTINCT course, assignment, login, path FROM collected_files c
+WHERE NOT EXISTS (SELECT 1 FROM ({COLLECTION_SET_SQL}) w
+                  WHERE w.course = c.course AND w.assignment = c.assignment
+                    AND w.login = c.login AND w.path = c.path)
+"""
+
+SYNC_PLAN_SQL = f"""
+SELECT * FROM ({SYNC_ACTIONS_SQL}) a
+UNION ALL
+SELECT course, assignment, login, path, NULL AS blob_sha, 'delete' AS action FROM ({STALE_FILES_SQL}) s
+"""
+
+SYNC_SUMMARY_SQL = f"""
+WITH per_login AS (
+  SELECT course, assignment, login, count(*) AS n,
+         list_sort(list(path) FILTER (WHERE action IN ('add', 'update'))) AS paths
+  FROM ({SYNC_ACTIONS_SQL}) a GROUP BY ALL)
+SELECT s.course, s.assignment, s.repo_id, s.login,
+       CASE WHEN p.n IS NULL THEN 'no_files' WHEN coalesce(len(p.paths), 0) = 0 THEN 'no_new_files'
+            ELSE 'updated' END AS status,
+       CASE WHEN coalesce(len(p.paths), 0) > 0 THEN p.paths ELSE []::VARCHAR[] END AS paths
+FROM ({submissions.STUDENT_SUBMISSIONS_SQL}) s LEFT JOIN per_login p USING (course, assignment, login)
+"""
+
+DESTINATIONS_SQL = f"""
+WITH students AS (
+  SELECT w.course, w.assignment, w.login, w.path
+  FROM ({COLLECTION_SET_SQL}) w JOIN assignment_specs a USING (course, assignment)
+  WHERE w.login <> a.starter_folder AND NOT regexp_matches(w.path, '(?i)\.(gif|jpg|jpeg|png)\z')),
+counted AS (SELECT *, count(*) OVER (PARTITION BY course, assignment, login) AS n FROM students)
+SELECT course, assignment, login, path,
+       CASE WHEN n = 1 THEN login || regexp_extract(regexp_extract(path, '([^/]*)\z', 1),
+                                                     '^.+?(\.[^.]*)\z', 1)
+            ELSE login || '/' || path END AS dst
+FROM counted
+"""
+
+CHANGED_FILE_TIMES_SQL = f"""
+WITH heads AS ({HEAD_FILES_SQL}),
+same AS (
+  SELECT DISTINCT s.course, s.assignment, s.login, h.path
+  FROM heads h JOIN ({submissions.STUDENT_SUBMISSIONS_SQL}) s ON h.repo_id = s.repo_id
+  JOIN assignment_specs a ON a.course = s.course AND a.assignment = s.assignment
+  JOIN heads o ON o.repo_id = a.origin_repo AND o.path = h.path AND o.blob_sha = h.blob_sha)
+SELECT m.* FROM ({FILE_MOD_TIMES_SQL}) m
+WHERE NOT EXISTS (SELECT 1 FROM same x WHERE x.course = m.course AND x.assignment = m.assignment
+                  AND x.login = m.login AND x.path = m.path)
+  AND NOT regexp_matches(m.path, '(?i)(\.(bak|csv|exe|jff|jpg|jpeg|png|pyc|svg)|~)\z')
+  AND m.path NOT IN ('.gitignore', 'FETCH_HEAD')
+"""

@@ -211,3 +211,55 @@ SELECT s.course, s.assignment, s.login, c.repo_id, c.sha, c.seq, c.authored_at,
 FROM c JOIN students s ON c.repo_id = s.repo_id
 WHERE lower(c.author_login) = lower(s.login) AND len(c.parents) <= 1
 """
+
+INFERRED_LOGINS_SQL = f"""
+SELECT course, assignment, repo_id, login FROM ({SUBMISSIONS_SQL}) s
+JOIN assignment_specs a USING (course, assignment) WHERE a.mode = 'template'
+"""
+
+CLONE_SELECTION_SQL = f"""
+SELECT course, assignment, repo_id, login,
+       CAST(row_number() OVER (PARTITION BY course, assignment ORDER BY login, repo_id) AS INTEGER)
+         AS position
+FROM ({STUDENT_SUBMISSIONS_SQL}) s
+"""
+
+SAMPLE_SUBMISSIONS_SQL = f"""
+SELECT * FROM ({CLONE_SELECTION_SQL}) c WHERE position <= 5
+"""
+
+LATE_COMMIT_TIMES_SQL = f"""
+SELECT DISTINCT s.course, s.assignment, s.repo_id, c.authored_at AS late_at, s.login,
+       strftime(timezone(a.display_tz, c.authored_at), '%H:%M %a, %b %-d') AS shown
+FROM ({SUBMISSIONS_SQL}) s JOIN assignment_specs a USING (course, assignment)
+JOIN commits c ON c.repo_id = s.repo_id
+WHERE c.author_email <> a.staff_email AND c.authored_at > a.deadline
+"""
+
+LATENESS_COUNTS_SQL = f"""
+SELECT course, assignment, label, count(*) AS n_submissions FROM ({LATENESS_SQL}) l GROUP BY ALL
+"""
+
+COMMIT_HISTORY_SQL = f"""
+WITH page AS (SELECT page_id, fetched_at, body FROM repo_pages
+              WHERE source = 'graphql_org' AND json_valid(body)),
+nodes AS (
+  SELECT page_id, fetched_at, unnest(json_extract(body, '$.data.organization.repositories.nodes[*]')) AS n
+  FROM page WHERE json_type(json_extract(body, '$.data.organization.repositories.nodes')) = 'ARRAY'),
+chosen AS (SELECT r.repo_id, r.page_id FROM ({REPOS_SQL}) r WHERE r.source = 'graphql_org'),
+picked AS (
+  SELECT c.repo_id, n.n FROM chosen c JOIN nodes n
+    ON n.page_id = c.page_id AND n.n ->> 'nameWithOwner' = c.repo_id),
+edges AS (
+  SELECT repo_id, unnest(json_extract(n, '$.ref.target.history.edges[*]')) AS e,
+         generate_subscripts(json_extract(n, '$.ref.target.history.edges[*]'), 1) - 1 AS seq
+  FROM picked)
+SELECT repo_id, e -> 'node' ->> 'oid' AS sha, CAST(seq AS INTEGER) AS seq,
+       CAST(e -> 'node' ->> 'authoredDate' AS TIMESTAMPTZ) AS authored_at,
+       CAST(e -> 'node' ->> 'committedDate' AS TIMESTAMPTZ) AS committed_at,
+       CAST(e -> 'node' ->> 'pushedDate' AS TIMESTAMPTZ) AS pushed_at,
+       e -> 'node' -> 'author' ->> 'name' AS author_name,
+       e -> 'node' -> 'author' ->> 'email' AS author_email,
+       CAST(e -> 'node' -> 'author' ->> 'date' AS TIMESTAMPTZ) AS author_at
+FROM edges
+"""

@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from forklore.plans import enrollment, files, submissions
+from forklore.plans import documents, enrollment, files, submissions
 from forklore.tables import TABLE_NAMES
 
 CASES = [
@@ -27,6 +27,21 @@ CASES = [
     ("submission_lateness", submissions.submission_lateness, submissions.LATENESS_SQL),
     ("student_commits", submissions.student_commits, submissions.STUDENT_COMMITS_SQL),
     ("file_mod_times", files.file_mod_times, files.FILE_MOD_TIMES_SQL),
+    ("infer_logins", submissions.infer_logins, submissions.INFERRED_LOGINS_SQL),
+    ("clone_selection", submissions.clone_selection, submissions.CLONE_SELECTION_SQL),
+    ("select_submissions", submissions.select_submissions, submissions.SAMPLE_SUBMISSIONS_SQL),
+    ("late_commit_times", submissions.late_commit_times, submissions.LATE_COMMIT_TIMES_SQL),
+    ("lateness_by_assignment", submissions.lateness_by_assignment, submissions.LATENESS_COUNTS_SQL),
+    ("export_commit_history", submissions.export_commit_history, submissions.COMMIT_HISTORY_SQL),
+    ("novel_files", files.novel_files, files.NOVEL_FILES_SQL),
+    ("collection_set", files.collection_set, files.COLLECTION_SET_SQL),
+    ("collect_changed_files", files.collect_changed_files, files.SYNC_ACTIONS_SQL),
+    ("stale_files", files.stale_files, files.STALE_FILES_SQL),
+    ("sync_plan", files.sync_plan, files.SYNC_PLAN_SQL),
+    ("sync_summary", files.sync_summary, files.SYNC_SUMMARY_SQL),
+    ("plan_destinations", files.plan_destinations, files.DESTINATIONS_SQL),
+    ("changed_file_times", files.changed_file_times, files.CHANGED_FILE_TIMES_SQL),
+    ("demote_headings", documents.demote_headings, documents.DEMOTED_READMES_SQL),
 ]
 
 
