@@ -45,7 +45,20 @@ def read_cells(content: bytes):
     return cells
 
 
+def expected(root):
+    """Prompts, matches, spans and statuses by the plain-Python reading."""
+    out = {"prompts": {}, "matches": {}, "spans": {}, "status": {}}
+    _expected(root, out)
+    return out
+
+
 def expected_status(root):
+    out = {"prompts": {}, "matches": {}, "spans": {}, "status": {}}
+    _expected(root, out)
+    return out["status"]
+
+
+def _expected(root, result):
     import re
     files = pq.read_table(os.path.join(root, "collected_files.parquet")).to_pylist()
     specs = {(s["course"], s["assignment"]): s["starter_folder"]
@@ -56,7 +69,7 @@ def expected_status(root):
             cells = read_cells(f["content"])
             if cells is not None:
                 notebooks[(f["course"], f["assignment"], f["path"], f["login"])] = cells
-    out = {}
+    out = result["status"]
     for (course, assignment, path, login), tcells in notebooks.items():
         if specs.get((course, assignment)) != login:
             continue
@@ -74,6 +87,8 @@ def expected_status(root):
                     p[2] = "to_end"
                 elif i + 1 < len(prompts):
                     p[2], p[3] = "until", prompts[i + 1][1]
+        for i, p in enumerate(prompts):
+            result["prompts"][(course, assignment, path, i)] = (p[0], p[2], p[3])
         for (c2, a2, p2, student), cells in notebooks.items():
             if (c2, a2, p2) != (course, assignment, path) or student == login:
                 continue
@@ -85,6 +100,7 @@ def expected_status(root):
                 span = None
                 if best is not None:
                     m = best[1]
+                    result["matches"][(course, assignment, path, i, student)] = (m, best[0])
                     if mode == "next_cell":
                         span = texts[m + 1:m + 2]
                     elif mode == "to_end":
@@ -93,6 +109,8 @@ def expected_status(root):
                         sd = [(distance(stop, t), j) for j, t in enumerate(texts) if j >= m]
                         sd = [x for x in sd if x[0] is not None]
                         span = texts[m + 1:min(sd)[1]] if sd else None
+                if span is not None:
+                    result["spans"][(course, assignment, path, i, student)] = (m, tuple(span))
                 if not span:
                     status = "missed"
                 elif span[-1] == "" or "".join(span).strip() == "":
@@ -100,7 +118,6 @@ def expected_status(root):
                 else:
                     status = "answered"
                 out[(course, assignment, path, i, student)] = status
-    return out
 
 
 def test_answer_status_equals_plain_python(spark, small_dir):
@@ -109,3 +126,17 @@ def test_answer_status_equals_plain_python(spark, small_dir):
     want = expected_status(small_dir)
     assert got == want
     assert {"answered", "blank", "missed"} <= set(want.values())
+
+
+def test_prompts_matches_and_spans_equal_plain_python(spark, small_dir):
+    want = expected(small_dir)
+    p = pipeline(spark, small_dir)
+    prompts = {(r.course, r.assignment, r.notebook, r.prompt_idx): (r.cell_idx, r.stop_mode, r.stop_text)
+               for r in p.prompts.collect()}
+    assert prompts == want["prompts"]
+    matches = {(r.course, r.assignment, r.notebook, r.prompt_idx, r.login): (r.cell_idx, r.distance)
+               for r in p.matches.collect()}
+    assert matches == want["matches"]
+    spans = {(r.course, r.assignment, r.notebook, r.prompt_idx, r.login):
+             (r.start_idx, tuple(c.text for c in r.cells)) for r in p.answers.collect()}
+    assert spans == want["spans"]
