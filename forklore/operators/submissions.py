@@ -28,9 +28,11 @@ def _common_prefix_length(a: F.Column, b: F.Column) -> F.Column:
     return F.when(n == 0, F.lit(0)).otherwise(F.coalesce(first_mismatch - 1, n))
 
 
-def infer_logins(repos: DataFrame, specs: DataFrame) -> DataFrame:
+def infer_logins(repos: DataFrame, specs: DataFrame, prefix: str | None = None) -> DataFrame:
     """Logins of template-generated repositories: the repository name minus the
-    longest common prefix of the names of all repositories from that template.
+    longest common prefix of the names of all repositories from that template,
+    or minus an explicit `prefix` when one is given (names without it keep
+    their whole name).
 
     The common prefix of a set of strings is the common prefix of its least and
     greatest member, so one aggregate per assignment finds it.
@@ -40,6 +42,10 @@ def infer_logins(repos: DataFrame, specs: DataFrame) -> DataFrame:
                  .join(template,
                        F.col("template_of") == F.col("origin_repo"))
                  .select(*A, "repo_id", "name"))
+    if prefix is not None:
+        login = F.when(F.col("name").startswith(prefix),
+                       F.expr(f"substr(name, {len(prefix) + 1})")).otherwise(F.col("name"))
+        return generated.select(*A, "repo_id", login.alias("login"))
     bounds = generated.groupBy(*A).agg(F.min("name").alias("lo"), F.max("name").alias("hi"))
     prefix = bounds.select(*A, _common_prefix_length(F.col("lo"), F.col("hi")).alias("plen"))
     return (generated.join(prefix, A)
@@ -89,13 +95,15 @@ def exclude_non_students(submissions: DataFrame, excluded: DataFrame) -> DataFra
 
 
 def rank_by_login(submissions: DataFrame, limit: int | None = None,
-                  match: str | None = None) -> DataFrame:
+                  match: str | None = None, ignore_case: bool = False) -> DataFrame:
     """Position of each submission within its assignment, by login (binary
-    text) then repo_id; keep logins containing `match` and the first `limit`."""
+    text, or ignoring case first with `ignore_case`) then repo_id; keep logins
+    containing `match` (case-sensitive) and the first `limit` (0: no limit)."""
     df = submissions
     if match:
         df = df.filter(F.col("login").contains(match))
-    by_login = Window.partitionBy(*A).orderBy("login", "repo_id")
+    order = [F.lower("login")] if ignore_case else []
+    by_login = Window.partitionBy(*A).orderBy(*order, "login", "repo_id")
     ranked = df.withColumn("position", F.row_number().over(by_login))
     if limit:
         ranked = ranked.filter(F.col("position") <= limit)

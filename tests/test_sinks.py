@@ -52,3 +52,20 @@ def test_mod_time_csv(spark):
     assert csv == ('student,day2.py,"day10,x.py"\n'
                    "amy,2020-01-02 00:00:00,\n"
                    "bob,,2020-01-03 00:00:00\n")
+
+
+def test_file_tree_round_trip(spark, scratch_dir):
+    from forklore.sources.file_tree import read_file_tree
+    names = ["a.py", "__init__.py", ".gitignore", "empty.txt", "_notes/x.md", "deep/er/f.csv"]
+    data = [("c", "hw", login, name, bytearray(b"" if name == "empty.txt" else name.encode()))
+            for login in ["amy", "origin", "bob"] for name in names]
+    files = spark.createDataFrame(data, "course string, assignment string, login string, "
+                                        "path string, content binary")
+    sinks.write_files(files, scratch_dir)
+    back = read_file_tree(spark, scratch_dir, folders_per_partition=2)
+    assert back.rdd.getNumPartitions() == 2
+    assert rows(back, "course", "assignment", "login", "path", "content") == rows(files)
+    # after writing, the stored tree makes the same plan `unchanged`
+    wanted = FO.hash_files(files)
+    actions = FO.sync_actions(wanted, FO.hash_files(back))
+    assert {r.action for r in actions.collect()} == {"unchanged"}

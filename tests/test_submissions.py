@@ -153,3 +153,16 @@ def test_roster_names_both_layouts(spark):
     got = rows(O.roster_names(rost))
     assert got == [("c", "amy", "Amy Lin"), ("c", "bo", "Bo"), ("c", "cy", "Cy Public"),
                    ("d", "dan", "Danny Ng")]
+
+
+def test_sample_options_and_explicit_prefix(spark):
+    subs = spark.createDataFrame([("c", "a", f"r/{x}", x) for x in ["bob", "Amy", "amy", "Zed"]],
+                                 "course string, assignment string, repo_id string, login string")
+    folded = rows(O.rank_by_login(subs, ignore_case=True), "position", "login")
+    assert [login for _, login in folded] == ["Amy", "amy", "bob", "Zed"]
+    assert rows(O.rank_by_login(subs, match="m"), "login") == [("Amy",), ("amy",)]
+    specs = spark.createDataFrame([("o/t", "c", "t", "template")],
+                                  "origin_repo string, course string, assignment string, mode string")
+    repos = spark.createDataFrame([("o/hw-al", "hw-al", "o/t"), ("o/xx", "xx", "o/t")],
+                                  "repo_id string, name string, template_of string")
+    assert rows(O.infer_logins(repos, specs, prefix="hw-"), "login") == [("al",), ("xx",)]
