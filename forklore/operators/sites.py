@@ -5,7 +5,7 @@ from __future__ import annotations
 import csv
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, StringType
@@ -34,37 +34,36 @@ def csv_fields(lines: pd.Series) -> pd.Series:
 
 
 def sheet_lines(sheets: DataFrame) -> DataFrame:
-    """Each line once (repeated rows are copies), split into fields."""
-    return (sheets.dropDuplicates(["sheet_id", "line_no"])
-            .select("sheet_id", "course", "line_no", csv_fields("line").alias("fields")))
-
-
-def url_columns(lines: DataFrame) -> DataFrame:
-    """Per sheet, the 1-based position of the URL column, or null."""
-    header = lines.filter(F.col("line_no") == 0)
-    position = F.array_position(
-        F.transform("fields", lambda f: F.lower(strip(f))), F.lit(URL_HEADER))
-    return header.select("sheet_id", F.nullif(position, F.lit(0)).cast("int").alias("url_pos"))
+    """Each line once (repeated rows are copies), split into fields, with the
+    1-based position of its sheet's URL column (null when the sheet has none).
+    The position comes from the header line through a window over the sheet,
+    so the lines are split only once."""
+    lines = (sheets.dropDuplicates(["sheet_id", "line_no"])
+             .select("sheet_id", "course", "line_no", csv_fields("line").alias("fields")))
+    position = F.array_position(F.transform("fields", lambda f: F.lower(strip(f))), F.lit(URL_HEADER))
+    in_header = F.when(F.col("line_no") == 0, F.nullif(position, F.lit(0)))
+    return lines.withColumn("url_pos", F.max(in_header).over(Window.partitionBy("sheet_id"))
+                            .cast("int"))
 
 
 def sheet_errors(lines: DataFrame) -> DataFrame:
     """Sheets without a URL column (or without a header line)."""
-    sheets = lines.select("sheet_id", "course").distinct()
-    return (sheets.join(url_columns(lines), "sheet_id", "left")
-            .filter(F.col("url_pos").isNull())
+    return (lines.filter(F.col("url_pos").isNull())
+            .select("sheet_id", "course").distinct()
             .select("sheet_id", "course", F.lit(f"no '{URL_HEADER}' column").alias("error")))
 
 
 def site_manifest(lines: DataFrame, extra: tuple[str, str] | None = None) -> DataFrame:
     """One row per listed site and device: name, trimmed URL, device and the
     screenshot file name. `extra` adds one (name, url) site on every sheet."""
-    positions = url_columns(lines).filter(F.col("url_pos").isNotNull())
-    records = (lines.filter(F.col("line_no") > 0).join(positions, "sheet_id")
+    with_url = lines.filter(F.col("url_pos").isNotNull())
+    records = (with_url.filter(F.col("line_no") > 0)
                .select("sheet_id", "line_no", F.get("fields", 0).alias("name"),
                        strip(F.get("fields", F.col("url_pos") - 1)).alias("url")))
     if extra is not None:
-        extras = positions.select("sheet_id", F.lit(-1).alias("line_no"),
-                                  F.lit(extra[0]).alias("name"), F.lit(extra[1]).alias("url"))
+        extras = (with_url.filter(F.col("line_no") == 0)
+                  .select("sheet_id", F.lit(-1).alias("line_no"),
+                          F.lit(extra[0]).alias("name"), F.lit(extra[1]).alias("url")))
         records = records.unionByName(extras)
     devices = F.array(*[F.lit(d).cast("string") for d in DEVICES])
     slug = F.replace(F.lower(F.col("device")), F.lit(" "), F.lit("-"))

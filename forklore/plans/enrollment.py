@@ -5,28 +5,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from forklore.operators import enrollment as O
+from forklore.session import ensure_checkpoint_dir
 from forklore.sources import html_tables as H
 from forklore.tables import Tables
 
 
-def parsed(t: Tables) -> DataFrame:
-    return H.parse_pages(t.enrollment_pages)
+def parsed(t: Tables, cut_lineage: bool = True) -> DataFrame:
+    """The class-list pages parsed once per job; with `cut_lineage` the parsed
+    records are checkpointed so that every branch reads them instead of
+    running the HTML parser again."""
+    records = H.parse_pages(t.enrollment_pages)
+    if cut_lineage:
+        ensure_checkpoint_dir(t.spark)
+        records = records.checkpoint()
+    return records
 
 
-def records(t: Tables) -> DataFrame:
-    return O.enrollment_records(H.html_tables(parsed(t)))
+def records(t: Tables, pages: DataFrame | None = None) -> DataFrame:
+    return O.enrollment_records(H.html_tables(parsed(t) if pages is None else pages))
 
 
-def sections(t: Tables) -> DataFrame:
-    return O.course_sections(H.table_titles(parsed(t)))
+def sections(t: Tables, pages: DataFrame | None = None) -> DataFrame:
+    return O.course_sections(H.table_titles(parsed(t) if pages is None else pages))
 
 
 def html_tables(spark: SparkSession, root: str) -> DataFrame:
-    return H.html_tables(parsed(Tables(spark, root)))
+    return H.html_tables(parsed(Tables(spark, root), cut_lineage=False))
 
 
 def html_table_rejects(spark: SparkSession, root: str) -> DataFrame:
-    return H.table_rejects(parsed(Tables(spark, root)))
+    return H.table_rejects(parsed(Tables(spark, root), cut_lineage=False))
 
 
 def course_sections(spark: SparkSession, root: str) -> DataFrame:
@@ -45,8 +53,8 @@ def parse_nicknames(spark: SparkSession, root: str) -> DataFrame:
     return O.parse_nicknames(Tables(spark, root).nickname_lines)
 
 
-def nicknamed(t: Tables) -> DataFrame:
-    return O.apply_nicknames(records(t), O.parse_nicknames(t.nickname_lines))
+def nicknamed(t: Tables, pages: DataFrame | None = None) -> DataFrame:
+    return O.apply_nicknames(records(t, pages), O.parse_nicknames(t.nickname_lines))
 
 
 def apply_nicknames(spark: SparkSession, root: str) -> DataFrame:
@@ -55,17 +63,20 @@ def apply_nicknames(spark: SparkSession, root: str) -> DataFrame:
 
 def enrollment_flashcards(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return O.flashcard_deck(records(t), sections(t))
+    pages = parsed(t)
+    return O.flashcard_deck(records(t, pages), sections(t, pages))
 
 
 def enrollment_photo_sync(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return O.photo_sync(records(t), sections(t))
+    pages = parsed(t)
+    return O.photo_sync(records(t, pages), sections(t, pages))
 
 
 def enrollment_contact_sheets(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return O.contact_sheets(records(t), sections(t), nicknamed(t))
+    pages = parsed(t)
+    return O.contact_sheets(records(t, pages), sections(t, pages), nicknamed(t, pages))
 
 
 # Reference SQL (DuckDB dialect) for the nickname parser; the tests compare

@@ -282,11 +282,11 @@ DESTINATIONS_SQL = f"""
 WITH students AS (
   SELECT w.course, w.assignment, w.login, w.path
   FROM ({COLLECTION_SET_SQL}) w JOIN assignment_specs a USING (course, assignment)
-  WHERE w.login <> a.starter_folder AND NOT regexp_matches(w.path, '(?i)\.(gif|jpg|jpeg|png)\z')),
+  WHERE w.login <> a.starter_folder AND NOT regexp_matches(w.path, '(?i)\\.(gif|jpg|jpeg|png)\\z')),
 counted AS (SELECT *, count(*) OVER (PARTITION BY course, assignment, login) AS n FROM students)
 SELECT course, assignment, login, path,
-       CASE WHEN n = 1 THEN login || regexp_extract(regexp_extract(path, '([^/]*)\z', 1),
-                                                     '^.+?(\.[^.]*)\z', 1)
+       CASE WHEN n = 1 THEN login || regexp_extract(regexp_extract(path, '([^/]*)\\z', 1),
+                                                     '^.+?(\\.[^.]*)\\z', 1)
             ELSE login || '/' || path END AS dst
 FROM counted
 """
@@ -301,6 +301,6 @@ same AS (
 SELECT m.* FROM ({FILE_MOD_TIMES_SQL}) m
 WHERE NOT EXISTS (SELECT 1 FROM same x WHERE x.course = m.course AND x.assignment = m.assignment
                   AND x.login = m.login AND x.path = m.path)
-  AND NOT regexp_matches(m.path, '(?i)(\.(bak|csv|exe|jff|jpg|jpeg|png|pyc|svg)|~)\z')
+  AND NOT regexp_matches(m.path, '(?i)(\\.(bak|csv|exe|jff|jpg|jpeg|png|pyc|svg)|~)\\z')
   AND m.path NOT IN ('.gitignore', 'FETCH_HEAD')
 """

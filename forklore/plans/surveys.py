@@ -1,59 +1,71 @@
-"""Survey jobs over a folder of tables."""
+"""Survey jobs over a folder of tables.
+
+Each job parses the survey exports once: the records are checkpointed to the
+session's checkpoint folder and every branch (long form, review kinds,
+question scopes, names) reads them from there.
+"""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from forklore.operators import surveys as O
+from forklore.session import ensure_checkpoint_dir
 from forklore.tables import Tables
 
 
-def responses(t: Tables) -> DataFrame:
-    return O.response_rows(O.survey_rows(t.survey_exports))
-
+@dataclass
+class SurveyPipeline:
+    responses: DataFrame   # one row per record, with its fields
+    long_form: DataFrame
+    classified: DataFrame
+    scopes: DataFrame
+    names: DataFrame
 
-def long_form(t: Tables) -> DataFrame:
-    return O.survey_responses(responses(t))
 
+def build_pipeline(exports: DataFrame, cut_lineage: bool = True) -> SurveyPipeline:
+    responses = O.response_rows(O.survey_rows(exports))
+    if cut_lineage:
+        ensure_checkpoint_dir(exports.sparkSession)
+        responses = responses.checkpoint()
+    long_form = O.survey_responses(responses)
+    classified = O.classify_reviews(responses)
+    return SurveyPipeline(responses, long_form, classified,
+                          O.question_scopes(long_form, classified), O.short_names(responses))
 
-def classified(t: Tables) -> DataFrame:
-    return O.classify_reviews(responses(t))
 
-
-def scopes(t: Tables) -> DataFrame:
-    return O.question_scopes(long_form(t), classified(t))
+def pipeline(spark: SparkSession, root: str) -> SurveyPipeline:
+    return build_pipeline(Tables(spark, root).survey_exports)
 
 
 def survey_responses(spark: SparkSession, root: str) -> DataFrame:
-    return long_form(Tables(spark, root))
+    return O.survey_responses(O.response_rows(O.survey_rows(Tables(spark, root).survey_exports)))
 
 
 def short_names(spark: SparkSession, root: str) -> DataFrame:
-    return O.short_names(responses(Tables(spark, root)))
+    return pipeline(spark, root).names
 
 
 def classify_reviews(spark: SparkSession, root: str) -> DataFrame:
-    return classified(Tables(spark, root))
+    return pipeline(spark, root).classified
 
 
 def question_scopes(spark: SparkSession, root: str) -> DataFrame:
-    return scopes(Tables(spark, root))
+    return pipeline(spark, root).scopes
 
 
 def reciprocal_reviews(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    return O.reciprocal_reviews(O.peer_answers(long_form(t), classified(t), scopes(t)))
-
-
-def reports(t: Tables) -> DataFrame:
-    return O.participant_reports(long_form(t), classified(t), scopes(t),
-                                 O.short_names(responses(t)))
+    p = pipeline(spark, root)
+    return O.reciprocal_reviews(O.peer_answers(p.long_form, p.classified, p.scopes))
 
 
 def participant_reports(spark: SparkSession, root: str) -> DataFrame:
-    return reports(Tables(spark, root))
+    p = pipeline(spark, root)
+    return O.participant_reports(p.long_form, p.classified, p.scopes, p.names)
 
 
 def summarize_peer_survey(spark: SparkSession, root: str) -> DataFrame:
     """One HTML report section per participant of every survey."""
-    return O.render_reports(reports(Tables(spark, root)))
+    return O.render_reports(participant_reports(spark, root))
