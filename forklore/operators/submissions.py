@@ -115,13 +115,26 @@ def dedupe_commits(commits: DataFrame) -> DataFrame:
     return commits.dropDuplicates(["repo_id", "sha"])
 
 
-def student_commits(commits: DataFrame, submissions: DataFrame) -> DataFrame:
-    """Commits the submission's student wrote, merges excluded."""
+def student_commits(commits: DataFrame, submissions: DataFrame, rule: str = "owner",
+                    specs: DataFrame | None = None) -> DataFrame:
+    """Commits a submission's student wrote.
+
+    `owner`: commits whose author login is the submission login (ignoring
+    case) with at most one parent, merges excluded. `not_staff`: commits whose
+    author email differs from the assignment's staff email (needs `specs`).
+    """
     c = dedupe_commits(commits.select("repo_id", "sha", "seq", "parents", "author_login",
-                                      "authored_at", "committed_at", "files"))
-    return (c.join(submissions.select(*A, "repo_id", "login"), "repo_id")
-            .where((F.lower(F.col("author_login")) == F.lower(F.col("login")))
-                   & (F.size("parents") <= 1))
+                                      "author_email", "authored_at", "committed_at", "files"))
+    subs = submissions.select(*A, "repo_id", "login")
+    if rule == "owner":
+        keep = ((F.lower(F.col("author_login")) == F.lower(F.col("login")))
+                & (F.size("parents") <= 1))
+    elif rule == "not_staff":
+        subs = subs.join(specs.select(*A, "staff_email"), A)
+        keep = F.col("author_email") != F.col("staff_email")
+    else:
+        raise ValueError(f"unknown rule {rule!r}")
+    return (c.join(subs, "repo_id").where(keep)
             .select(*A, "login", "repo_id", "sha", "seq", "authored_at", "committed_at", "files"))
 
 

@@ -166,3 +166,21 @@ def test_sample_options_and_explicit_prefix(spark):
     repos = spark.createDataFrame([("o/hw-al", "hw-al", "o/t"), ("o/xx", "xx", "o/t")],
                                   "repo_id string, name string, template_of string")
     assert rows(O.infer_logins(repos, specs, prefix="hw-"), "login") == [("al",), ("xx",)]
+
+
+def test_student_commit_rules(spark):
+    subs = spark.createDataFrame([("c", "a", "r/1", "amy")],
+                                 "course string, assignment string, repo_id string, login string")
+    specs = spark.createDataFrame([("c", "a", "staff@x")],
+                                  "course string, assignment string, staff_email string")
+    t = datetime(2020, 1, 1)
+    commits = spark.createDataFrame([
+        ("r/1", "s1", 0, ["p"], "AMY", "amy@x", t, t, ["a"]),
+        ("r/1", "s2", 1, ["p", "q"], "amy", "amy@x", t, t, []),       # a merge
+        ("r/1", "s3", 2, ["p"], None, "you@example.com", t, t, ["b"]),  # unlinked identity
+        ("r/1", "s4", 3, [], "prof", "staff@x", t, t, ["c"]),
+    ], "repo_id string, sha string, seq int, parents array<string>, author_login string, "
+       "author_email string, authored_at timestamp, committed_at timestamp, files array<string>")
+    assert rows(O.student_commits(commits, subs), "sha") == [("s1",)]
+    assert rows(O.student_commits(commits, subs, "not_staff", specs), "sha") == \
+        [("s1",), ("s2",), ("s3",)]
