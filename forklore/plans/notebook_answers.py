@@ -8,7 +8,7 @@ them in every student copy and cut out the answers.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from forklore.operators import prompts as P
 from forklore.operators.prompts import NB
 from forklore.sources import notebooks as S
 from forklore.plans.submissions import named_submissions
-from forklore.session import ensure_checkpoint_dir
+from forklore.session import stored_table
 from forklore.tables import Tables
 
 
@@ -28,60 +28,79 @@ from forklore.tables import Tables
 MAX_BROADCAST_PROMPTS = 200_000
 
 
-@dataclass
 class NotebookPipeline:
-    cells: DataFrame            # tagged cells of every readable notebook
-    template_cells: DataFrame
-    student_cells: DataFrame
-    template_notebooks: DataFrame
-    student_notebooks: DataFrame  # student copies at a template's path
-    prompts: DataFrame
-    candidates: DataFrame
-    matches: DataFrame
-    answers: DataFrame
-    status: DataFrame
+    """The notebook pipeline over stored files and assignment specs.
+
+    Notebooks are parsed once into cells, hash-partitioned by student
+    notebook and, with `cut_lineage`, written as a table below the session's
+    checkpoint folder; every later branch reads that table instead of parsing
+    the raw files again. The later stages are built on first use, and the
+    prompt/cell pairs within the edit limit are stored the same way only when
+    more than one branch reads them.
+    """
+
+    def __init__(self, collected_files: DataFrame, specs: DataFrame, cut_lineage: bool = True):
+        self.cut_lineage = cut_lineage
+        spark = collected_files.sparkSession
+        files = (collected_files.select("course", "assignment", "login", "path", "content")
+                 .join(starter_folders(specs), ["course", "assignment"])
+                 .withColumn("is_starter", F.col("login") == F.col("starter_folder"))
+                 .drop("starter_folder"))
+        parsed = (P.tag_cells(S.parse_cells(files, with_envelope=F.col("is_starter")))
+                  .repartition(shuffle_partitions(spark), *NB, "login"))
+        if cut_lineage:
+            parsed = stored_table(parsed, "notebook_cells")
+        self.cells = parsed.filter(F.col("cell_idx").isNotNull()).drop("n_cells", "envelope")
+        notebooks = (parsed.filter(F.col("cell_idx").isNull() | (F.col("cell_idx") == 0))
+                     .select(*NB, "login", "n_cells", "envelope", "is_starter"))
+        self.template_cells = self.cells.filter("is_starter").drop("is_starter")
+        self.student_cells = self.cells.filter(~F.col("is_starter")).drop("is_starter")
+        self.template_notebooks = notebooks.filter("is_starter").drop("is_starter")
+        self.student_notebooks = (notebooks.filter(~F.col("is_starter"))
+                                  .drop("is_starter", "envelope")
+                                  .join(self.template_notebooks.select(*NB), NB, "left_semi"))
+
+    @cached_property
+    def prompts(self) -> DataFrame:
+        prompts = P.build_prompts(self.template_cells, self.template_notebooks)
+        if self.cut_lineage:
+            prompts = broadcast_if_at_most(prompts, MAX_BROADCAST_PROMPTS)
+        return prompts
+
+    @cached_property
+    def candidates(self) -> DataFrame:
+        """Prompt and student-cell pairs within the edit limit."""
+        return P.prompt_candidates(self.prompts, self.student_cells)
+
+    @cached_property
+    def shared_candidates(self) -> DataFrame:
+        """The candidates written once for the stages that read them twice."""
+        if self.cut_lineage:
+            return stored_table(self.candidates, "prompt_candidates")
+        return self.candidates
+
+    @cached_property
+    def matches(self) -> DataFrame:
+        return P.match_prompts(self.shared_candidates)
+
+    @cached_property
+    def answers(self) -> DataFrame:
+        return P.extract_answers(self.prompts, self.matches, self.shared_candidates,
+                                 self.student_notebooks, self.student_cells)
+
+    @cached_property
+    def status(self) -> DataFrame:
+        return P.answer_status(self.prompts, self.student_notebooks, self.answers)
 
 
 def pipeline(spark: SparkSession, root: str) -> NotebookPipeline:
     t = Tables(spark, root)
-    return build_pipeline(t.collected_files, t.assignment_specs)
+    return NotebookPipeline(t.collected_files, t.assignment_specs)
 
 
 def build_pipeline(collected_files: DataFrame, specs: DataFrame,
                    cut_lineage: bool = True) -> NotebookPipeline:
-    """The notebook pipeline over stored files and assignment specs.
-
-    Notebooks are parsed once into cells, which are hash-partitioned by
-    student notebook and, with `cut_lineage`, checkpointed to the session's
-    checkpoint folder; every later branch reads that small table instead of
-    parsing the raw files again.
-    """
-    files = (collected_files.select("course", "assignment", "login", "path", "content")
-             .join(starter_folders(specs), ["course", "assignment"])
-             .withColumn("is_starter", F.col("login") == F.col("starter_folder"))
-             .drop("starter_folder"))
-    parsed = (P.tag_cells(S.parse_cells(files, with_envelope=F.col("is_starter")))
-              .repartition(shuffle_partitions(collected_files.sparkSession), *NB, "login"))
-    if cut_lineage:
-        ensure_checkpoint_dir(parsed.sparkSession)
-        parsed = parsed.checkpoint()
-    cells = parsed.filter(F.col("cell_idx").isNotNull()).drop("n_cells", "envelope")
-    notebooks = (parsed.filter(F.col("cell_idx").isNull() | (F.col("cell_idx") == 0))
-                 .select(*NB, "login", "n_cells", "envelope", "is_starter"))
-    template_cells = cells.filter("is_starter").drop("is_starter")
-    student_cells = cells.filter(~F.col("is_starter")).drop("is_starter")
-    template_nbs = notebooks.filter("is_starter").drop("is_starter")
-    student_nbs = (notebooks.filter(~F.col("is_starter")).drop("is_starter", "envelope")
-                   .join(template_nbs.select(*NB), NB, "left_semi"))
-    prompts = P.build_prompts(template_cells, template_nbs)
-    if cut_lineage:
-        prompts = broadcast_if_at_most(prompts, MAX_BROADCAST_PROMPTS)
-    candidates = P.prompt_candidates(prompts, student_cells)
-    matches = P.match_prompts(candidates)
-    answers = P.extract_answers(prompts, matches, candidates, student_nbs, student_cells)
-    status = P.answer_status(prompts, student_nbs, answers)
-    return NotebookPipeline(cells, template_cells, student_cells, template_nbs, student_nbs,
-                            prompts, candidates, matches, answers, status)
+    return NotebookPipeline(collected_files, specs, cut_lineage)
 
 
 def notebook_cells(spark: SparkSession, root: str) -> DataFrame:
@@ -103,7 +122,8 @@ def build_prompts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def match_prompts(spark: SparkSession, root: str) -> DataFrame:
-    return pipeline(spark, root).matches.select(*NB, "prompt_idx", "login", "cell_idx", "distance")
+    matches = P.match_prompts(pipeline(spark, root).candidates)
+    return matches.select(*NB, "prompt_idx", "login", "cell_idx", "distance")
 
 
 def extract_answers(spark: SparkSession, root: str) -> DataFrame:

@@ -9,7 +9,9 @@ all files), so no job has to guess table sizes up front.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -71,3 +73,14 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
             fallback = f"{warehouse.rstrip('/')}/_checkpoints"
         spark.sparkContext.setCheckpointDir(fallback)
         return spark.sparkContext.getCheckpointDir()
+
+
+def stored_table(df: DataFrame, name: str) -> DataFrame:
+    """Write `df` as Parquet below the session's checkpoint folder and read it
+    back, cutting its lineage: every later use reads the written files, and a
+    lost executor costs a re-read, not a recomputation of everything before.
+    Each call writes a new folder, so concurrent jobs never share one."""
+    spark = df.sparkSession
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/tables/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
