@@ -5,19 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from forklore.operators import enrollment as O
-from forklore.session import ensure_checkpoint_dir
+from forklore.session import stored_table
 from forklore.sources import html_tables as H
 from forklore.tables import Tables
 
 
 def parsed(t: Tables, cut_lineage: bool = True) -> DataFrame:
     """The class-list pages parsed once per job; with `cut_lineage` the parsed
-    records are checkpointed so that every branch reads them instead of
-    running the HTML parser again."""
+    records are written as a table below the checkpoint folder so that every
+    branch reads them instead of running the HTML parser again."""
     records = H.parse_pages(t.enrollment_pages)
     if cut_lineage:
-        ensure_checkpoint_dir(t.spark)
-        records = records.checkpoint()
+        records = stored_table(records, "class_list_cells")
     return records
 
 

@@ -1,8 +1,8 @@
 """Survey jobs over a folder of tables.
 
-Each job parses the survey exports once: the records are checkpointed to the
-session's checkpoint folder and every branch (long form, review kinds,
-question scopes, names) reads them from there.
+Each job parses the survey exports once: the records are written as a table
+below the session's checkpoint folder and every branch (long form, review
+kinds, question scopes, names) reads them from there.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from forklore.operators import surveys as O
-from forklore.session import ensure_checkpoint_dir
+from forklore.session import stored_table
 from forklore.tables import Tables
 
 
@@ -28,8 +28,7 @@ class SurveyPipeline:
 def build_pipeline(exports: DataFrame, cut_lineage: bool = True) -> SurveyPipeline:
     responses = O.response_rows(O.survey_rows(exports))
     if cut_lineage:
-        ensure_checkpoint_dir(exports.sparkSession)
-        responses = responses.checkpoint()
+        responses = stored_table(responses, "survey_records")
     long_form = O.survey_responses(responses)
     classified = O.classify_reviews(responses)
     return SurveyPipeline(responses, long_form, classified,
