@@ -13,6 +13,7 @@ def test_demote_headings(spark):
 
 
 def test_readme_sections_and_document(spark):
+    # made-up students and READMEs
     named = spark.createDataFrame(
         [("c", "a", "r1", "ann", "Ann Lee"), ("c", "a", "r2", "bo", "Bo"), ("c", "a", "r3", "al", "Al"),
          ("c", "a", "r4", "zz", "Zed")],
@@ -33,6 +34,7 @@ def test_readme_sections_and_document(spark):
 
 
 def test_site_manifest(spark):
+    # made-up site sheets: one with a URL column (repeated line, blank URL), one without
     lines = spark.createDataFrame(
         [(1, "c", 0, 'Name, Members ," HEROKU url "'), (1, "c", 1, 'ann,"a, b", https://a.example/ '),
          (1, "c", 1, 'ann,"a, b", https://a.example/ '), (1, "c", 2, "bo,c,  "),

@@ -19,8 +19,8 @@ def blob(text):
 
 @pytest.fixture(scope="module")
 def repo(spark):
-    """A starter with two commits and one student who renamed, edited, kept,
-    deleted and added files."""
+    """A made-up starter with two commits and one student who renamed,
+    edited, kept, deleted and added files."""
     specs = spark.createDataFrame([("org/hw", "c", "hw", "origin")],
                                   "origin_repo string, course string, assignment string, "
                                   "starter_folder string")

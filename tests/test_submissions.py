@@ -34,6 +34,8 @@ def node(name_with_owner, template=None, readme=None, commits=()):
 
 @pytest.fixture(scope="module")
 def pages(spark):
+    # made-up listing pages: one REST fork list, an older and a newer organisation page,
+    # and a cut-off copy of the newer page
     t0 = datetime(2020, 1, 1)
     forks = json.dumps([
         {"id": 1, "name": "lab", "full_name": "amy/lab", "owner": {"login": "amy", "type": "User"},
