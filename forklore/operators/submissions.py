@@ -164,9 +164,15 @@ def label_lateness(counts: DataFrame) -> DataFrame:
                          late.cast("long").alias("n_late"), label.alias("label"))
 
 
+def local_time(instant: F.Column, zone: F.Column) -> F.Column:
+    """The wall-clock time of an instant in `zone`, as a timestamp without
+    zone, whatever the session's time zone."""
+    return F.convert_timezone(F.current_timezone(), zone, instant.cast("timestamp_ntz"))
+
+
 def late_commit_times(submissions: DataFrame, commits: DataFrame, specs: DataFrame) -> DataFrame:
     """Each submission's distinct late authoring instants, shown in the
-    assignment's display zone as `HH:mm EEE, MMM d` (session zone UTC)."""
+    assignment's display zone as `HH:mm EEE, MMM d`."""
     s = submissions.join(
         specs.select(*A, "deadline", "staff_email", "display_tz"), A)
     c = commits.select("repo_id", "author_email", F.col("authored_at").alias("late_at"))
@@ -175,7 +181,7 @@ def late_commit_times(submissions: DataFrame, commits: DataFrame, specs: DataFra
                    & (F.col("late_at") > F.col("deadline")))
             .select(*A, "repo_id", "late_at", "login", "display_tz")
             .dropDuplicates([*A, "repo_id", "late_at"]))
-    shown = F.date_format(F.from_utc_timestamp("late_at", F.col("display_tz")), "HH:mm EEE, MMM d")
+    shown = F.date_format(local_time(F.col("late_at"), F.col("display_tz")), "HH:mm EEE, MMM d")
     return late.select(*A, "repo_id", "late_at", "login", shown.alias("shown"))
 
 

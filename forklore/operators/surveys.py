@@ -42,7 +42,8 @@ def response_rows(rows: DataFrame) -> DataFrame:
         _field("part_fname").alias("rater_first"),
         _field("part_lname").alias("rater_last"),
         F.nullif(_field("eval_uname"), F.lit("")).alias("ratee"),
-        F.try_to_timestamp(_field("tsubmit"), F.lit("M/d/yyyy H:mm")).alias("submitted_at"))
+        F.try_to_timestamp(F.concat(_field("tsubmit"), F.lit(" +00:00")),
+                           F.lit("M/d/yyyy H:mm XXX")).alias("submitted_at"))
 
 
 def survey_responses(responses: DataFrame) -> DataFrame:

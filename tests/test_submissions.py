@@ -2,6 +2,7 @@ import json
 from datetime import datetime, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from forklore.operators import submissions as O
 from forklore.sources import repo_export as R
@@ -186,3 +187,32 @@ def test_student_commit_rules(spark):
     assert rows(O.student_commits(commits, subs), "sha") == [("s1",)]
     assert rows(O.student_commits(commits, subs, "not_staff", specs), "sha") == \
         [("s1",), ("s2",), ("s3",)]
+
+
+def test_times_do_not_depend_on_the_session_zone(spark):
+    from forklore.operators import surveys as SV
+    subs = spark.createDataFrame([("c", "a", "r/1", "o", "amy")],
+                                 "course string, assignment string, repo_id string, owner string, login string")
+    specs = spark.createDataFrame([("c", "a", ts("2019-09-09T03:00:00+08:00"), "staff@x", "Asia/Shanghai")],
+                                  "course string, assignment string, deadline timestamp, "
+                                  "staff_email string, display_tz string")
+    commits = spark.createDataFrame([("r/1", "s1", "amy@x", ts("2019-09-08T20:00:00+00:00"))],
+                                    "repo_id string, sha string, author_email string, authored_at timestamp")
+    # made-up one-row survey export
+    body = ("surveyname,a,b,c,d,e,f,g,resp_fac,eval_id,eval_uname,eval_email,tsubmit,mobile,"
+            "part_fname,part_lname,part_uname,part_id,Q1\r\nS,,,,,,,,(overall),,,,12/17/2016 8:44,0,"
+            "Ann,Lee,al,1,yes\r\n")
+    exports = spark.createDataFrame([(1, "c", body)], "survey_id long, course string, body string")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for session_zone in ["UTC", "America/Los_Angeles"]:
+            spark.conf.set("spark.sql.session.timeZone", session_zone)
+            shown = rows(O.late_commit_times(subs, commits, specs), "shown")
+            assert shown == [("04:00 Mon, Sep 9",)]
+            when = SV.response_rows(SV.survey_rows(exports)).select(
+                F.date_format(F.col("submitted_at").cast("timestamp_ntz"), "yyyy-MM-dd HH:mm")
+                if session_zone == "UTC" else F.unix_timestamp("submitted_at")).first()[0]
+            expected = "2016-12-17 08:44" if session_zone == "UTC" else 1481964240
+            assert when == expected
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
