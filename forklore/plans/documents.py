@@ -9,7 +9,6 @@ from forklore.operators import readmes as O
 from forklore.operators import sites
 from forklore.plans import submissions
 from forklore.plans.submissions import named_submissions, repos
-from forklore.sources import repo_export as R
 from forklore.tables import Tables
 
 
@@ -30,7 +29,7 @@ def readme_sections(spark: SparkSession, root: str) -> DataFrame:
 def collate_readmes_document(spark: SparkSession, root: str) -> DataFrame:
     """One Markdown document per template assignment from its active students."""
     t = Tables(spark, root)
-    active = O.active_students(submissions.submissions(t), R.export_commit_history(t.repo_pages),
+    active = O.active_students(submissions.submissions(t), submissions.history(t),
                                t.assignment_specs)
     return O.collate_readmes(sections(t), active)
 

@@ -17,7 +17,7 @@ FILE_ID = O.FILE_ID
 
 
 def heads(t: Tables) -> DataFrame:
-    return O.head_files(t.commits, t.tree_entries)
+    return t.derived("heads", lambda: O.head_files(t.commits, t.tree_entries))
 
 
 def novel(t: Tables) -> DataFrame:
@@ -26,7 +26,7 @@ def novel(t: Tables) -> DataFrame:
 
 
 def wanted(t: Tables) -> DataFrame:
-    return O.collection_set(heads(t), novel(t), t.assignment_specs)
+    return t.derived("wanted", lambda: O.collection_set(heads(t), novel(t), t.assignment_specs))
 
 
 def stored(t: Tables) -> DataFrame:
@@ -116,7 +116,8 @@ def collate_downloaded_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mod_times(t: Tables) -> DataFrame:
-    return M.file_mod_times(S.student_commits(t.commits, student_submissions(t)))
+    return t.derived("mod_times", lambda: M.file_mod_times(
+        S.student_commits(t.commits, student_submissions(t))))
 
 
 def changed_times(t: Tables) -> DataFrame:

@@ -7,24 +7,37 @@ from pyspark.sql import functions as F
 
 from forklore.operators import submissions as O
 from forklore.sources import repo_export as R
+from forklore.session import stored_table
 from forklore.tables import Tables
 
 
+def listing(t: Tables) -> DataFrame:
+    """Each repository's latest listing, parsed once per job and stored as a
+    table below the checkpoint folder for the job's branches."""
+    return t.derived("listing", lambda: stored_table(R.latest_listing(t.repo_pages), "repo_listing"))
+
+
 def repos(t: Tables) -> DataFrame:
-    return R.flatten_repo_export(t.repo_pages)
+    return R.flatten_listing(listing(t))
+
+
+def history(t: Tables) -> DataFrame:
+    return R.commit_history(listing(t))
 
 
 def submissions(t: Tables) -> DataFrame:
-    return O.find_submissions(repos(t), t.assignment_specs)
+    return t.derived("submissions", lambda: O.find_submissions(repos(t), t.assignment_specs))
 
 
 def student_submissions(t: Tables) -> DataFrame:
-    excluded = O.excluded_logins(t.team_members, t.exclusions)
-    return O.exclude_non_students(submissions(t), excluded)
+    def build() -> DataFrame:
+        excluded = O.excluded_logins(t.team_members, t.exclusions)
+        return O.exclude_non_students(submissions(t), excluded)
+    return t.derived("student_submissions", build)
 
 
 def flatten_repo_export(spark: SparkSession, root: str) -> DataFrame:
-    return repos(Tables(spark, root))
+    return R.flatten_repo_export(Tables(spark, root).repo_pages)
 
 
 def repo_page_rejects(spark: SparkSession, root: str) -> DataFrame:

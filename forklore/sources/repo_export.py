@@ -90,7 +90,11 @@ def latest_listing(pages: DataFrame) -> DataFrame:
 
 def flatten_repo_export(pages: DataFrame) -> DataFrame:
     """One clean row per repository (see `REPO_COLUMNS`)."""
-    r = latest_listing(pages)
+    return flatten_listing(latest_listing(pages))
+
+
+def flatten_listing(r: DataFrame) -> DataFrame:
+    """Repository rows from `latest_listing`."""
     is_gql = F.col("source") == "graphql_org"
     n_commits = F.when(is_gql, F.when(F.col("edges").isNull(), F.lit(0))
                        .otherwise(F.size("edges")))
@@ -104,7 +108,12 @@ def flatten_repo_export(pages: DataFrame) -> DataFrame:
 
 def export_commit_history(pages: DataFrame) -> DataFrame:
     """The commit history carried on each repository's chosen organisation page."""
-    r = latest_listing(pages).filter(F.col("source") == "graphql_org")
+    return commit_history(latest_listing(pages))
+
+
+def commit_history(listing: DataFrame) -> DataFrame:
+    """Commit rows from `latest_listing`, 0 being the newest."""
+    r = listing.filter(F.col("source") == "graphql_org")
     e = r.select("repo_id", F.posexplode("edges").alias("seq", "e"))
     return e.select(
         "repo_id",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 TABLE_NAMES = (
@@ -18,6 +20,14 @@ class Tables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._derived: dict[str, DataFrame] = {}
+
+    def derived(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """A table derived from these inputs, built once per `Tables` object,
+        so a job whose branches share it builds it once."""
+        if name not in self._derived:
+            self._derived[name] = build()
+        return self._derived[name]
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
