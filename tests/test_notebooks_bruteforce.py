@@ -5,6 +5,7 @@ import json
 import os
 
 import pyarrow.parquet as pq
+import pytest
 
 from forklore.plans.notebook_answers import pipeline
 
@@ -140,3 +141,28 @@ def test_prompts_matches_and_spans_equal_plain_python(spark, small_dir):
     spans = {(r.course, r.assignment, r.notebook, r.prompt_idx, r.login):
              (r.start_idx, tuple(c.text for c in r.cells)) for r in p.answers.collect()}
     assert spans == want["spans"]
+
+
+@pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
+def test_cells_and_rejects_equal_plain_python(spark, data_dir, table_set):
+    from forklore.plans import notebook_answers
+    root = os.path.join(data_dir, table_set)
+    files = pq.read_table(os.path.join(root, "collected_files.parquet")).to_pylist()
+    want_cells, want_rejects = {}, set()
+    for f in files:
+        if not f["path"].endswith(".ipynb"):
+            continue
+        key = (f["course"], f["assignment"], f["login"], f["path"])
+        cells = read_cells(f["content"])
+        if cells is None:
+            want_rejects.add(key)
+            continue
+        for i, (kind, text, _) in enumerate(cells):
+            want_cells[(*key, i)] = (kind, text, text.split("\n")[0])
+    got_cells = {(r.course, r.assignment, r.login, r.notebook, r.cell_idx):
+                 (r.cell_type, r.text, r.first_line)
+                 for r in notebook_answers.notebook_cells(spark, root).collect()}
+    assert got_cells == want_cells
+    got_rejects = {(r.course, r.assignment, r.login, r.notebook)
+                   for r in notebook_answers.notebook_rejects(spark, root).collect()}
+    assert got_rejects == want_rejects and want_rejects
