@@ -166,3 +166,73 @@ def test_cells_and_rejects_equal_plain_python(spark, data_dir, table_set):
     got_rejects = {(r.course, r.assignment, r.login, r.notebook)
                    for r in notebook_answers.notebook_rejects(spark, root).collect()}
     assert got_rejects == want_rejects and want_rejects
+
+
+def prompt_details(root):
+    """Name, optional and poll flags of every prompt, by the plain reading."""
+    import re
+    files = pq.read_table(os.path.join(root, "collected_files.parquet")).to_pylist()
+    specs = {(s["course"], s["assignment"]): s["starter_folder"]
+             for s in pq.read_table(os.path.join(root, "assignment_specs.parquet")).to_pylist()}
+    out = {}
+    for f in files:
+        if not f["path"].endswith(".ipynb") or specs.get((f["course"], f["assignment"])) != f["login"]:
+            continue
+        cells = read_cells(f["content"])
+        if cells is None:
+            continue
+        n = 0
+        for kind, text, meta in cells:
+            first = text.split("\n")[0]
+            exercise = kind == "markdown" and re.match(r"#+ Exercise", first, re.I)
+            poll = bool(kind == "markdown" and not exercise and re.match(
+                r"#+ .*(poll|Notes for the Instructors|Reading Journal Feedback)", first, re.I))
+            if not (exercise or poll or truthy(meta.get("is_question"))):
+                continue
+            if meta.get("problem"):
+                name = str(meta["problem"])
+            elif "\n" in text:
+                name = f"{n + 1}. " + re.sub(r"^#*\s*", "", first)
+            else:
+                name = str(n + 1)
+            optional = (truthy(meta["is_optional"]) if meta.get("is_optional") is not None
+                        else bool(re.search("optional", first, re.I)))
+            is_poll = poll or truthy(meta.get("is_poll")) or (
+                "is_poll" not in meta and "Reading Journal feedback" in first)
+            out[(f["course"], f["assignment"], f["path"], n)] = (name, optional, is_poll)
+            n += 1
+    return out
+
+
+def test_reports_equal_plain_python(spark, small_dir):
+    from forklore.plans import notebook_answers as NA
+    details = prompt_details(small_dir)
+    got = {(r.course, r.assignment, r.notebook, r.prompt_idx): (r.name, r.is_optional, r.is_poll)
+           for r in NA.build_prompts(spark, small_dir).collect()}
+    assert got == details
+    want = expected(small_dir)
+    answered = {k: v for k, v in want["status"].items() if v == "answered"}
+    keys = {}
+    for k in answered:
+        key = "\n".join(want["spans"][k][1]).strip()
+        group = (*k[:4], key)
+        keys[group] = min(keys.get(group, k[4]), k[4])
+    want_distinct = {(*g[:4], login): g[4] for g, login in keys.items()}
+    got_distinct = {(r.course, r.assignment, r.notebook, r.prompt_idx, r.login): r.answer_key
+                    for r in NA.dedupe_answers(spark, small_dir).collect()}
+    assert got_distinct == want_distinct
+    by_prompt = {}
+    for k, key in want_distinct.items():
+        by_prompt.setdefault(k[:4], []).append((len(key), k[4]))
+    want_rank = {(*p, login): i + 1 for p, items in by_prompt.items()
+                 for i, (_, login) in enumerate(sorted(items))}
+    got_rank = {(r.course, r.assignment, r.notebook, r.prompt_idx, r.login): r.position
+                for r in NA.rank_answers(spark, small_dir).collect()}
+    assert got_rank == want_rank
+    want_polls = {}
+    for k, (start, texts) in want["spans"].items():
+        if details[k[:4]][2] and "".join(texts).strip():
+            want_polls[k] = "".join(texts).strip()
+    got_polls = {(r.course, r.assignment, r.notebook, r.prompt_idx, r.login): r.response
+                 for r in NA.poll_results_export(spark, small_dir).collect()}
+    assert got_polls == want_polls and want_polls
