@@ -276,3 +276,14 @@ SELECT repo_id, e -> 'node' ->> 'oid' AS sha, CAST(seq AS INTEGER) AS seq,
        CAST(e -> 'node' -> 'author' ->> 'date' AS TIMESTAMPTZ) AS author_at
 FROM edges
 """
+
+DISPLAY_NAMES_SQL = f"""
+WITH roster AS (
+  SELECT course, lower(login) AS k, min(display_name) AS roster_name
+  FROM ({ROSTER_NAMES_SQL}) r GROUP BY ALL)
+SELECT s.course, s.assignment, s.repo_id, s.login,
+       coalesce(r.roster_name, nullif(p.owner_name, ''), s.login) AS display_name
+FROM ({STUDENT_SUBMISSIONS_SQL}) s
+LEFT JOIN roster r ON r.course = s.course AND r.k = lower(s.login)
+LEFT JOIN ({REPOS_SQL}) p ON p.repo_id = s.repo_id
+"""

@@ -42,6 +42,7 @@ CASES = [
     ("plan_destinations", files.plan_destinations, files.DESTINATIONS_SQL),
     ("changed_file_times", files.changed_file_times, files.CHANGED_FILE_TIMES_SQL),
     ("demote_headings", documents.demote_headings, documents.DEMOTED_READMES_SQL),
+    ("attach_names", submissions.attach_names, submissions.DISPLAY_NAMES_SQL),
 ]
 
 

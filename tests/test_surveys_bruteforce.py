@@ -74,13 +74,27 @@ def plain(root):
     for (s, p, t, q), a in given.items():
         recip[(s, p, t, q)] = (a, given.get((s, t, p, q)))
         recip[(s, t, p, q)] = (given.get((s, t, p, q)), a)
-    return kinds, {k: (scopes[k][0], v) for k, v in in_scope.items()}, recip
+    people = {}
+    for base, _, _ in rows:
+        key = (base["survey_id"], base["rater"])
+        rank = (base["at"] is not None, base["at"] or datetime.min, base["row_no"])
+        if key not in people or rank > people[key][0]:
+            people[key] = (rank, base["first"], base["last"])
+    pairs = {}
+    for (survey, _), (_, first, last) in people.items():
+        pairs.setdefault((survey, first), set()).add((first, last))
+    short = {k: (first if len(pairs[(k[0], first)]) == 1 else f"{first} {last}")
+             for k, (_, first, last) in people.items()}
+    return kinds, {k: (scopes[k][0], v) for k, v in in_scope.items()}, recip, short
 
 
 @pytest.mark.parametrize("table_set", ["sf0.001", "odd"])
 def test_surveys_equal_plain_python(spark, data_dir, table_set):
     small_dir = os.path.join(data_dir, table_set)
-    kinds, scopes, recip = plain(small_dir)
+    kinds, scopes, recip, short = plain(small_dir)
+    got_short = {(r.survey_id, r.username): r.short_name
+                 for r in surveys.short_names(spark, small_dir).collect()}
+    assert got_short == short
     got_kinds = {(r.survey_id, r.row_no): r.kind
                  for r in surveys.classify_reviews(spark, small_dir).collect()}
     assert got_kinds == kinds
