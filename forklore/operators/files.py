@@ -63,8 +63,8 @@ def head_files(commits: DataFrame, tree_entries: DataFrame) -> DataFrame:
 
 
 def origin_repos(specs: DataFrame) -> DataFrame:
-    return specs.select(*A, F.col("origin_repo").alias("repo_id"),
-                                           "starter_folder")
+    """(course, assignment, repo_id, starter_folder) of each assignment's starter."""
+    return specs.select(*A, F.col("origin_repo").alias("repo_id"), "starter_folder")
 
 
 def origin_hashes(tree_entries: DataFrame, specs: DataFrame) -> DataFrame:

@@ -39,8 +39,7 @@ def infer_logins(repos: DataFrame, specs: DataFrame, prefix: str | None = None)
     """
     template = specs.filter(F.col("mode") == "template").select(*A, "origin_repo")
     generated = (repos.select("repo_id", "name", "template_of")
-                 .join(template,
-                       F.col("template_of") == F.col("origin_repo"))
+                 .join(template, F.col("template_of") == F.col("origin_repo"))
                  .select(*A, "repo_id", "name"))
     if prefix is not None:
         login = F.when(F.col("name").startswith(prefix),
@@ -87,11 +86,10 @@ def excluded_logins(team_members: DataFrame, exclusions: DataFrame,
 def exclude_non_students(submissions: DataFrame, excluded: DataFrame) -> DataFrame:
     """Drop submissions whose owner or login is an excluded login of the course
     (surrounding white space removed, case ignored)."""
-    ex = excluded
     by_owner = submissions.withColumn("key", F.lower(strip(F.col("owner"))))
-    kept = by_owner.join(ex, ["course", "key"], "left_anti").drop("key")
+    kept = by_owner.join(excluded, ["course", "key"], "left_anti").drop("key")
     by_login = kept.withColumn("key", F.lower(strip(F.col("login"))))
-    return by_login.join(ex, ["course", "key"], "left_anti").drop("key")
+    return by_login.join(excluded, ["course", "key"], "left_anti").drop("key")
 
 
 def rank_by_login(submissions: DataFrame, limit: int | None = None,
@@ -173,8 +171,7 @@ def local_time(instant: F.Column, zone: F.Column) -> F.Column:
 def late_commit_times(submissions: DataFrame, commits: DataFrame, specs: DataFrame) -> DataFrame:
     """Each submission's distinct late authoring instants, shown in the
     assignment's display zone as `HH:mm EEE, MMM d`."""
-    s = submissions.join(
-        specs.select(*A, "deadline", "staff_email", "display_tz"), A)
+    s = submissions.join(specs.select(*A, "deadline", "staff_email", "display_tz"), A)
     c = commits.select("repo_id", "author_email", F.col("authored_at").alias("late_at"))
     late = (s.join(c, "repo_id")
             .where((F.col("author_email") != F.col("staff_email"))
