@@ -84,12 +84,13 @@ def cell_json(cell_type: F.Column, metadata: F.Column, source: F.Column) -> F.Co
     return F.when(cell_type == "code", code).otherwise(other)
 
 
-def collate_notebooks(prompts: DataFrame, template_cells: DataFrame, student_cells: DataFrame,
-                      template_notebooks: DataFrame, ranked: DataFrame, spans: DataFrame,
-                      names: DataFrame | None = None) -> DataFrame:
-    """One collated notebook per starter notebook, in the starter's envelope:
-    each prompt's own cell followed by its distinct answers, shortest first.
-    With `names`, each answer is introduced by a `#### <name>` cell."""
+def collated_cells(prompts: DataFrame, template_cells: DataFrame, student_cells: DataFrame,
+                   ranked: DataFrame, spans: DataFrame, names: DataFrame | None = None) -> DataFrame:
+    """The cells of every collated notebook as ordered rows, not yet joined
+    into documents: (notebook key, prompt_idx, position, cell_idx, json).
+    Position 0 is the prompt's own cell; answers follow by rank. For very
+    large notebooks these rows can be written in order instead of as one value.
+    """
     prompt_cells = (prompts.select(*NB, "prompt_idx", "cell_idx")
                     .join(template_cells.select(*NB, "cell_idx", "cell_type", "metadata", "text"),
                           [*NB, "cell_idx"])
@@ -112,6 +113,16 @@ def collate_notebooks(prompts: DataFrame, template_cells: DataFrame, student_cel
                                       F.concat(F.lit("#### "), F.coalesce("display_name", "login")))
                             .alias("json")))
         parts = parts.unionByName(headings)
+    return parts
+
+
+def collate_notebooks(prompts: DataFrame, template_cells: DataFrame, student_cells: DataFrame,
+                      template_notebooks: DataFrame, ranked: DataFrame, spans: DataFrame,
+                      names: DataFrame | None = None) -> DataFrame:
+    """One collated notebook per starter notebook, in the starter's envelope:
+    each prompt's own cell followed by its distinct answers, shortest first.
+    With `names`, each answer is introduced by a `#### <name>` cell."""
+    parts = collated_cells(prompts, template_cells, student_cells, ranked, spans, names)
     cells = F.expr("listagg(json, ',') within group (order by prompt_idx, position, cell_idx)")
     body = (parts.groupBy(*NB)
             .agg(cells.alias("cells"), F.countDistinct("prompt_idx").alias("n_prompts"),
