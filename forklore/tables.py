@@ -35,4 +35,6 @@ class Tables:
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in TABLE_NAMES:
             raise AttributeError(name)
-        return self.spark.read.parquet(self.path(name))
+        # One DataFrame per table, so branches of a job that read the same
+        # table share identical plans (and Spark can reuse their exchanges).
+        return self.derived(f"table:{name}", lambda: self.spark.read.parquet(self.path(name)))
