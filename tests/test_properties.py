@@ -69,3 +69,14 @@ def test_courses_are_independent(spark, without_one_course, job):
     part = job(spark, part_dir)
     assert rows(part) == rows(full)
     assert len(rows(part)) > 0
+
+
+def test_spread_join_equals_plain_join(spark):
+    from forklore.functions.joins import spread_join
+    many = spark.createDataFrame([("hot", f"s{i}") for i in range(200)] + [("cold", "s0")],
+                                 "k string, login string")
+    few = spark.createDataFrame([("hot", "a.py"), ("hot", "b.py"), ("cold", "c.py"), ("none", "d.py")],
+                                "k string, path string")
+    spread = spread_join(many, few, ["k"], "login", buckets=8)
+    assert rows(spread) == rows(many.join(few, ["k"]))
+    assert len(rows(spread)) == 401
