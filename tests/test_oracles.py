@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from forklore.plans import documents, enrollment, files, submissions
+from forklore.plans import documents, enrollment, files, streams, submissions
 from forklore.tables import TABLE_NAMES
 
 CASES = [
@@ -43,6 +43,8 @@ CASES = [
     ("changed_file_times", files.changed_file_times, files.CHANGED_FILE_TIMES_SQL),
     ("demote_headings", documents.demote_headings, documents.DEMOTED_READMES_SQL),
     ("attach_names", submissions.attach_names, submissions.DISPLAY_NAMES_SQL),
+    ("lateness_monitor_stream", streams.lateness_monitor_stream, submissions.LATENESS_SQL),
+    ("mod_times_stream", streams.mod_times_stream, files.FILE_MOD_TIMES_SQL),
 ]
 
 
