@@ -1,8 +1,8 @@
 """Ship Python helpers that run on executors together with their code.
 
 Pandas UDFs and `mapInPandas` functions are pickled on the driver. Registering
-their module for pickling by value sends the code itself, so executors need no
-installed copy of this package.
+their package for pickling by value sends the code itself, with whatever it uses from
+this package, so executors need no installed copy.
 """
 
 from __future__ import annotations
@@ -13,4 +13,4 @@ from pyspark import cloudpickle
 
 
 def ship_by_value(module_name: str) -> None:
-    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+    cloudpickle.register_pickle_by_value(sys.modules[module_name.partition(".")[0]])

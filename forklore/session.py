@@ -9,6 +9,8 @@ all files), so no job has to guess table sizes up front.
 
 from __future__ import annotations
 
+import atexit
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,26 +63,46 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
-    """The session's checkpoint folder; when none is set, use `fallback`
-    (by default a folder below the session's warehouse directory, the
-    storage it already uses for tables)."""
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder. When none is set and Spark runs inside
+    this one process, a new local folder serves; on a cluster a missing setting
+    is an error, since executors could not read each other's files."""
     try:
         return checkpoint_dir(spark)
     except ValueError:
-        if fallback is None:
-            warehouse = spark.conf.get("spark.sql.warehouse.dir")
-            fallback = f"{warehouse.rstrip('/')}/_checkpoints"
-        spark.sparkContext.setCheckpointDir(fallback)
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="checkpoints-"))
         return spark.sparkContext.getCheckpointDir()
 
 
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A new folder name below the session's checkpoint folder for files that
+    one job writes and reads again. The folder is removed when the process ends."""
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/tables/{name}-{uuid.uuid4().hex}"
+    if not _WRITTEN:
+        atexit.register(_remove_written, spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration())
+    _WRITTEN.append(path)
+    return path
+
+
 def stored_table(df: DataFrame, name: str) -> DataFrame:
     """Write `df` as Parquet below the session's checkpoint folder and read it
     back, cutting its lineage: every later use reads the written files, and a
     lost executor costs a re-read, not a recomputation of everything before.
     Each call writes a new folder, so concurrent jobs never share one."""
-    spark = df.sparkSession
-    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/tables/{name}-{uuid.uuid4().hex}"
+    path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+_WRITTEN: list[str] = []
+
+
+def _remove_written(jvm, hadoop_conf) -> None:
+    """Delete the folders that this process wrote, through Hadoop's file system.
+    Works after the session has stopped too, as its JVM lives until the process ends."""
+    for path in _WRITTEN:
+        target = jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(hadoop_conf).delete(target, True)
