@@ -21,17 +21,19 @@ def _star(edges: DataFrame, large: bool) -> DataFrame:
             .where("a <> b").distinct())
 
 
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether each node hangs on one other, on which nothing else depends."""
+    twice = edges.groupBy("a").count().where("count > 1").select("a")
+    between = edges.select("a").join(edges.select(F.col("b").alias("a")), "a", "left_semi")
+    return twice.unionByName(between).isEmpty()
+
+
 def components(edges: DataFrame) -> DataFrame:
     """The smallest node that each node of `edges` (a, b: long) can reach: node, root. A smallest
-    node is its own root. Alternates large and small stars until nothing changes."""
+    node is its own root. Large and small stars alternate until only stars are left."""
     edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
-    edges, before = stored_table(edges, "edges"), None
-    while True:
-        # A sum of hashes tells whether the set of edges is the same as before.
-        now = tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
-        if now == before:
-            break
-        before = now
+    edges = stored_table(edges, "edges")
+    while not _all_stars(edges):
         edges = stored_table(_star(_star(edges, large=True), large=False), "edges")
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
         edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())

@@ -88,14 +88,18 @@ def _rarest(docs: DataFrame, common: np.ndarray, size: int, percent: int) -> Dat
 
 
 def _least_holder(names: np.ndarray, holders: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """An answer function for chunks.settle(): the least set that has each shingle."""
-    return np.repeat(np.minimum.reduceat(holders, first), np.diff(np.append(first, len(names)))) if len(names) else holders
-
-
-def _candidate_edges(sets: DataFrame) -> DataFrame:
-    """Join each set (set_id, rare) to the least set that shares one of its rare shingles."""
-    size = sets.agg(F.sum(F.octet_length("rare"))).first()[0] or 0
-    count = int(size // chunks.CHUNK_BYTES) + 1
+    """An answer function for chunks.settle(): the least set that has each shingle, or 0 for one
+    that a single chunk asks about."""
+    if not len(names):
+        return holders
+    times = np.diff(np.append(first, len(names)))
+    return np.repeat(np.where(times > 1, np.minimum.reduceat(holders, first), 0), times)
+
+
+def _candidate_edges(sets: DataFrame, size: int) -> DataFrame:
+    """Join each set (set_id, rare) to the least set that shares one of its rare shingles, of
+    which there are at most `size` bytes in all."""
+    count = size // chunks.CHUNK_BYTES + 1
     dealt = sets.withColumn("_chunk", F.pmod("set_id", F.lit(count)))
 
     def read(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -110,8 +114,11 @@ def _candidate_edges(sets: DataFrame) -> DataFrame:
 
     def link(key: tuple, rows: pa.Table, answers: pa.Table) -> pa.Table:
         names, holders = read(rows)
-        distinct, back = np.unique(names, return_inverse=True)
-        least = chunks.read_answers(answers, distinct, count, np.int64)[back]
+        order = np.lexsort((holders, names))
+        names, holders = names[order], holders[order]
+        distinct, first, back = np.unique(names, return_index=True, return_inverse=True)
+        answer = chunks.read_answers(answers, distinct, count, np.int64)
+        least = np.where(answer == 0, holders[first], answer)[back]
         pairs = np.unique(np.stack([holders, least])[:, holders != least], axis=1)
         return pa.table({"a": pairs[0], "b": pairs[1]})
 
@@ -154,23 +161,35 @@ def t_occurrence_links(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return root
 
 
-def _search(groups: DataFrame, percent: int) -> DataFrame:
-    """Links within each group of `groups` (grp, set_id, shingles), as edges to a linked set."""
-    sizes = groups.groupBy("grp").agg(F.ceil(F.sum(F.octet_length("shingles")) / (8 * BLOCK_SHINGLES)).alias("blocks"))
-    block = F.pmod(F.xxhash64("set_id"), "blocks")
-    others = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
-    tasks = (groups.join(sizes, "grp").withColumn("block", block).withColumn("other", F.explode(others))
-             .select("grp", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "set_id", "shingles"))
+def _tasks(members: DataFrame) -> DataFrame:
+    """Where each set of `members` (grp, set_id, n_shingles, ...) is searched. A group of up to
+    BLOCK_SHINGLES is one task; a larger one is a task for each pair of its blocks (i, j)."""
+    sizes = members.groupBy("grp").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
+    block, others = F.pmod(F.xxhash64("set_id"), "blocks"), F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
+    return (members.join(sizes, "grp").withColumn("block", block).withColumn("other", F.explode(others))
+            .select("doc_id", "grp", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")))
+
+
+def _search(texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links between the texts of each task (grp, i, j), as edges to a linked set."""
+    def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = shingle_sets(batch.column("text").to_pylist(), size)
+            batch = batch.filter(pa.array([len(s) > 0 for s in found], pa.bool_()))
+            found = [s for s in found if len(s)]
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in ("grp", "i", "j")), pa.array([set_name(s) for s in found], pa.int64()),
+                 pa.array([s.tobytes() for s in found], pa.binary())], names=["grp", "i", "j", "set_id", "shingles"])
 
     def search(key: tuple, rows: pa.Table) -> pa.Table:
-        ids = rows.column("set_id").to_numpy()
-        ids, first = np.unique(ids, return_index=True)
+        ids, first = np.unique(rows.column("set_id").to_numpy(), return_index=True)
         data = rows.column("shingles")
         root = t_occurrence_links([np.frombuffer(data[k].as_py(), np.uint64) for k in first.tolist()], percent)
         linked = np.flatnonzero(root != np.arange(len(ids)))
         return pa.table({"a": ids[linked], "b": ids[root[linked]]})
 
-    return tasks.groupBy("grp", "i", "j").applyInArrow(search, "a long, b long")
+    sets = texts.mapInArrow(with_sets, "grp long, i long, j long, set_id long, shingles binary")
+    return sets.groupBy("grp", "i", "j").applyInArrow(search, "a long, b long")
 
 
 def link_similar(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
@@ -183,22 +202,17 @@ def link_similar(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -
     separate members of one group."""
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     rows = stored_table(_rarest(docs, _common(docs, size), size, percent), "shingle-sets")
-    sets = rows.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.max("rare").alias("rare"))
-    candidates = components(_candidate_edges(sets))
-
-    def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = shingle_sets(batch.column("text").to_pylist(), size)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([set_name(s) for s in found], pa.int64()), pa.array([s.tobytes() for s in found], pa.binary())],
-                names=["set_id", "shingles"])
-
-    # One document for each candidate set; its shingles are computed again from its text.
-    chosen = sets.select("set_id", "doc_id").join(candidates.withColumnRenamed("node", "set_id"), "set_id")
-    texts = docs.join(chosen.select("doc_id").distinct(), "doc_id", "left_semi")
-    groups = texts.mapInArrow(with_sets, "set_id long, shingles binary").join(
+    sets = rows.where("set_id is not null").groupBy("set_id").agg(
+        F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"), F.max("rare").alias("rare"))
+    candidates = components(_candidate_edges(sets.select("set_id", "rare"),
+                                             rows.agg(F.sum(F.octet_length("rare"))).first()[0] or 0))
+    # One document stands for each set; its shingles are computed again from its text. Where an
+    # id has several texts, all of them are searched.
+    members = sets.select("set_id", "doc_id", "n_shingles").join(
         candidates.select(F.col("node").alias("set_id"), F.col("root").alias("grp")), "set_id")
-    linked = components(_search(stored_table(groups, "candidate-groups"), percent)).withColumnRenamed("node", "set_id")
+    tasks = _tasks(members).distinct().withColumnRenamed("doc_id", "_member")
+    texts = docs.join(tasks, F.col("doc_id").eqNullSafe(F.col("_member"))).select("grp", "i", "j", "text")
+    linked = components(_search(texts, size, percent)).withColumnRenamed("node", "set_id")
     least = sets.select("set_id", "doc_id").join(linked, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     smallest = least.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     by_set = least.join(smallest, "root").select("set_id", "component_id")
