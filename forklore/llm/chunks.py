@@ -43,10 +43,11 @@ def _by_bucket(names: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray,
     return order, found, np.append(first, len(names))
 
 
-def ask(chunk: int, names: np.ndarray, values: np.ndarray, buckets: int) -> pa.Table:
-    """Rows that carry distinct sorted `names`, each with a value, to their buckets."""
+def ask(chunk: int, names: np.ndarray, values: np.ndarray, buckets: int, width: int = 8) -> pa.Table:
+    """Rows that carry distinct sorted `names`, each with a value, to their buckets. Names below
+    256 ** `width` take only so many bytes."""
     order, found, edges = _by_bucket(names, buckets)
-    names, values = names[order], values[order]
+    names, values = names[order].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width], values[order]
     return pa.table({
         "_bucket": pa.array(found, pa.int64()), "_chunk": pa.array(np.full(len(found), chunk), pa.int64()),
         "names": pa.array([names[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary()),
@@ -65,14 +66,16 @@ def read_answers(rows: pa.Table, names: np.ndarray, buckets: int, kind: type) ->
 
 def settle(asked: DataFrame, value_kind: type,
            answer: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray],
-           summary: tuple[Callable[[np.ndarray, np.ndarray, np.ndarray], object], pa.DataType, str] | None = None) -> DataFrame:
+           width: int = 8, summary: tuple[Callable[[np.ndarray, np.ndarray, np.ndarray], object], pa.DataType, str] | None = None) -> DataFrame:
     """Bring equal names together. `answer` gets all names of a bucket in sorted order, their
     values, and the index at which each distinct name begins; it returns one answer for
     each entry. A `summary` (function, Arrow type, SQL type) of the same input fills the
     column summary in one row of each bucket."""
     def meet(key: tuple, rows: pa.Table) -> pa.Table:
-        parts = [np.frombuffer(x, np.uint64) for x in rows.column("names").to_pylist()]
-        names = np.concatenate(parts)
+        parts = [np.frombuffer(x, np.uint8).reshape(-1, width) for x in rows.column("names").to_pylist()]
+        wide = np.zeros((sum(map(len, parts)), 8), np.uint8)
+        wide[:, :width] = np.concatenate(parts)
+        names = wide.view("<u8").ravel()
         values = np.concatenate([np.frombuffer(x, value_kind) for x in rows.column("values").to_pylist()])
         # Chunks in a fixed order, so that a repeated task gives the same answers.
         chunk = np.repeat(rows.column("_chunk").to_numpy(), [len(x) for x in parts])

@@ -172,7 +172,7 @@ def score_texts(docs: DataFrame, learned: Column, frequent: int = FREQUENT, clas
 
     texts = dealt.groupBy("_chunk")
     settled = stored_table(chunks.settle(texts.applyInArrow(ask, chunks.ASKED), np.uint64, _count_words,
-                                         _summary(frequent)), "word-counts")
+                                         summary=_summary(frequent)), "word-counts")
     told = settled.select("summary.*").where("tokens is not null")
     total, types = told.agg(F.sum("tokens"), F.sum("types")).first()
     total, types = total or 0, types or 0

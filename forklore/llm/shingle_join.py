@@ -9,8 +9,6 @@ set can reach the required overlap on long lists alone (DivideSkip).
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -24,9 +22,10 @@ from forklore.session import stored_table
 ship_by_value(__name__)
 
 SHINGLE, PERCENT = 4, 85
-#: Cells in which shingles are counted to tell common ones from rare ones. The counts only
-#: decide the order in which shingles are compared, never the result.
-CELLS = 1 << 16
+#: Bytes by which shingles are told apart when they are counted. The counts only decide the
+#: order in which shingles are compared, never the result.
+COUNTED_BYTES = 6
+SETS = "doc_id long, n_shingles long, set_id long, rare array<long>, shingles binary"
 #: Shingles of a group that one task searches. Larger groups are searched in pairs of blocks.
 BLOCK_SHINGLES = 4_000_000
 
@@ -50,81 +49,52 @@ def set_name(shingles: np.ndarray) -> int | None:
         if len(shingles) else None
 
 
-def _common(docs: DataFrame, size: int) -> np.ndarray:
-    """How many shingles fall into each cell."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(CELLS, np.int64)
-        for batch in batches:
-            for block in chunks.blocks_of(batch.column("text").to_pylist(), lambda x: len(x or ""), 1_000_000):
-                table += np.bincount((np.concatenate(shingle_sets(block, size)) % np.uint64(CELLS)).astype(np.int64),
-                                     minlength=CELLS)
-        cells = np.flatnonzero(table)
-        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(table[cells])], names=["cell", "n"])
-
-    rows = docs.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    out = np.zeros(CELLS, np.int64)
-    out[rows.column("cell").to_numpy()] = rows.column("n").to_numpy()
-    return out
-
-
-def _rarest(docs: DataFrame, common: np.ndarray, size: int, percent: int) -> DataFrame:
-    """For each document its set's size and name, and the shingles that any similar set has one
-    of: all but as many as must be shared, less one, rarest first."""
-    shared = docs.sparkSession.sparkContext.broadcast(common)
-
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = shingle_sets(batch.column("text").to_pylist(), size)
-            rare = []
-            for s in sets:
-                order = np.lexsort((s, shared.value[(s % np.uint64(CELLS)).astype(np.int64)]))
-                rare.append(s[order[:len(s) - -(-percent * len(s) // 100) + 1]] if len(s) else s)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array([set_name(s) for s in sets], pa.int64()), pa.array([r.tobytes() for r in rare], pa.binary())],
-                names=["doc_id", "n_shingles", "set_id", "rare"])
-
-    return docs.select("doc_id", "text").mapInArrow(choose, "doc_id long, n_shingles long, set_id long, rare binary")
-
-
-def _least_holder(names: np.ndarray, holders: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """An answer function for chunks.settle(): the least set that has each shingle, or 0 for one
-    that a single chunk asks about."""
+def _commonness(names: np.ndarray, counts: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """An answer function for chunks.settle(): 0 for a shingle that occurs once, and more the more
+    often it occurs, by steps of an eighth of a doubling."""
     if not len(names):
-        return holders
-    times = np.diff(np.append(first, len(names)))
-    return np.repeat(np.where(times > 1, np.minimum.reduceat(holders, first), 0), times)
-
-
-def _candidate_edges(sets: DataFrame, size: int) -> DataFrame:
-    """Join each set (set_id, rare) to the least set that shares one of its rare shingles, of
-    which there are at most `size` bytes in all."""
-    count = size // chunks.CHUNK_BYTES + 1
-    dealt = sets.withColumn("_chunk", F.pmod("set_id", F.lit(count)))
-
-    def read(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        rare = [np.frombuffer(x, np.uint64) for x in rows.column("rare").to_pylist()]
-        return np.concatenate(rare), np.repeat(rows.column("set_id").to_numpy(), [len(x) for x in rare])
-
-    def ask(key: tuple, rows: pa.Table) -> pa.Table:
-        names, holders = read(rows)
-        order = np.lexsort((holders, names))
-        distinct, first = np.unique(names[order], return_index=True)
-        return chunks.ask(key[0].as_py(), distinct, holders[order][first], count)
-
-    def link(key: tuple, rows: pa.Table, answers: pa.Table) -> pa.Table:
-        names, holders = read(rows)
-        order = np.lexsort((holders, names))
-        names, holders = names[order], holders[order]
-        distinct, first, back = np.unique(names, return_index=True, return_inverse=True)
-        answer = chunks.read_answers(answers, distinct, count, np.int64)
-        least = np.where(answer == 0, holders[first], answer)[back]
-        pairs = np.unique(np.stack([holders, least])[:, holders != least], axis=1)
-        return pa.table({"a": pairs[0], "b": pairs[1]})
-
-    groups = dealt.groupBy("_chunk")
-    settled = chunks.settle(groups.applyInArrow(ask, chunks.ASKED), np.int64, _least_holder)
-    return groups.cogroup(settled.groupBy("_chunk")).applyInArrow(link, "a long, b long")
+        return np.empty(0, np.uint8)
+    steps = np.ceil(8 * np.log2(np.add.reduceat(counts.astype(np.int64), first)))
+    return np.repeat(np.minimum(steps, 255).astype(np.uint8), np.diff(np.append(first, len(names))))
+
+
+def _rarest(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """For each document its set's size and name, and the shared ones among the shingles that any
+    similar set has one of: all but as many as must be shared, less one, rarest first.
+    Sets that have any come with all their shingles."""
+    dealt, buckets = chunks.in_chunks(docs)
+    mask = np.uint64((1 << 8 * COUNTED_BYTES) - 1)
+
+    def count(key: tuple, rows: pa.Table) -> pa.Table:
+        found = np.concatenate(shingle_sets(rows.column("text").to_pylist(), size)) & mask
+        names, counts = np.unique(found, return_counts=True)
+        return chunks.ask(key[0].as_py(), names, counts.astype(np.uint32), buckets, COUNTED_BYTES)
+
+    def choose(key: tuple, rows: pa.Table, answers: pa.Table) -> pa.Table:
+        sets = shingle_sets(rows.column("text").to_pylist(), size)
+        names, back = np.unique(np.concatenate(sets) & mask, return_inverse=True)
+        common = chunks.read_answers(answers, names, buckets, np.uint8)[back]
+        rare, end = [], 0
+        for s in sets:
+            start, end = end, end + len(s)
+            level = common[start:end]
+            first = np.lexsort((s, level))[:len(s) - -(-percent * len(s) // 100) + 1]
+            rare.append(s[first[level[first] > 0]].view(np.int64))
+        return pa.table({
+            "doc_id": rows.column("doc_id"), "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
+            "set_id": pa.array([set_name(s) for s in sets], pa.int64()), "rare": pa.array(rare, pa.list_(pa.int64())),
+            "shingles": pa.array([s.tobytes() if len(r) else None for s, r in zip(sets, rare)], pa.binary())})
+
+    texts = dealt.groupBy("_chunk")
+    settled = chunks.settle(texts.applyInArrow(count, chunks.ASKED), np.uint32, _commonness, COUNTED_BYTES)
+    return texts.cogroup(settled.groupBy("_chunk")).applyInArrow(choose, SETS)
+
+
+def _candidate_edges(rows: DataFrame) -> DataFrame:
+    """Join each set to the least set that shares one of its rare shingles."""
+    held = rows.select("set_id", F.explode("rare").alias("shingle")).distinct()
+    least = held.groupBy("shingle").agg(F.min("set_id").alias("b"), F.max("set_id").alias("most")).where("b < most")
+    return held.join(least, "shingle").select(F.col("set_id").alias("a"), "b")
 
 
 def t_occurrence_links(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -161,35 +131,22 @@ def t_occurrence_links(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return root
 
 
-def _tasks(members: DataFrame) -> DataFrame:
-    """Where each set of `members` (grp, set_id, n_shingles, ...) is searched. A group of up to
-    BLOCK_SHINGLES is one task; a larger one is a task for each pair of its blocks (i, j)."""
+def _search(members: DataFrame, percent: int) -> DataFrame:
+    """Links within the groups of `members` (grp, set_id, n_shingles, shingles), as edges to a
+    linked set. A group of up to BLOCK_SHINGLES is one task; a larger one is a task for
+    each pair of its blocks."""
     sizes = members.groupBy("grp").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
     block, others = F.pmod(F.xxhash64("set_id"), "blocks"), F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
-    return (members.join(sizes, "grp").withColumn("block", block).withColumn("other", F.explode(others))
-            .select("doc_id", "grp", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")))
-
-
-def _search(texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links between the texts of each task (grp, i, j), as edges to a linked set."""
-    def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = shingle_sets(batch.column("text").to_pylist(), size)
-            batch = batch.filter(pa.array([len(s) > 0 for s in found], pa.bool_()))
-            found = [s for s in found if len(s)]
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in ("grp", "i", "j")), pa.array([set_name(s) for s in found], pa.int64()),
-                 pa.array([s.tobytes() for s in found], pa.binary())], names=["grp", "i", "j", "set_id", "shingles"])
+    tasks = (members.join(sizes, "grp").withColumn("block", block).withColumn("other", F.explode(others))
+             .select("grp", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "set_id", "shingles"))
 
     def search(key: tuple, rows: pa.Table) -> pa.Table:
-        ids, first = np.unique(rows.column("set_id").to_numpy(), return_index=True)
-        data = rows.column("shingles")
-        root = t_occurrence_links([np.frombuffer(data[k].as_py(), np.uint64) for k in first.tolist()], percent)
+        ids = rows.column("set_id").to_numpy()
+        root = t_occurrence_links([np.frombuffer(x, np.uint64) for x in rows.column("shingles").to_pylist()], percent)
         linked = np.flatnonzero(root != np.arange(len(ids)))
         return pa.table({"a": ids[linked], "b": ids[root[linked]]})
 
-    sets = texts.mapInArrow(with_sets, "grp long, i long, j long, set_id long, shingles binary")
-    return sets.groupBy("grp", "i", "j").applyInArrow(search, "a long, b long")
+    return tasks.groupBy("grp", "i", "j").applyInArrow(search, "a long, b long")
 
 
 def link_similar(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
@@ -201,19 +158,15 @@ def link_similar(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -
     Null texts and texts without words have no shingles and stand alone. Repeated rows are
     separate members of one group."""
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    rows = stored_table(_rarest(docs, _common(docs, size), size, percent), "shingle-sets")
-    sets = rows.where("set_id is not null").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"), F.max("rare").alias("rare"))
-    candidates = components(_candidate_edges(sets.select("set_id", "rare"),
-                                             rows.agg(F.sum(F.octet_length("rare"))).first()[0] or 0))
-    # One document stands for each set; its shingles are computed again from its text. Where an
-    # id has several texts, all of them are searched.
-    members = sets.select("set_id", "doc_id", "n_shingles").join(
-        candidates.select(F.col("node").alias("set_id"), F.col("root").alias("grp")), "set_id")
-    tasks = _tasks(members).distinct().withColumnRenamed("doc_id", "_member")
-    texts = docs.join(tasks, F.col("doc_id").eqNullSafe(F.col("_member"))).select("grp", "i", "j", "text")
-    linked = components(_search(texts, size, percent)).withColumnRenamed("node", "set_id")
-    least = sets.select("set_id", "doc_id").join(linked, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+    rows = stored_table(_rarest(docs, size, percent), "shingle-sets")
+    candidates = components(_candidate_edges(rows)).select(F.col("node").alias("set_id"), F.col("root").alias("grp"))
+    # Equal sets are one member, whichever document it comes from.
+    sets = rows.where("shingles is not null").groupBy("set_id").agg(
+        F.first("n_shingles").alias("n_shingles"), F.first("shingles").alias("shingles"))
+    linked = components(_search(stored_table(sets.join(candidates, "set_id"), "candidates"), percent))
+    owners = rows.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
+    least = owners.join(linked.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
+        "root", F.coalesce("root", "set_id"))
     smallest = least.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     by_set = least.join(smallest, "root").select("set_id", "component_id")
     return rows.join(by_set, "set_id", "left").select(
