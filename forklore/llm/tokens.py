@@ -14,16 +14,18 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from forklore.functions.shipping import ship_by_value
 
 ship_by_value(__name__)
 
-#: A word with the blanks or line feeds before it, or those that end a text.
-UNIT = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
-#: White space of other kinds joins up with blanks in the tokenizers' own
-#: patterns; texts that have any are encoded in one piece.
+#: White space that joins up in the tokenizers' own patterns, and the mark put before a
+#: text's first word. Texts that have any are encoded in one piece.
+JOINED = ("  ", "\n\n", "\n ", " \n")
 OTHER_SPACE = re.compile(r"[^\S \n]")
+FIRST = "\x02"
 #: Word forms kept at most, and the longest one kept, in characters.
 CACHE_SIZE, LONGEST_KEPT = 1_000_000, 64
 #: Characters of text that are looked up together, which bounds memory.
@@ -54,7 +56,9 @@ class Encoder:
         self.ids = np.empty(0, "<u4")
 
     def _learn(self, words: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        # A word has the blank before it, unless it begins a text or a line.
+        forms = [w[1:] if w[0:1] == FIRST else w if w[0:1] == "\n" else " " + w for w in words]
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(forms, add_special_tokens=False)]
         ends = np.cumsum([len(x) for x in found], dtype=np.int64) + self.starts[-1]
         self.place.update(zip(words, range(len(self.starts) - 1, len(self.starts) - 1 + len(words))))
         self.starts = np.concatenate([self.starts, ends])
@@ -74,26 +78,27 @@ class Encoder:
         yield from self._block(block)
 
     def _block(self, texts: list[str]) -> Iterator[np.ndarray]:
-        units, counts = [], []
-        for text in texts:
-            found = [] if OTHER_SPACE.search(text) else UNIT.findall(text)
-            units += found
-            counts.append(len(found))
+        whole = [any(x in t for x in (FIRST, *JOINED)) or t[:1].isspace() or t[-1:].isspace() or bool(OTHER_SPACE.search(t))
+                 for t in texts]
+        # Split into words and number them in Arrow; only distinct words become Python strings.
+        marked = pa.array([FIRST if w else FIRST + t for t, w in zip(texts, whole)], pa.large_string())
+        words = pc.split_pattern(pc.replace_substring(marked, "\n", " \n"), " ")
+        coded = words.values.dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
         if len(self.place) > CACHE_SIZE:
             self._forget()
-        seen = set(units)
-        long = {u for u in seen if len(u) > LONGEST_KEPT}
-        if new := [u for u in seen if u not in self.place]:
+        if new := [w for w in distinct if w not in self.place]:
             self._learn(new)
-        at = np.fromiter(map(self.place.__getitem__, units), np.int64, len(units))
-        for u in long:
-            del self.place[u]
+        at = np.fromiter(map(self.place.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
+        for w in new:
+            if len(w) > LONGEST_KEPT:
+                del self.place[w]
         begin, size = self.starts[at], self.starts[at + 1] - self.starts[at]
         before = np.concatenate([[0], np.cumsum(size)])
         ids = self.ids[np.repeat(begin - before[:-1], size) + np.arange(before[-1])]
-        edges = before[np.concatenate([[0], np.cumsum(counts, dtype=np.int64)]).astype(np.int64)]
-        for text, n, start, end in zip(texts, counts, edges, edges[1:]):
-            yield ids[start:end] if n or not text else self._whole(text)
+        edges = before[words.offsets.to_numpy()]
+        for text, one, start, end in zip(texts, whole, edges, edges[1:]):
+            yield self._whole(text) if one else ids[start:end]
 
 
 def shared_encoder(definition: str) -> Encoder:
