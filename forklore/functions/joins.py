@@ -19,17 +19,6 @@ def starter_folders(specs: DataFrame) -> DataFrame:
     return specs.select("course", "assignment", "starter_folder")
 
 
-def broadcast_if_at_most(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark `df` for broadcast when it has at most `max_rows` rows.
-
-    For small derived tables whose size the planner cannot estimate (for
-    example rows read back from a checkpoint). Counting runs a job, so use it
-    on inputs that are cheap to read. Above the bound the join stays a shuffle
-    join.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle partition count, for repartitions whose count
     must not be coalesced away (compute-heavy stages on small inputs)."""

@@ -36,8 +36,9 @@ def course_sections(titles: DataFrame) -> DataFrame:
     year = F.regexp_extract(term, term_re, 2)
     course = F.regexp_extract(number, number_re, 1)
     section = F.regexp_extract(number, number_re, 2)
-    ok = ((F.size(fields) == 4) & term.rlike(term_re) & number.rlike(number_re))
-    section_int = section.cast("int")
+    ok = ((F.size(fields) == 4) & term.rlike(term_re) & number.rlike(number_re)
+          & section.try_cast("int").isNotNull())
+    section_int = section.try_cast("int")
     title = F.format_string("%s §%d %s %s", course, section_int, season, year)
     label = F.format_string("%s §%d %s%s", course, section_int,
                             F.substring(season, 1, 2), F.substring(year, 3, 2))
@@ -134,15 +135,15 @@ def url_path(col: F.Column) -> F.Column:
 
 
 def contact_sheets(records: DataFrame, sections: DataFrame, nicknames: DataFrame) -> DataFrame:
-    """One HTML page per section: each student's photo captioned with the name
-    (nickname when it differs from the first name), in table order."""
+    """One printable page per section: a numbered list of the students in table
+    order, each with a photo and the name to call them by."""
     named = records.join(nicknames.select("page_id", "row_idx", "nickname"),
                          ["page_id", "row_idx"], "left")
     caption = F.when(F.col("nickname") != F.col("first_name"),
                      F.concat("full_name", F.lit(" ("), "nickname", F.lit(")"))) \
         .otherwise(F.col("full_name"))
     figure = F.format_string(
-        '<figure><img src="./%s/%s" alt="%s"/><figcaption>%s</figcaption></figure>',
+        '<li><p>%4$s</p><img loading="lazy" width="120" alt="Photo of %3$s" src="./%1$s/%2$s"></li>',
         url_path(F.col("label")), url_path(F.col("image_dst")),
         html_escape(F.col("full_name")), html_escape(F.col("caption")))
     rows = (named.join(sections.select("page_id", "title", "label"), "page_id")
@@ -155,5 +156,5 @@ def contact_sheets(records: DataFrame, sections: DataFrame, nicknames: DataFrame
                     F.concat(F.lit("<!DOCTYPE html>\n<html><head><meta charset=\"utf-8\"><title>"),
                              html_escape(F.col("title")), F.lit("</title></head>\n<body>\n<h1>"),
                              html_escape(F.col("title")),
-                             F.lit("</h1>\n"), F.col("figures"),
-                             F.lit("\n</body></html>\n")).alias("html")))
+                             F.lit("</h1>\n<ol>\n"), F.col("figures"),
+                             F.lit("\n</ol>\n</body></html>\n")).alias("html")))

@@ -39,17 +39,19 @@ def changed_file_times(mod_times: DataFrame, heads: DataFrame, submissions: Data
 
 
 def natural_key(path: F.Column) -> F.Column:
-    """Sort key that compares digit runs as numbers: an array of
-    (text run, following digit run as a number) pairs. Arrays compare element
-    by element and a prefix sorts first, which is the natural order."""
+    """Sort key that compares digit runs as numbers: an array of (text run, length
+    and digits of the following number without leading zeros). A longer number is
+    larger, however long it is. Arrays compare element by element and a prefix
+    sorts first, which is the natural order."""
     runs = F.regexp_extract_all(path, F.lit("([0-9]+|[^0-9]+)"), 1)
     runs = F.when(F.coalesce(F.get(runs, 0), F.lit("")).rlike("^[0-9]"),
                   F.concat(F.array(F.lit("")), runs)).otherwise(runs)
     n_pairs = F.floor((F.size(runs) + 1) / 2).cast("int")
-    return F.transform(
-        F.sequence(F.lit(0), F.greatest(n_pairs - 1, F.lit(0))),
-        lambda i: F.struct(F.get(runs, i * 2).alias("text"),
-                           F.get(runs, i * 2 + 1).try_cast("decimal(38,0)").alias("number")))
+    def pair(i: F.Column) -> F.Column:
+        digits = F.regexp_replace(F.get(runs, i * 2 + 1), "^0+(?=[0-9])", "")
+        return F.struct(F.get(runs, i * 2).alias("text"), F.length(digits).alias("length"), digits.alias("digits"))
+
+    return F.transform(F.sequence(F.lit(0), F.greatest(n_pairs - 1, F.lit(0))), pair)
 
 
 def natural_order(paths: DataFrame, by: list[str] | None = None) -> DataFrame:

@@ -23,6 +23,7 @@ DEVICES = (None, "iPhone 8")
 def _fields(line: str | None) -> list[str] | None:
     if line is None:
         return None
+    csv.field_size_limit(max(len(line), 131_072))  # a field may be of any length
     rows = list(csv.reader([line]))
     return rows[0] if rows else []
 

@@ -173,24 +173,24 @@ def participant_reports(long_form: DataFrame, classified: DataFrame, scopes: Dat
 
 
 def render_reports(reports: DataFrame) -> DataFrame:
-    """One HTML section per participant, every value escaped."""
-    def answer(o):
-        return F.concat(F.lit("<dt>"), html_escape(o["question"]), F.lit("</dt><dd><q>"),
-                        html_escape(F.coalesce(o["answer"], F.lit(""))), F.lit("</q></dd>"))
-    overall = F.coalesce(F.array_join(F.transform("overall", answer), "\n"), F.lit(""))
-
-    def table(q):
-        rows = F.array_join(F.transform(q["reviews"], lambda r: F.concat(
-            F.lit("<tr><th>"), html_escape(r["teammate_name"]), F.lit("</th><td>"),
-            html_escape(F.coalesce(r["received"], F.lit(""))), F.lit("</td><td>"),
-            html_escape(F.coalesce(r["given"], F.lit(""))), F.lit("</td></tr>"))), "\n")
-        return F.concat(F.lit("<dt>"), html_escape(q["question"]), F.lit("</dt>\n<dd><table>"
-                        "<tr><th>teammate</th><th>received</th><th>given</th></tr>\n"),
-                        rows, F.lit("</table>\n<div class=\"self-review\"><span class=\"label\">"
-                                    "Self:</span> <q>"),
-                        html_escape(F.coalesce(q["self_answer"], F.lit(""))),
-                        F.lit("</q></div></dd>"))
-    peers = F.coalesce(F.array_join(F.transform("peer_questions", table), "\n"), F.lit(""))
-    html = F.concat(F.lit("<section class=\"participant\">\n<h2>"), html_escape(F.col("short_name")),
-                    F.lit("</h2>\n<dl>\n"), overall, F.lit("\n"), peers, F.lit("\n</dl>\n</section>\n"))
+    """A page part per participant, to be read from top to bottom: what they said about the
+    project, then for each question about teammates what they wrote about themselves, what
+    each teammate wrote about them, and what they wrote in return. Values are escaped."""
+    def said(label: F.Column, answer: F.Column) -> F.Column:
+        return F.when(F.coalesce(answer, F.lit("")) != "", F.concat(
+            F.lit("<li><b>"), html_escape(label), F.lit("</b> "), html_escape(answer), F.lit("</li>\n")))
+
+    def together(items: F.Column) -> F.Column:
+        return F.coalesce(F.array_join(items, ""), F.lit(""))
+
+    def question(q: F.Column) -> F.Column:
+        about_me = F.transform(q["reviews"], lambda r: said(F.concat(F.lit("From "), r["teammate_name"]), r["received"]))
+        by_me = F.transform(q["reviews"], lambda r: said(F.concat(F.lit("To "), r["teammate_name"]), r["given"]))
+        return F.concat(F.lit("<h3>"), html_escape(q["question"]), F.lit("</h3>\n<ul>\n"),
+                        F.coalesce(said(F.lit("My own view"), q["self_answer"]), F.lit("")),
+                        together(about_me), together(by_me), F.lit("</ul>\n"))
+
+    project = together(F.transform("overall", lambda o: said(o["question"], o["answer"])))
+    html = F.concat(F.lit("<article>\n<h2>"), html_escape(F.col("short_name")), F.lit("</h2>\n<ul>\n"), project,
+                    F.lit("</ul>\n"), together(F.transform("peer_questions", question)), F.lit("</article>\n"))
     return reports.select("survey_id", "username", "short_name", html.alias("html"))

@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forklore.functions.joins import broadcast_if_at_most, shuffle_partitions, starter_folders
+from forklore.functions.joins import shuffle_partitions, starter_folders
 from forklore.operators import answers as R
 from forklore.operators import prompts as P
 from forklore.operators.prompts import NB
@@ -23,11 +23,6 @@ from forklore.session import stored_table
 from forklore.tables import Tables
 
 
-# Prompts are few per starter notebook; up to this many they are shipped to
-# every task so that student cells are matched where they lie.
-MAX_BROADCAST_PROMPTS = 200_000
-
-
 class NotebookPipeline:
     """The notebook pipeline over stored files and assignment specs.
 
@@ -62,10 +57,7 @@ class NotebookPipeline:
 
     @cached_property
     def prompts(self) -> DataFrame:
-        prompts = P.build_prompts(self.template_cells, self.template_notebooks)
-        if self.cut_lineage:
-            prompts = broadcast_if_at_most(prompts, MAX_BROADCAST_PROMPTS)
-        return prompts
+        return P.build_prompts(self.template_cells, self.template_notebooks)
 
     @cached_property
     def candidates(self) -> DataFrame:

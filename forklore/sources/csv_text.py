@@ -28,6 +28,7 @@ def split_records(text: str | None) -> list[list[str]] | None:
         return None
     if text.startswith("\ufeff"):
         text = text[1:]
+    csv.field_size_limit(max(len(text), 131_072))  # an answer may be of any length
     return [row for row in csv.reader(io.StringIO(text, newline="")) if row]
 
 

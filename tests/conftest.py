@@ -43,10 +43,3 @@ def small_dir(data_dir) -> str:
 @pytest.fixture
 def scratch_dir() -> str:
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
-
-
-def rows(df, *cols):
-    """Sorted tuples of the given columns, for order-free comparison."""
-    cols = cols or tuple(df.columns)
-    return sorted((tuple(r[c] for c in cols) for r in df.select(*cols).collect()),
-                  key=lambda t: tuple((x is None, str(x)) for x in t))

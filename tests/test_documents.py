@@ -1,7 +1,7 @@
 from forklore.operators import readmes as O
 from forklore.operators import sites as S
 
-from conftest import rows
+from table_rows import rows
 
 
 def test_demote_headings(spark):

@@ -5,7 +5,7 @@ import pytest
 from forklore.operators import enrollment as O
 from forklore.sources import html_tables as H
 
-from conftest import rows
+from table_rows import rows
 
 # Made-up class list page.
 PAGE = """<html><body><div>nav</div>

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from forklore.operators import files as O
 from forklore.operators import modtimes as M
 
-from conftest import rows
+from table_rows import rows
 
 A = "course string, assignment string"
 

@@ -4,7 +4,7 @@ from forklore.operators import answers as R
 from forklore.plans.notebook_answers import build_pipeline
 from forklore.sources import notebooks as S
 
-from conftest import rows
+from table_rows import rows
 from notebook_fixtures import FILES_SCHEMA, SPEC, SPECS_SCHEMA, files_rows
 
 

@@ -15,7 +15,7 @@ from forklore.operators.modtimes import natural_key
 from forklore.plans import files, notebook_answers, submissions
 from forklore.tables import TABLE_NAMES
 
-from conftest import rows
+from table_rows import rows
 
 TEXT = st.text(alphabet=st.sampled_from(list("ab 0129.\t\n\r\x1c\x85\xa0 é") + ["　"]),
                max_size=12)

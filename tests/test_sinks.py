@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from forklore.operators import files as FO
 from forklore.plans import sinks
 
-from conftest import rows
+from table_rows import rows
 
 
 def test_report_and_documents(spark, scratch_dir):

@@ -11,7 +11,7 @@ from forklore.plans.submissions import student_submissions, submissions
 from forklore.streaming import monitors as M
 from forklore.tables import Tables
 
-from conftest import rows
+from table_rows import rows
 
 
 def write_parts(commits, folder, parts, seed):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from forklore.operators import submissions as O
 from forklore.sources import repo_export as R
 
-from conftest import rows
+from table_rows import rows
 
 SPECS = ("origin_repo string, course string, assignment string, mode string, "
          "deadline timestamp, staff_email string, display_tz string, starter_folder string")

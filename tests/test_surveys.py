@@ -2,7 +2,7 @@ import pytest
 
 from forklore.operators import surveys as O
 
-from conftest import rows
+from table_rows import rows
 
 FIXED = ("surveyname,datestart,dateclose,crsnum,crsname,crsyear,deptname,crs_dir,resp_fac,"
          "eval_id,eval_uname,eval_email,tsubmit,mobile,part_fname,part_lname,part_uname,part_id")

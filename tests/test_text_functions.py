@@ -43,3 +43,17 @@ def test_html_escape(spark):
     df = spark.createDataFrame([("<a href=\"x\">Tom & 'Jo'</a>",)], "s string")
     assert df.select(html_escape(F.col("s"))).first()[0] == \
         "&lt;a href=&quot;x&quot;&gt;Tom &amp; &#x27;Jo&#x27;&lt;/a&gt;"
+
+
+def test_values_of_any_length(spark):
+    # made-up values that exceed the usual limits
+    from forklore.operators.enrollment import course_sections
+    from forklore.operators.modtimes import natural_order
+    from forklore.sources.csv_text import split_records
+    assert split_records(f'a,"{"x" * 200_000}"')[0][1] == "x" * 200_000
+    paths = ["v2", "v" + "9" * 40, "v" + "1" * 41, "v010"]
+    ranks = natural_order(spark.createDataFrame([("c", "a", p) for p in paths], "course string, assignment string, path string"))
+    assert [r["path"] for r in ranks.orderBy("rank").collect()] == ["v2", "v010", "v" + "9" * 40, "v" + "1" * 41]
+    title = "Fall Term - 2016 | x | CS1-0{} | Name"
+    titles = spark.createDataFrame([(1, title.format(1)), (2, title.format("9" * 20))], "page_id long, title string")
+    assert [r["page_id"] for r in course_sections(titles).collect()] == [1]
