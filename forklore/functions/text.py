@@ -24,6 +24,16 @@ def is_blank(col: Column) -> Column:
     return col.rlike(rf"(?U)^{WS}*\z")
 
 
+def whole_json(text: Column, schema: str) -> Column:
+    """`text` read as one JSON document of type `schema`; null when it is none or
+    when anything follows the document. The reader stops after the first document,
+    so the text is read as a field with another one behind it. An option is named
+    because without any the optimizer would parse the text once for each field."""
+    framed = F.concat(F.lit('{"document":'), text, F.lit(',"end":true}'))
+    parsed = F.from_json(framed, f"struct<document:{schema},end:boolean>", {"mode": "PERMISSIVE"})
+    return F.when(parsed["end"], parsed["document"])
+
+
 def first_line(col: Column) -> Column:
     """The text up to, not including, its first newline."""
     return F.substring_index(col, "\n", 1)

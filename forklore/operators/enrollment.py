@@ -52,7 +52,8 @@ def enrollment_records(cells: DataFrame) -> DataFrame:
     """One row per registered student of each class list.
 
     The name and photo come from the row's cell holding an image; `Last,
-    First Middle` (underscores read as spaces) gives last and first name. The
+    First Middle` (underscores read as spaces) gives last and first name. A photo
+    without a suffix is copied to the bare full name. The
     status is the first word of `Status`; only `Registered` rows stay.
     """
     img_cell = F.when(F.col("img_src").isNotNull(),
@@ -62,14 +63,14 @@ def enrollment_records(cells: DataFrame) -> DataFrame:
                  F.max(F.when(F.col("column") == "Status", F.col("text"))).alias("status_text"),
                  F.max(F.when(F.col("column") == "Class", F.col("text"))).alias("class_code")))
     name = F.regexp_replace(F.col("img.text"), "_", " ")
-    name_re = r"(?U)^(.+?), (\S+)"
+    name_re = r"(?U)^(.+?), \s*(\S+)"
     last = F.regexp_extract(name, name_re, 1)
     first = F.regexp_extract(name, name_re, 2)
     status = F.nullif(F.regexp_extract(F.col("status_text"), r"(?U)(\w+)", 1), F.lit(""))
     years = F.create_map(*[F.lit(x) for kv in CLASS_YEARS.items() for x in kv])
     year = F.try_element_at(years, F.col("class_code"))
     full = F.concat(first, F.lit(" "), last)
-    ext = F.nullif(F.regexp_extract(F.col("img.img_src"), r"(\.[^.]+)\z", 1), F.lit(""))
+    ext = F.regexp_extract(F.col("img.img_src"), r"(\.[^./]+)\z", 1)
     return (rows.where(name.rlike(name_re) & (status == "Registered"))
             .select("page_id", F.col("row_idx").cast("int").alias("row_idx"),
                     first.alias("first_name"), last.alias("last_name"), full.alias("full_name"),

@@ -119,10 +119,16 @@ def stale_files(stored: DataFrame, wanted: DataFrame) -> DataFrame:
             .join(wanted.select(*FILE_ID), FILE_ID, "left_anti"))
 
 
-def sync_plan(actions: DataFrame, stale: DataFrame) -> DataFrame:
-    deletes = stale.select(*FILE_ID, F.lit(None).cast("string").alias("blob_sha"),
-                           F.lit("delete").alias("action"))
-    return actions.unionByName(deletes)
+def sync_plan(wanted: DataFrame, stored: DataFrame) -> DataFrame:
+    """What makes the stored tree equal the wanted one: `sync_actions` and a `delete`
+    for each stored file that nothing wants, from one join of the two."""
+    s = stored.groupBy(*FILE_ID).agg(F.min("blob_sha").alias("stored_sha"))
+    action = (F.when(F.col("blob_sha").isNull(), F.lit("delete"))
+              .when(F.col("stored_sha").isNull(), F.lit("add"))
+              .when(F.col("stored_sha") == F.col("blob_sha"), F.lit("unchanged"))
+              .otherwise(F.lit("update")))
+    return (wanted.select(*FILE_ID, "blob_sha").join(s, FILE_ID, "full_outer")
+            .select(*FILE_ID, "blob_sha", action.alias("action")))
 
 
 def sync_summary(submissions: DataFrame, actions: DataFrame) -> DataFrame:

@@ -13,13 +13,13 @@ FILE_ID = ["course", "assignment", "login", "path"]
 
 def file_mod_times(student_commits: DataFrame, pick: str = "last") -> DataFrame:
     """Per student and path, the latest (or with `pick='first'` the earliest)
-    commit time of the student's commits touching it, and how many distinct
-    commits did."""
-    touched = student_commits.select(*A, "login", "repo_id", "sha", "committed_at",
-                                     F.explode("files").alias("path"))
+    commit time of the student's commits touching it, and how many did.
+    `student_commits` has one row per commit."""
+    touched = student_commits.select(*A, "login", "committed_at",
+                                     F.explode(F.array_distinct("files")).alias("path"))
     when = F.max("committed_at") if pick == "last" else F.min("committed_at")
     return (touched.groupBy(*FILE_ID)
-            .agg(when.alias("modified_at"), F.count_distinct("repo_id", "sha").alias("n_commits")))
+            .agg(when.alias("modified_at"), F.count(F.lit(1)).alias("n_commits")))
 
 
 def changed_file_times(mod_times: DataFrame, heads: DataFrame, submissions: DataFrame,

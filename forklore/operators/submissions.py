@@ -108,9 +108,10 @@ def rank_by_login(submissions: DataFrame, limit: int | None = None,
     return ranked.select(*A, "repo_id", "login", F.col("position").cast("int"))
 
 
-def dedupe_commits(commits: DataFrame) -> DataFrame:
-    """Listed commits, one row per (repo_id, sha); repeated listings are copies."""
-    return commits.dropDuplicates(["repo_id", "sha"])
+def drop_repeated_commits(commits: DataFrame) -> DataFrame:
+    """One row per commit of a submission; repeated listings are copies. Other
+    repositories' and authors' commits should be gone before, as this moves all rows."""
+    return commits.dropDuplicates([*A, "repo_id", "sha"])
 
 
 def student_commits(commits: DataFrame, submissions: DataFrame, rule: str = "owner",
@@ -121,8 +122,8 @@ def student_commits(commits: DataFrame, submissions: DataFrame, rule: str = "own
     case) with at most one parent, merges excluded. `not_staff`: commits whose
     author email differs from the assignment's staff email (needs `specs`).
     """
-    c = dedupe_commits(commits.select("repo_id", "sha", "seq", "parents", "author_login",
-                                      "author_email", "authored_at", "committed_at", "files"))
+    c = commits.select("repo_id", "sha", "seq", "parents", "author_login",
+                       "author_email", "authored_at", "committed_at", "files")
     subs = submissions.select(*A, "repo_id", "login")
     if rule == "owner":
         keep = ((F.lower(F.col("author_login")) == F.lower(F.col("login")))
@@ -132,8 +133,9 @@ def student_commits(commits: DataFrame, submissions: DataFrame, rule: str = "own
         keep = F.col("author_email") != F.col("staff_email")
     else:
         raise ValueError(f"unknown rule {rule!r}")
-    return (c.join(subs, "repo_id").where(keep)
-            .select(*A, "login", "repo_id", "sha", "seq", "authored_at", "committed_at", "files"))
+    return drop_repeated_commits(
+        c.join(subs, "repo_id").where(keep)
+        .select(*A, "login", "repo_id", "sha", "seq", "authored_at", "committed_at", "files"))
 
 
 def submission_lateness(submissions: DataFrame, commits: DataFrame, specs: DataFrame) -> DataFrame:
@@ -141,10 +143,11 @@ def submission_lateness(submissions: DataFrame, commits: DataFrame, specs: DataF
     or `on_time`. Commits by the assignment's staff email do not count; late
     means authored strictly after the deadline."""
     s = submissions.join(specs.select(*A, "deadline", "staff_email"), A)
-    c = dedupe_commits(commits.select("repo_id", "sha", "author_email", "authored_at"))
-    counted = (s.select(*A, "repo_id", "staff_email", "deadline")
-               .join(c, "repo_id")
-               .where(F.col("author_email") != F.col("staff_email"))
+    c = commits.select("repo_id", "sha", "author_email", "authored_at")
+    students = (s.select(*A, "repo_id", "staff_email", "deadline")
+                .join(c, "repo_id")
+                .where(F.col("author_email") != F.col("staff_email")))
+    counted = (drop_repeated_commits(students)
                .groupBy(*A, "repo_id")
                .agg(F.count(F.lit(1)).alias("n_commits"),
                     F.count_if(F.col("authored_at") > F.col("deadline")).alias("n_late")))

@@ -8,17 +8,18 @@ from pyspark.sql import functions as F
 from forklore.operators import readmes as O
 from forklore.operators import sites
 from forklore.plans import submissions
-from forklore.plans.submissions import named_submissions, repos
+from forklore.plans.submissions import named_submissions
+from forklore.sources.repo_export import export_commit_history, repo_readmes
 from forklore.tables import Tables
 
 
 def demote_headings(spark: SparkSession, root: str) -> DataFrame:
-    r = repos(Tables(spark, root)).filter(F.col("readme").isNotNull())
+    r = repo_readmes(Tables(spark, root).repo_pages).filter(F.col("readme").isNotNull())
     return r.select("repo_id", O.demote_headings(F.col("readme")).alias("text"))
 
 
 def sections(t: Tables) -> DataFrame:
-    return O.readme_sections(named_submissions(t), repos(t))
+    return O.readme_sections(named_submissions(t), repo_readmes(t.repo_pages))
 
 
 def readme_sections(spark: SparkSession, root: str) -> DataFrame:
@@ -29,7 +30,7 @@ def readme_sections(spark: SparkSession, root: str) -> DataFrame:
 def collate_readmes_document(spark: SparkSession, root: str) -> DataFrame:
     """One Markdown document per template assignment from its active students."""
     t = Tables(spark, root)
-    active = O.active_students(submissions.submissions(t), submissions.history(t),
+    active = O.active_students(submissions.submissions(t), export_commit_history(t.repo_pages),
                                t.assignment_specs)
     return O.collate_readmes(sections(t), active)
 

@@ -6,7 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forklore.operators import files as FO
 from forklore.plans import documents, enrollment, files, notebook_answers, sinks, submissions, surveys
+from forklore.sources.file_tree import read_file_tree
+from forklore.session import stored_table
 from forklore.tables import Tables
 
 
@@ -17,15 +20,26 @@ def write_clone_lists(spark: SparkSession, root: str, out: str) -> None:
 
 
 def collect_changed_files(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Write every wanted file that is new or changed to
-    `<out>/<course>/<assignment>/<login>/<path>` and a per-student summary;
-    return the files whose content still has to be downloaded."""
+    """Write every wanted file that `<out>/files` lacks or holds with other content to
+    `<out>/files/<course>/<assignment>/<login>/<path>`, and a per-student summary to
+    `<out>/summary`; return the files whose content still has to be downloaded. A run
+    after a stop writes only what is still missing."""
     t = Tables(spark, root)
-    actions = files.actions(t)
-    sinks.write_report(files.sync_summary(spark, root)
-                       .withColumn("paths", F.array_join("paths", "\n")),
-                       f"{out}/_summary", ["course", "assignment"], ["login"])
-    return sinks.write_collected_files(actions, t.collected_files, out)
+    tree = FO.hash_files(read_file_tree(spark, f"{out}/files"))
+    # Stored, because writing the files changes the tree that the plan looks at.
+    actions = stored_table(FO.sync_actions(files.wanted(t), tree), "file-actions")
+    summary = FO.sync_summary(submissions.student_submissions(t), actions)
+    sinks.write_report(summary.withColumn("paths", F.array_join("paths", "\n")),
+                       f"{out}/summary", ["course", "assignment"], ["login"])
+    return sinks.write_collected_files(actions, t.collected_files, f"{out}/files")
+
+
+def write_collated_files(spark: SparkSession, root: str, out: str) -> None:
+    """Copy each student's changed starter files to `<out>/<course>/<assignment>/
+    <file without suffix>/<login><suffix>`, which gathers all versions of a file."""
+    copies = files.collate_downloaded_files(spark, root)
+    contents = Tables(spark, root).collected_files.select(*FO.FILE_ID, "content")
+    sinks.write_files(copies.join(contents, FO.FILE_ID), out, ("course", "assignment", "collated_path"))
 
 
 def write_collated_notebooks(spark: SparkSession, root: str, out: str) -> None:

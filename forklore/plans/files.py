@@ -82,7 +82,7 @@ def stale_files(spark: SparkSession, root: str) -> DataFrame:
 
 def sync_plan(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return O.sync_plan(actions(t), O.stale_files(t.collected_files, wanted(t)))
+    return O.sync_plan(wanted(t), stored(t))
 
 
 def sync_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forklore.operators import files as FO
+from forklore.sources.file_tree import NO_LOGIN
 
 
 def write_report(df: DataFrame, path: str, by: list[str], order: list[str],
@@ -35,17 +36,19 @@ def write_documents(docs: DataFrame, path: str, by: list[str], text: str,
 def _write_partition(root: str):
     def write(rows) -> None:
         for r in rows:
-            target = os.path.join(root, r["course"], r["assignment"], r["login"], r["path"])
+            target = os.path.join(root, r["target"])
             os.makedirs(os.path.dirname(target), exist_ok=True)
             with open(target, "wb") as fh:
                 fh.write(bytes(r["content"]))
     return write
 
 
-def write_files(files: DataFrame, root: str) -> None:
-    """Write rows (course, assignment, login, path, content) below `root`, a
-    folder mounted on every executor. Each task writes its own files."""
-    files.select("course", "assignment", "login", "path", "content") \
+def write_files(files: DataFrame, root: str,
+                place: tuple[str, ...] = ("course", "assignment", "login", "path")) -> None:
+    """Write each row's `content` to the path that the `place` columns make below
+    `root`, a folder mounted on every executor. Each task writes its own files."""
+    parts = [F.when(F.col(c) == "", F.lit(NO_LOGIN)).otherwise(F.col(c)) for c in place]
+    files.select(F.concat_ws("/", *parts).alias("target"), "content") \
         .foreachPartition(_write_partition(root))
 
 
@@ -55,6 +58,7 @@ def files_to_write(actions: DataFrame, stored: DataFrame) -> tuple[DataFrame, Da
     downloaded from the hosting service."""
     todo = actions.filter(F.col("action").isin("add", "update"))
     contents = (stored.select(FO.git_blob_sha(F.col("content")).alias("blob_sha"), "content")
+                .join(todo.select("blob_sha"), "blob_sha", "left_semi")
                 .groupBy("blob_sha").agg(F.any_value("content").alias("content")))
     found = todo.join(contents, "blob_sha")
     missing = todo.join(contents, "blob_sha", "left_anti")

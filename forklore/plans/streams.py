@@ -11,9 +11,9 @@ from forklore.streaming import monitors as M
 from forklore.tables import Tables
 
 
-def _state_dir(spark: SparkSession, root: str, name: str) -> str:
+def _state_dir(spark: SparkSession, t: Tables, name: str) -> str:
     ensure_checkpoint_dir(spark)
-    return M.default_state_dir(spark, root, name)
+    return M.current_state(spark, t.path("commits"), M.default_state_dir(spark, t.root, name))
 
 
 def lateness_monitor_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -21,7 +21,7 @@ def lateness_monitor_stream(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     commits = M.stream_table(spark, t.path("commits"))
     return M.lateness_monitor(commits, submissions(t), t.assignment_specs,
-                              _state_dir(spark, root, "lateness_monitor"))
+                              _state_dir(spark, t, "lateness_monitor"))
 
 
 def mod_times_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -30,4 +30,4 @@ def mod_times_stream(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     commits = M.stream_table(spark, t.path("commits"))
     return M.mod_times_monitor(commits, student_submissions(t),
-                               _state_dir(spark, root, "mod_times"))
+                               _state_dir(spark, t, "mod_times"))

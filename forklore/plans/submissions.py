@@ -11,18 +11,10 @@ from forklore.session import stored_table
 from forklore.tables import Tables
 
 
-def listing(t: Tables) -> DataFrame:
-    """Each repository's latest listing, parsed once per job and stored as a
-    table below the checkpoint folder for the job's branches."""
-    return t.derived("listing", lambda: stored_table(R.latest_listing(t.repo_pages), "repo_listing"))
-
-
 def repos(t: Tables) -> DataFrame:
-    return R.flatten_listing(listing(t))
-
-
-def history(t: Tables) -> DataFrame:
-    return R.commit_history(listing(t))
+    """Each repository's names and origin, parsed once per job and stored as a
+    table below the checkpoint folder for the job's branches."""
+    return t.derived("repos", lambda: stored_table(R.repo_names(t.repo_pages), "repo-names"))
 
 
 def submissions(t: Tables) -> DataFrame:

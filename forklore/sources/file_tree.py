@@ -24,6 +24,9 @@ ship_by_value(__name__)
 SCHEMA = ("course string, assignment string, login string, path string, content binary, "
           "modified_at timestamp")
 
+#: Folder of a repository whose name leaves no login. Repository names cannot hold blanks.
+NO_LOGIN = "(no login)"
+
 
 def _subdirs(path: str) -> list[str]:
     try:
@@ -61,7 +64,7 @@ class _TreeReader(DataSourceReader):
                         content = fh.read()
                     when = datetime.fromtimestamp(os.stat(full).st_mtime, tz=timezone.utc)
                     rel = os.path.relpath(full, base).replace(os.sep, "/")
-                    yield (course, assignment, login, rel, bytearray(content), when)
+                    yield (course, assignment, "" if login == NO_LOGIN else login, rel, bytearray(content), when)
 
 
 class FileTreeSource(DataSource):

@@ -14,10 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forklore.functions.text import first_line
+from forklore.functions.text import first_line, whole_json
 
 KEYS = ["course", "assignment", "login", "notebook"]
-NOTEBOOK_SCHEMA = "struct<cells:array<struct<cell_type:string,source:variant,metadata:variant>>>"
+CELL = "struct<cell_type:string,source:variant,metadata:variant>"
 
 
 def _text() -> F.Column:
@@ -25,16 +25,24 @@ def _text() -> F.Column:
 
 
 def _cells() -> F.Column:
-    text = _text()
-    return F.from_json(F.when(F.is_valid_utf8(text), text), NOTEBOOK_SCHEMA)["cells"]
+    """The notebook's cells, null when it is unreadable. One cell that is no object
+    makes the reader give up on the whole array; only then are cells read one by
+    one, and such a cell has no type and no text."""
+    text = F.when(F.is_valid_utf8(_text()), _text())
+    one_by_one = F.transform(
+        whole_json(text, "struct<cells:array<variant>>")["cells"],
+        lambda cell: F.struct(F.try_variant_get(cell, "$.cell_type", "string").alias("cell_type"),
+                              F.try_variant_get(cell, "$.source", "variant").alias("source"),
+                              F.try_variant_get(cell, "$.metadata", "variant").alias("metadata")))
+    return F.coalesce(whole_json(text, f"struct<cells:array<{CELL}>>")["cells"], one_by_one)
 
 
 def _reason() -> F.Column:
     text = _text()
     return (F.when(F.col("content").isNull(), F.lit("no content"))
             .when(~F.is_valid_utf8(text), F.lit("not UTF-8"))
-            .when(F.try_parse_json(text).isNull(), F.lit("not valid JSON"))
-            .otherwise(F.lit("no cells array of objects at the top level")))
+            .when(whole_json(text, "variant").isNull(), F.lit("not one valid JSON document"))
+            .otherwise(F.lit("no cells array at the top level")))
 
 
 def notebook_files(files: DataFrame) -> DataFrame:

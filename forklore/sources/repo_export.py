@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forklore.functions.text import whole_json
+
 COMMIT_NODE = ("struct<oid:string,authoredDate:string,committedDate:string,pushedDate:string,"
                "author:struct<name:string,email:string,date:string>>")
 GRAPHQL_NODE = (
@@ -32,11 +34,13 @@ REPO_COLUMNS = ["repo_id", "owner", "name", "source", "fork_of", "template_of",
 
 
 def _parsed(pages: DataFrame) -> DataFrame:
-    gql = F.from_json(F.when(F.col("source") == "graphql_org", F.col("body")), GRAPHQL_PAGE)
-    rest = F.from_json(F.when(F.col("source") == "rest_forks", F.col("body")), REST_PAGE)
+    gql = whole_json(F.when(F.col("source") == "graphql_org", F.col("body")), GRAPHQL_PAGE)
+    rest = whole_json(F.when(F.col("source") == "rest_forks", F.col("body")), REST_PAGE)
+    # An array of other things, such as error messages, is no fork list.
+    is_list = (F.size(rest) == 0) | F.exists(rest, lambda fork: fork["full_name"].isNotNull())
     return pages.select("page_id", "source", "fetched_at",
                         gql["data"]["organization"]["repositories"]["nodes"].alias("nodes"),
-                        rest.alias("forks"))
+                        F.when(is_list, rest).alias("forks"))
 
 
 def rejected_pages(pages: DataFrame) -> DataFrame:
@@ -76,44 +80,50 @@ def _repo_rows(pages: DataFrame) -> DataFrame:
     return gql.unionByName(rest).filter(F.col("repo_id").isNotNull())
 
 
-def latest_listing(pages: DataFrame) -> DataFrame:
-    """Each repository's row from its latest page (then the larger page_id).
+def latest_listing(pages: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Each repository's row from its latest page (then the larger page_id), with
+    all or only the named `columns`.
 
     An aggregate with `max_by` rather than a window, so rows are reduced on the
     map side before the shuffle.
     """
     rows = _repo_rows(pages)
-    value = F.struct(*[c for c in rows.columns if c != "repo_id"])
+    value = F.struct(*(columns or [c for c in rows.columns if c != "repo_id"]))
     chosen = F.max_by(value, F.struct("fetched_at", "page_id")).alias("r")
     return rows.groupBy("repo_id").agg(chosen).select("repo_id", "r.*")
 
 
-def flatten_repo_export(pages: DataFrame) -> DataFrame:
-    """One clean row per repository (see `REPO_COLUMNS`)."""
-    return flatten_listing(latest_listing(pages))
+def _owner_and_name() -> list[F.Column]:
+    return [F.substring_index("repo_id", "/", 1).alias("owner"),
+            F.expr("substr(repo_id, instr(repo_id, '/') + 1)").alias("name")]
+
+
+def repo_names(pages: DataFrame) -> DataFrame:
+    """What finding submissions needs of each repository: no README or history."""
+    columns = ["fork_of", "template_of", "owner_name"]
+    return latest_listing(pages, columns).select("repo_id", *_owner_and_name(), *columns)
+
 
+def repo_readmes(pages: DataFrame) -> DataFrame:
+    """Each repository's README text."""
+    return latest_listing(pages, ["readme"])
 
-def flatten_listing(r: DataFrame) -> DataFrame:
-    """Repository rows from `latest_listing`."""
+
+def flatten_repo_export(pages: DataFrame) -> DataFrame:
+    """One clean row per repository (see `REPO_COLUMNS`)."""
     is_gql = F.col("source") == "graphql_org"
     n_commits = F.when(is_gql, F.when(F.col("edges").isNull(), F.lit(0))
                        .otherwise(F.size("edges")))
-    return r.select(
-        "repo_id",
-        F.substring_index("repo_id", "/", 1).alias("owner"),
-        F.expr("substr(repo_id, instr(repo_id, '/') + 1)").alias("name"),
+    return latest_listing(pages).select(
+        "repo_id", *_owner_and_name(),
         "source", "fork_of", "template_of", "readme", "owner_name",
         n_commits.cast("int").alias("n_commits"), "page_id")
 
 
 def export_commit_history(pages: DataFrame) -> DataFrame:
-    """The commit history carried on each repository's chosen organisation page."""
-    return commit_history(latest_listing(pages))
-
-
-def commit_history(listing: DataFrame) -> DataFrame:
-    """Commit rows from `latest_listing`, 0 being the newest."""
-    r = listing.filter(F.col("source") == "graphql_org")
+    """The commit history carried on each repository's chosen organisation page, 0
+    being the newest commit."""
+    r = latest_listing(pages, ["source", "edges"]).filter(F.col("source") == "graphql_org")
     e = r.select("repo_id", F.posexplode("edges").alias("seq", "e"))
     return e.select(
         "repo_id",

@@ -3,16 +3,19 @@
 Commit listings arrive as a stream, in any order and any split into batches,
 and may repeat. Each monitor
 
-* drops repeated commits with a streaming `dropDuplicates` on (repo_id, sha),
-  whose state lives in the query's checkpoint, so a commit is counted once
-  even if it arrives again after a restart;
-* joins the stream with the static submissions (a stream-static join);
+* joins the stream with the static submissions (a stream-static join) and keeps
+  the commits that count, so that state holds no others;
+* drops repeated commits with a streaming `dropDuplicates`, whose state lives in
+  the query's checkpoint, so a commit is counted once even if it arrives again
+  after a restart;
 * keeps running counts in a streaming aggregation (update mode);
 * appends each micro-batch's updated counts, tagged with the batch id, to a
   changes table through `foreachBatch`. A batch replayed after a failure
   writes the same values again under the same id, so it is harmless.
 
-The current report is the latest change per key. Checkpoints and the changes
+The current report is the latest change per key. A stream of files reads each file
+once, so it would miss what is added to a file it knows. `current_state` therefore
+starts new state whenever a known file has changed or gone. Checkpoints and the changes
 table live below the session's `spark.checkpoint.dir`, which must name storage
 shared by the cluster.
 """
@@ -21,15 +24,14 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forklore.operators.submissions import label_lateness
+from forklore.operators.submissions import drop_repeated_commits, label_lateness
 from forklore.session import checkpoint_dir
 
 A = ["course", "assignment"]
-COMMIT_COLUMNS = ["repo_id", "sha", "parents", "author_login", "author_email", "authored_at",
-                  "committed_at", "files"]
 
 
 def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -47,7 +49,34 @@ def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int | No
     return reader.parquet(path)
 
 
-def _run(updates: DataFrame, keys: list[str], state_dir: str, name: str) -> str:
+def _stored_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet rows at `path`, none when nothing was written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def current_state(spark: SparkSession, path: str, state_dir: str) -> str:
+    """The folder below `state_dir` for state about the table at `path`: the last one
+    while the table only gained files, a new one once a file has changed or gone.
+    Files must not be rewritten while a monitor runs."""
+    seen_path = f"{state_dir}/inputs"
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+             .select("path", "modificationTime", "length"))
+    seen = _stored_rows(spark, seen_path, "path string, modificationTime timestamp, length long, state int")
+    state = seen.agg(F.max("state")).first()[0] or 0
+    seen = seen.where(F.col("state") == state).drop("state")
+    if not seen.join(files, files.columns, "left_anti").isEmpty():
+        state, seen = state + 1, seen.limit(0)
+    (files.join(seen, files.columns, "left_anti").withColumn("state", F.lit(state))
+     .write.mode("append").parquet(seen_path))
+    return f"{state_dir}/{state}"
+
+
+def _run(updates: DataFrame, state_dir: str, name: str) -> str:
     """Run a streaming aggregate until all available input is processed,
     appending its updated rows to `<state_dir>/<name>/changes`."""
     changes = f"{state_dir}/{name}/changes"
@@ -68,22 +97,19 @@ def _run(updates: DataFrame, keys: list[str], state_dir: str, name: str) -> str:
 
 def _latest(spark: SparkSession, changes: str, keys: list[str], values: list[str],
             schema: str) -> DataFrame:
-    try:
-        rows = spark.read.schema(schema).parquet(changes)
-    except Exception:
-        rows = spark.createDataFrame([], schema)
     latest = F.max_by(F.struct(*values), "batch_id").alias("v")
-    return rows.groupBy(*keys).agg(latest).select(*keys, "v.*")
+    return _stored_rows(spark, changes, schema).groupBy(*keys).agg(latest).select(*keys, "v.*")
 
 
 def lateness_counts(commits: DataFrame, submissions: DataFrame, specs: DataFrame) -> DataFrame:
     """Streaming commit and late-commit counts per submission."""
     subs = (submissions.join(specs.select(*A, "deadline", "staff_email"), A)
             .select(*A, "repo_id", "deadline", "staff_email"))
-    return (commits.select(*COMMIT_COLUMNS)
-            .dropDuplicates(["repo_id", "sha"])
-            .join(subs, "repo_id")
-            .where(F.col("author_email") != F.col("staff_email"))
+    students = (commits.select("repo_id", "sha", "author_email", "authored_at")
+                .join(subs, "repo_id")
+                .where(F.col("author_email") != F.col("staff_email"))
+                .select(*A, "repo_id", "sha", "authored_at", "deadline"))
+    return (drop_repeated_commits(students)
             .groupBy(*A, "repo_id")
             .agg(F.count(F.lit(1)).alias("n_commits"),
                  F.count_if(F.col("authored_at") > F.col("deadline")).alias("n_late")))
@@ -94,8 +120,7 @@ def lateness_monitor(commits: DataFrame, submissions: DataFrame, specs: DataFram
     """Process the available commit stream and return every submission's
     current lateness label; submissions never seen are `no_commits`."""
     spark = submissions.sparkSession
-    changes = _run(lateness_counts(commits, submissions, specs), [*A, "repo_id"],
-                   state_dir, "lateness_monitor")
+    changes = _run(lateness_counts(commits, submissions, specs), state_dir, "lateness_monitor")
     counts = _latest(spark, changes, [*A, "repo_id"], ["n_commits", "n_late"],
                      "course string, assignment string, repo_id string, n_commits long, "
                      "n_late long, batch_id long")
@@ -105,12 +130,13 @@ def lateness_monitor(commits: DataFrame, submissions: DataFrame, specs: DataFram
 
 def mod_time_counts(commits: DataFrame, submissions: DataFrame) -> DataFrame:
     """Streaming last commit time and commit count per student and path."""
-    return (commits.select(*COMMIT_COLUMNS)
-            .dropDuplicates(["repo_id", "sha"])
-            .join(submissions.select(*A, "repo_id", "login"), "repo_id")
-            .where((F.lower(F.col("author_login")) == F.lower(F.col("login")))
-                   & (F.size("parents") <= 1))
-            .select(*A, "login", "committed_at", F.explode("files").alias("path"))
+    own = (commits.select("repo_id", "sha", "parents", "author_login", "committed_at", "files")
+           .where(F.size("parents") <= 1)
+           .join(submissions.select(*A, "repo_id", "login"), "repo_id")
+           .where(F.lower(F.col("author_login")) == F.lower(F.col("login")))
+           .select(*A, "login", "repo_id", "sha", "committed_at", "files"))
+    return (drop_repeated_commits(own)
+            .select(*A, "login", "committed_at", F.explode(F.array_distinct("files")).alias("path"))
             .groupBy(*A, "login", "path")
             .agg(F.max("committed_at").alias("modified_at"), F.count(F.lit(1)).alias("n_commits")))
 
@@ -120,7 +146,7 @@ def mod_times_monitor(commits: DataFrame, submissions: DataFrame, state_dir: str
     modification time of every student's files."""
     spark = submissions.sparkSession
     keys = [*A, "login", "path"]
-    changes = _run(mod_time_counts(commits, submissions), keys, state_dir, "mod_times")
+    changes = _run(mod_time_counts(commits, submissions), state_dir, "mod_times")
     return _latest(spark, changes, keys, ["modified_at", "n_commits"],
                    "course string, assignment string, login string, path string, "
                    "modified_at timestamp, n_commits long, batch_id long")

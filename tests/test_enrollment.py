@@ -80,3 +80,12 @@ def test_decks_photos_and_sheets(spark, parsed):
     html = O.contact_sheets(recs, secs, nick).first().html
     assert 'src="./CS101%20%C2%A71%20Fa16/Ann%20Lee.JPG"' in html
     assert html.index("Ann Lee") < html.index("José Ortiz")
+
+
+def test_photo_without_suffix_and_wide_gap(spark):
+    cells = spark.createDataFrame(
+        [(1, 0, 0, "Name", "Li,  Bo", "photos.d/17"), (1, 0, 1, "Status", "Registered", None),
+         (1, 1, 0, "Name", "Ray, Al", "photos/18.JPG"), (1, 1, 1, "Status", "Registered", None)],
+        "page_id long, row_idx int, col_idx int, column string, text string, img_src string")
+    assert rows(O.enrollment_records(cells), "first_name", "last_name", "image_dst") == [
+        ("Al", "Ray", "Al Ray.JPG"), ("Bo", "Li", "Bo Li")]

@@ -77,7 +77,7 @@ def test_sync_plan_and_summary(spark):
     actions = O.sync_actions(wanted, stored)
     assert rows(actions, "login", "path", "action") == [
         ("amy", "a", "unchanged"), ("amy", "b", "update"), ("bob", "a", "add")]
-    plan = O.sync_plan(actions, O.stale_files(stored, wanted))
+    plan = O.sync_plan(wanted, stored)
     assert ("amy", "old", None, "delete") in rows(plan, "login", "path", "blob_sha", "action")
     # applying the plan gives the wanted tree
     after = {(r.login, r.path): r.blob_sha for r in stored.collect()}

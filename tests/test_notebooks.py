@@ -102,3 +102,18 @@ def test_collated_notebook_is_valid_json(nb):
     sources = [c["source"] for c in parsed["cells"]]
     assert sources[0].startswith("### Exercise 1")
     assert all("outputs" not in c or c["outputs"] == [] for c in parsed["cells"])
+
+
+def test_which_notebooks_are_readable(spark):
+    bodies = {
+        "trailing": '{"cells":[{"cell_type":"code","source":"x"}]} more text',
+        "two": '{"cells":[]},{"cells":[]}',
+        "mixed": '{"cells":[{"cell_type":"code","source":["a","b"]},5,{"cell_type":"markdown","source":"c"}]}',
+        "none": '{"cells":{}}',
+        "empty": ' {"cells":[]}\n',
+    }
+    files = spark.createDataFrame([("c", "hw", login, "a.ipynb", bytearray(body.encode())) for login, body in bodies.items()],
+                                  "course string, assignment string, login string, path string, content binary")
+    assert rows(S.notebook_rejects(files), "login") == [("none",), ("trailing",), ("two",)]
+    assert rows(S.notebook_cells(files), "login", "cell_idx", "cell_type", "text") == [
+        ("mixed", 0, "code", "ab"), ("mixed", 1, None, ""), ("mixed", 2, "markdown", "c")]

@@ -3,6 +3,7 @@ order, repeats and restarts."""
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from forklore.operators import modtimes as MT
@@ -47,3 +48,33 @@ def test_monitors_equal_batch_after_restart(spark, small_dir, scratch_dir):
     batch_times = MT.file_mod_times(O.student_commits(commits, students))
     assert rows(times) == rows(batch_times.select(*times.columns))
     assert len(rows(late)) > 0 and len(rows(times)) > 0
+
+
+def test_rewritten_file_is_read_again(spark, scratch_dir):
+    inbox, state = os.path.join(scratch_dir, "commits.parquet"), os.path.join(scratch_dir, "state")
+    subs = spark.createDataFrame([("c", "hw", "amy/hw", "amy")], "course string, assignment string, repo_id string, login string")
+    specs = spark.createDataFrame([("c", "hw", "staff@x")], "course string, assignment string, staff_email string") \
+        .withColumn("deadline", F.lit("2020-01-02").cast("timestamp"))
+
+    def write(ids, mode):
+        commits = spark.createDataFrame([("amy/hw", i, "amy@x") for i in ids], "repo_id string, sha string, author_email string")
+        commits.withColumn("authored_at", F.lit("2020-01-01").cast("timestamp")).coalesce(1).write.mode(mode).parquet(inbox)
+
+    def counted():
+        folder = M.current_state(spark, inbox, state)
+        return rows(M.lateness_monitor(M.stream_table(spark, inbox), subs, specs, folder), "n_commits"), folder
+
+    write("ab", "overwrite")
+    first, kept = counted()
+    write("bc", "append")
+    assert (first, counted()) == ([(2,)], ([(3,)], kept))
+    write("abcde", "overwrite")
+    again, fresh = counted()
+    assert again == [(5,)] and fresh != kept
+
+
+def test_unreadable_changes_are_an_error(spark, scratch_dir):
+    with open(os.path.join(scratch_dir, "part-0.parquet"), "w") as file:
+        file.write("not Parquet")
+    with pytest.raises(Exception):
+        M._latest(spark, scratch_dir, ["k"], ["v"], "k string, v long, batch_id long").collect()
