@@ -53,10 +53,10 @@ def enrollment_records(cells: DataFrame) -> DataFrame:
 
     The name and photo come from the row's cell holding an image; `Last,
     First Middle` (underscores read as spaces) gives last and first name. A photo
-    without a suffix is copied to the bare full name. The
+    without a suffix, or without a name, is copied to the bare full name. The
     status is the first word of `Status`; only `Registered` rows stay.
     """
-    img_cell = F.when(F.col("img_src").isNotNull(),
+    img_cell = F.when(F.col("img_src").isNotNull() | F.col("html").rlike(r"(?i)<img[\s/>]"),
                       F.struct("col_idx", "text", "img_src"))
     rows = (cells.groupBy("page_id", "row_idx")
             .agg(F.min(img_cell).alias("img"),
@@ -76,7 +76,7 @@ def enrollment_records(cells: DataFrame) -> DataFrame:
                     first.alias("first_name"), last.alias("last_name"), full.alias("full_name"),
                     year.alias("year"), status.alias("status"),
                     F.col("img.img_src").alias("image_src"),
-                    F.concat(full, ext).alias("image_dst")))
+                    F.concat(full, F.coalesce(ext, F.lit(""))).alias("image_dst")))
 
 
 def name_keys(records: DataFrame) -> DataFrame:
@@ -129,10 +129,20 @@ def photo_sync(records: DataFrame, sections: DataFrame) -> DataFrame:
 
 
 def url_path(col: F.Column) -> F.Column:
-    """URL-encode each path segment, spaces as %20."""
-    segments = F.transform(F.split(col, "/"),
-                           lambda s: F.replace(F.url_encode(s), F.lit("+"), F.lit("%20")))
-    return F.array_join(segments, "/")
+    """Percent-encode a path but for ASCII letters, digits and `_.-~/`. `url_encode`
+    writes form data, which differs from paths in four characters."""
+    encoded = F.url_encode(col)
+    for form, path in (("+", "%20"), ("*", "%2A"), ("%7E", "~"), ("%2F", "/")):
+        encoded = F.replace(encoded, F.lit(form), F.lit(path))
+    return encoded
+
+
+def contact_sheet_entries(records: DataFrame, sections: DataFrame) -> DataFrame:
+    """Caption and image path of each student on a section's contact sheet, in table order
+    by `row_idx`. Namesakes keep their own rows."""
+    path = F.concat(F.lit("./"), url_path(F.col("label")), F.lit("/"), url_path(F.col("image_dst")))
+    return (records.join(sections.select("page_id", "label"), "page_id")
+            .select("page_id", "row_idx", F.col("full_name").alias("caption"), path.alias("image_path")))
 
 
 def contact_sheets(records: DataFrame, sections: DataFrame, nicknames: DataFrame) -> DataFrame:

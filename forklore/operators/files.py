@@ -131,6 +131,28 @@ def sync_plan(wanted: DataFrame, stored: DataFrame) -> DataFrame:
             .select(*FILE_ID, "blob_sha", action.alias("action")))
 
 
+def refreshed_tree(plan: DataFrame, stored: DataFrame, contents: DataFrame) -> DataFrame:
+    """The stored tree after one collection run: every wanted or stored file with its bytes.
+
+    `plan` is a `sync_plan`. A new or changed file is `written` when some row of `contents`
+    has the wanted blob id by its own bytes, and else `pending` with what was stored.
+    `unchanged` files and the `leftover` ones that nothing wants stay as they are.
+    """
+    changed = F.col("action").isin("add", "update")
+    todo = plan.filter(changed)
+    found = (contents.select(git_blob_sha(F.col("content")).alias("blob_sha"), "content")
+             .join(todo.select("blob_sha"), "blob_sha", "left_semi")
+             .groupBy("blob_sha").agg(F.any_value("content").alias("new_content")))
+    rows = todo.join(found, "blob_sha", "left").select(*FILE_ID, "action", "new_content").unionByName(
+        plan.filter(~changed).select(*FILE_ID, "action", F.lit(None).cast("binary").alias("new_content")))
+    result = (F.when(F.col("action") == "unchanged", F.lit("unchanged"))
+              .when(F.col("action") == "delete", F.lit("leftover"))
+              .when(F.col("new_content").isNotNull(), F.lit("written"))
+              .otherwise(F.lit("pending")))
+    return (rows.join(stored.select(*FILE_ID, "content"), FILE_ID, "left")
+            .select(*FILE_ID, result.alias("result"), F.coalesce("new_content", "content").alias("content")))
+
+
 def sync_summary(submissions: DataFrame, actions: DataFrame) -> DataFrame:
     """Per submission: `no_files`, `no_new_files` or `updated` with the sorted
     changed paths."""

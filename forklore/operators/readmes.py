@@ -46,10 +46,10 @@ def readme_sections(named: DataFrame, repos: DataFrame) -> DataFrame:
 
 def collate_readmes(sections: DataFrame, students: DataFrame) -> DataFrame:
     """One document per assignment: the sections of `students`, ordered by
-    display name then login, each followed by a horizontal rule."""
+    display name, login and repository, each followed by a horizontal rule."""
     kept = sections.join(students.select(*A, "repo_id"), [*A, "repo_id"], "left_semi")
     piece = F.concat(F.col("section"), F.lit(SECTION_END))
-    document = F.expr("listagg(piece, '') within group (order by display_name, login)")
+    document = F.expr("listagg(piece, '') within group (order by display_name, login, repo_id)")
     return (kept.withColumn("piece", piece)
             .groupBy(*A)
             .agg(F.count(F.lit(1)).cast("int").alias("n_sections"), document.alias("document")))

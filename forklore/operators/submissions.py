@@ -154,15 +154,18 @@ def submission_lateness(submissions: DataFrame, commits: DataFrame, specs: DataF
     return label_lateness(s.select(*A, "repo_id", "login").join(counted, [*A, "repo_id"], "left"))
 
 
+def lateness_label(n_commits: F.Column, n_late: F.Column) -> F.Column:
+    return (F.when(n_commits == 0, F.lit("no_commits"))
+            .when(n_late == n_commits, F.lit("late"))
+            .when(n_late > 0, F.lit("some_late"))
+            .otherwise(F.lit("on_time")))
+
+
 def label_lateness(counts: DataFrame) -> DataFrame:
     n = F.coalesce(F.col("n_commits"), F.lit(0))
     late = F.coalesce(F.col("n_late"), F.lit(0))
-    label = (F.when(n == 0, F.lit("no_commits"))
-             .when(late == n, F.lit("late"))
-             .when(late > 0, F.lit("some_late"))
-             .otherwise(F.lit("on_time")))
     return counts.select(*A, "repo_id", "login", n.cast("long").alias("n_commits"),
-                         late.cast("long").alias("n_late"), label.alias("label"))
+                         late.cast("long").alias("n_late"), lateness_label(n, late).alias("label"))
 
 
 def local_time(instant: F.Column, zone: F.Column) -> F.Column:
@@ -220,15 +223,52 @@ def roster_names(rosters: DataFrame) -> DataFrame:
             .agg(F.max_by("display_name", "row_no").alias("display_name")))
 
 
+def enrolled_logins(rosters: DataFrame, excluded: DataFrame) -> DataFrame:
+    """The students of each course's roster: logins trimmed and in lower case, without
+    the course's `excluded_logins`."""
+    key = F.lower(strip(F.col("github")))
+    return (rosters.select("course", key.alias("key")).filter("key <> ''").distinct()
+            .join(excluded, ["course", "key"], "left_anti").select("course", F.col("key").alias("login")))
+
+
+def with_roster_names(df: DataFrame, names: DataFrame) -> DataFrame:
+    """Add `roster_name`: the course roster's name for `login`, matched ignoring case.
+    Of roster logins that differ in case only, the lowest gives the name."""
+    roster = (names.groupBy("course", F.lower("login").alias("_key"))
+              .agg(F.min_by("display_name", "login").alias("roster_name")))
+    return (df.withColumn("_key", F.lower("login"))
+            .join(roster, ["course", "_key"], "left").drop("_key"))
+
+
 def attach_names(submissions: DataFrame, names: DataFrame, repos: DataFrame) -> DataFrame:
     """Display name per submission: the roster name (login matched ignoring
     case), else the owner's non-empty profile name, else the login."""
-    roster = (names.select("course", F.lower(F.col("login")).alias("key"),
-                           F.col("display_name").alias("roster_name"))
-              .groupBy("course", "key").agg(F.min("roster_name").alias("roster_name")))
     profile = repos.select("repo_id", F.nullif(F.col("owner_name"), F.lit("")).alias("profile_name"))
-    return (submissions.withColumn("key", F.lower(F.col("login")))
-            .join(roster, ["course", "key"], "left")
+    return (with_roster_names(submissions, names)
             .join(profile, "repo_id", "left")
             .select(*A, "repo_id", "login",
                     F.coalesce("roster_name", "profile_name", "login").alias("display_name")))
+
+
+def late_commit_report(lateness: DataFrame, late_times: DataFrame, names: DataFrame) -> DataFrame:
+    """One text per assignment: the logins without commits, late and partly late, then
+    each late submission's commit times, by display name. Empty when all work is on time."""
+    headings = F.create_map(*[F.lit(x) for x in (
+        "no_commits", "No commits: ", "late", "Late: ", "some_late", "Some late commits: ")])
+    order = F.array_position(F.array(*[F.lit(x) for x in ("no_commits", "late", "some_late")]), F.col("label"))
+    nothing = F.lit(None).cast("string")
+    overview = (lateness.groupBy(*A, "label")
+                .agg(F.expr("listagg(login, ', ') within group (order by login)").alias("logins"))
+                .select(*A, order.alias("section"), nothing.alias("name"), nothing.alias("login"),
+                        nothing.alias("repo_id"),
+                        F.coalesce(F.concat(F.try_element_at(headings, "label"), "logins", F.lit("\n")),
+                                   F.lit("")).alias("part")))
+    line = F.concat(F.lit("    "), F.col("shown"), F.lit("\n"))
+    times = (late_times.withColumn("line", line).groupBy(*A, "repo_id", "login")
+             .agg(F.expr("listagg(line, '') within group (order by late_at)").alias("lines")))
+    students = (with_roster_names(times, names)
+                .select(*A, F.lit(4).cast("long").alias("section"),
+                        F.coalesce("roster_name", "login").alias("name"), "login", "repo_id",
+                        F.concat(F.lit("  "), "login", F.lit(":\n"), "lines").alias("part")))
+    report = F.expr("listagg(part, '') within group (order by section, name, login, repo_id)")
+    return overview.unionByName(students).groupBy(*A).agg(report.alias("report"))

@@ -130,6 +130,40 @@ def reciprocal_reviews(answers: DataFrame) -> DataFrame:
     return given.join(received, ["survey_id", "person", "teammate", "question_idx"], "full_outer")
 
 
+def peer_rating_summary(long_form: DataFrame, classified: DataFrame) -> DataFrame:
+    """Per person and rating question: how many teammates rated the person and the mean,
+    the same for the ratings the person gave, and the self-rating.
+
+    A rating question has peer answers and all of them are whole numbers. Everyone who
+    gave or got a peer review has a row for each, with null means where nothing was answered.
+    """
+    rows = long_form.select("survey_id", "row_no", "question_idx", "question", "answer").join(
+        classified.filter(F.col("kind") != "overall").select("survey_id", "row_no", "rater", "ratee", "kind"),
+        ["survey_id", "row_no"])
+    is_peer, whole = F.col("kind") == "peer", F.col("answer").rlike(INTEGER_RE)
+    ratings = (rows.filter(is_peer).groupBy("survey_id", "question_idx")
+               .agg(F.count("answer").alias("n"), F.count_if(whole).alias("n_whole"))
+               .where((F.col("n") > 0) & (F.col("n") == F.col("n_whole"))))
+    given = F.struct(F.col("rater").alias("person"), F.lit("given").alias("role"))
+    received = F.struct(F.col("ratee").alias("person"), F.lit("received").alias("role"))
+    own = F.struct(F.col("rater").alias("person"), F.lit("self").alias("role"))
+    parts = (rows.join(ratings, ["survey_id", "question_idx"], "left_semi")
+             .withColumn("part", F.explode(F.when(is_peer, F.array(given, received)).otherwise(F.array(own))))
+             .select("survey_id", "question_idx", "question", "part.*",
+                     F.when(whole, F.col("answer").cast("double")).alias("rating")))
+
+    def rating(role: str) -> F.Column:
+        return F.when(F.col("role") == role, F.col("rating"))
+
+    return (parts.groupBy("survey_id", "person", "question_idx")
+            .agg(F.min("question").alias("question"),
+                 F.count(rating("received")).alias("n_received"), F.avg(rating("received")).alias("mean_received"),
+                 F.count(rating("given")).alias("n_given"), F.avg(rating("given")).alias("mean_given"),
+                 F.max(rating("self")).alias("self_rating"),
+                 F.count_if(F.col("role") != "self").alias("n_reviews"))
+            .where("n_reviews > 0").drop("n_reviews"))
+
+
 def participant_reports(long_form: DataFrame, classified: DataFrame, scopes: DataFrame,
                         names: DataFrame) -> DataFrame:
     """Nested report rows per participant: in-scope overall answers, then per

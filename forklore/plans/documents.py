@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from forklore.operators import readmes as O
 from forklore.operators import sites
+from forklore.operators.submissions import attach_names, roster_names
 from forklore.plans import submissions
 from forklore.plans.submissions import named_submissions
 from forklore.sources.repo_export import export_commit_history, repo_readmes
@@ -28,11 +29,13 @@ def readme_sections(spark: SparkSession, root: str) -> DataFrame:
 
 
 def collate_readmes_document(spark: SparkSession, root: str) -> DataFrame:
-    """One Markdown document per template assignment from its active students."""
+    """One Markdown document per template assignment from its active students,
+    excluded owners among them."""
     t = Tables(spark, root)
-    active = O.active_students(submissions.submissions(t), export_commit_history(t.repo_pages),
-                               t.assignment_specs)
-    return O.collate_readmes(sections(t), active)
+    everyone = submissions.submissions(t)
+    active = O.active_students(everyone, export_commit_history(t.repo_pages), t.assignment_specs)
+    named = attach_names(everyone, roster_names(t.rosters), submissions.repos(t))
+    return O.collate_readmes(O.readme_sections(named, repo_readmes(t.repo_pages)), active)
 
 
 def site_capture_manifest(spark: SparkSession, root: str) -> DataFrame:

@@ -78,6 +78,12 @@ def enrollment_contact_sheets(spark: SparkSession, root: str) -> DataFrame:
     return O.contact_sheets(records(t, pages), sections(t, pages), nicknamed(t, pages))
 
 
+def contact_sheet_entries(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    pages = parsed(t)
+    return O.contact_sheet_entries(records(t, pages), sections(t, pages))
+
+
 # Reference SQL (DuckDB dialect) for the nickname parser; the tests compare
 # the job with it.
 NICKNAME_LINES_SQL = """

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forklore.operators import files as FO
+from forklore.operators.answers import output_name
 from forklore.plans import documents, enrollment, files, notebook_answers, sinks, submissions, surveys
 from forklore.sources.file_tree import read_file_tree
 from forklore.session import stored_table
@@ -31,7 +32,7 @@ def collect_changed_files(spark: SparkSession, root: str, out: str) -> DataFrame
     summary = FO.sync_summary(submissions.student_submissions(t), actions)
     sinks.write_report(summary.withColumn("paths", F.array_join("paths", "\n")),
                        f"{out}/summary", ["course", "assignment"], ["login"])
-    return sinks.write_collected_files(actions, t.collected_files, f"{out}/files")
+    return sinks.write_collected_files(actions, files.known_contents(t), f"{out}/files")
 
 
 def write_collated_files(spark: SparkSession, root: str, out: str) -> None:
@@ -52,6 +53,27 @@ def write_collated_notebooks(spark: SparkSession, root: str, out: str) -> None:
                        f"{out}/polls", ["course", "assignment", "slug"], ["student"])
 
 
+def write_named_notebooks(spark: SparkSession, root: str, out: str) -> None:
+    """Each starter notebook with every student's answers under their names, as
+    `<out>/<course>/<assignment>/<notebook>_responses_with_names.ipynb`."""
+    nbs = notebook_answers.named_notebooks(spark, root)
+    sinks.write_files(nbs.withColumn("content", F.encode("notebook_json", "UTF-8")), out,
+                      ("course", "assignment", "output_name"))
+
+
+def write_answer_counts(spark: SparkSession, root: str, out: str) -> None:
+    """Each starter notebook's table of answered exercises, as
+    `<out>/<course>/<assignment>/<notebook>_response_counts.csv`."""
+    tables = sinks.answer_count_csv(notebook_answers.answer_count_report(spark, root))
+    sinks.write_files(tables.withColumn("output_name", output_name("_response_counts.csv"))
+                      .withColumn("content", F.encode("csv", "UTF-8")), out, ("course", "assignment", "output_name"))
+
+
+def write_late_commit_reports(spark: SparkSession, root: str, out: str) -> None:
+    """One text on late and missing work per assignment."""
+    sinks.write_documents(submissions.late_commit_report(spark, root), out, ["course", "assignment"], "report")
+
+
 def write_peer_reports(spark: SparkSession, root: str, out: str) -> None:
     """One HTML report per survey, participants ordered by short name."""
     sections = surveys.summarize_peer_survey(spark, root)

@@ -10,6 +10,7 @@ from forklore.operators import modtimes as M
 from forklore.operators import submissions as S
 from forklore.plans import submissions
 from forklore.plans.submissions import student_submissions
+from forklore.session import stored_table
 from forklore.tables import Tables
 
 A = O.A
@@ -85,6 +86,18 @@ def sync_plan(spark: SparkSession, root: str) -> DataFrame:
     return O.sync_plan(wanted(t), stored(t))
 
 
+def known_contents(t: Tables) -> DataFrame:
+    """Every file content at hand: fetched blobs and stored files."""
+    return t.blobs.select("content").unionByName(t.collected_files.select("content"))
+
+
+def refresh_file_tree(spark: SparkSession, root: str) -> DataFrame:
+    """The stored file tree after writing every wanted content that is at hand."""
+    t = Tables(spark, root)
+    plan = stored_table(O.sync_plan(wanted(t), stored(t)), "sync-plan")
+    return O.refreshed_tree(plan, t.collected_files, known_contents(t))
+
+
 def sync_summary(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return O.sync_summary(student_submissions(t), actions(t))
@@ -305,3 +318,18 @@ WHERE NOT EXISTS (SELECT 1 FROM same x WHERE x.course = m.course AND x.assignmen
   AND NOT regexp_matches(m.path, '(?i)(\\.(bak|csv|exe|jff|jpg|jpeg|png|pyc|svg)|~)\\z')
   AND m.path NOT IN ('.gitignore', 'FETCH_HEAD')
 """
+
+REFRESHED_TREE_SQL = f"""
+WITH contents AS (
+  SELECT sha1(encode('blob ' || octet_length(content)) || '\\x00'::BLOB || content) AS blob_sha,
+         any_value(content) AS new_content
+  FROM (SELECT content FROM blobs UNION ALL SELECT content FROM collected_files) c GROUP BY 1)
+SELECT p.course, p.assignment, p.login, p.path,
+       CASE p.action WHEN 'unchanged' THEN 'unchanged' WHEN 'delete' THEN 'leftover'
+         ELSE CASE WHEN n.blob_sha IS NULL THEN 'pending' ELSE 'written' END END AS result,
+       CASE WHEN p.action IN ('add', 'update') AND n.blob_sha IS NOT NULL THEN n.new_content
+            ELSE f.content END AS content
+FROM ({SYNC_PLAN_SQL}) p
+LEFT JOIN collected_files f USING (course, assignment, login, path)
+LEFT JOIN contents n ON n.blob_sha = p.blob_sha
+"""

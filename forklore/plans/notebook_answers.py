@@ -18,7 +18,8 @@ from forklore.operators import answers as R
 from forklore.operators import prompts as P
 from forklore.operators.prompts import NB
 from forklore.sources import notebooks as S
-from forklore.plans.submissions import named_submissions
+from forklore.operators.submissions import enrolled_logins, excluded_logins, roster_names, submission_lateness
+from forklore.plans.submissions import named_submissions, submissions
 from forklore.session import stored_table
 from forklore.tables import Tables
 
@@ -164,16 +165,51 @@ def poll_results_export(spark: SparkSession, root: str) -> DataFrame:
     return R.poll_results(p.prompts, p.answers, named_submissions(Tables(spark, root)))
 
 
-def collate_notebook_answers(spark: SparkSession, root: str, with_names: bool = False) -> DataFrame:
+def collate_notebook_answers(spark: SparkSession, root: str) -> DataFrame:
     """The collated notebook of every starter notebook: prompts with their
-    distinct answers, shortest first (with names: every answer, named)."""
+    distinct answers, shortest first."""
     p = pipeline(spark, root)
     spans = R.answered_spans(p.status, p.answers)
-    if with_names:
-        ranked = R.rank_answers(spans.select(*R.KEYS, P.answer_key(F.col("cells")).alias("answer_key")))
-        names = named_submissions(Tables(spark, root))
-    else:
-        ranked = R.rank_answers(R.dedupe_answers(spans))
-        names = None
     return R.collate_notebooks(p.prompts, p.template_cells, p.student_cells, p.template_notebooks,
-                               ranked, spans, names)
+                               R.rank_answers(R.dedupe_answers(spans)), spans)
+
+
+def named_cells(p: NotebookPipeline, t: Tables) -> DataFrame:
+    return R.named_cells(p.prompts, R.answered_spans(p.status, p.answers), roster_names(t.rosters))
+
+
+def collate_notebook_answers_named(spark: SparkSession, root: str) -> DataFrame:
+    """The cells of every collated notebook that shows answers under students' names."""
+    t = Tables(spark, root)
+    return named_cells(NotebookPipeline(t.collected_files, t.assignment_specs), t)
+
+
+def named_notebooks(spark: SparkSession, root: str) -> DataFrame:
+    """The named cells joined into one notebook per starter notebook."""
+    t = Tables(spark, root)
+    p = NotebookPipeline(t.collected_files, t.assignment_specs)
+    return R.named_notebooks(named_cells(p, t), p.prompts, p.template_cells, p.student_cells, p.template_notebooks)
+
+
+def answer_count_report(spark: SparkSession, root: str) -> DataFrame:
+    """The prompt-by-student table of answered exercises of every starter notebook."""
+    p = pipeline(spark, root)
+    return R.answer_count_report(p.prompts, p.status, roster_names(Tables(spark, root).rosters))
+
+
+def answer_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of students who gave word-for-word equal answers. Polls do not count."""
+    p = pipeline(spark, root)
+    exercises = p.prompts.filter(~F.col("is_poll")).select(*NB, "prompt_idx")
+    spans = R.answered_spans(p.status, p.answers).join(exercises, [*NB, "prompt_idx"], "left_semi")
+    texts = spans.select(*R.KEYS, F.sha2(P.answer_key(F.col("cells")), 256).alias("text_id"))
+    return R.answer_overlap(stored_table(texts, "answer-texts"))
+
+
+def student_progress(spark: SparkSession, root: str) -> DataFrame:
+    """Hand-in, lateness and answered exercises per enrolled student and assignment."""
+    t = Tables(spark, root)
+    p = NotebookPipeline(t.collected_files, t.assignment_specs)
+    lateness = submission_lateness(submissions(t), t.commits, t.assignment_specs)
+    students = enrolled_logins(t.rosters, excluded_logins(t.team_members, t.exclusions))
+    return R.student_progress(students, t.assignment_specs, lateness, p.prompts, p.status)

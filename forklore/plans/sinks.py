@@ -52,12 +52,12 @@ def write_files(files: DataFrame, root: str,
         .foreachPartition(_write_partition(root))
 
 
-def files_to_write(actions: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Contents for the plan's `add` and `update` rows, taken from any stored
-    file with the same blob id; and the rows whose content must still be
+def files_to_write(actions: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Contents for the plan's `add` and `update` rows, taken from any row of `known`
+    whose bytes have the same blob id; and the rows whose content must still be
     downloaded from the hosting service."""
     todo = actions.filter(F.col("action").isin("add", "update"))
-    contents = (stored.select(FO.git_blob_sha(F.col("content")).alias("blob_sha"), "content")
+    contents = (known.select(FO.git_blob_sha(F.col("content")).alias("blob_sha"), "content")
                 .join(todo.select("blob_sha"), "blob_sha", "left_semi")
                 .groupBy("blob_sha").agg(F.any_value("content").alias("content")))
     found = todo.join(contents, "blob_sha")
@@ -65,11 +65,11 @@ def files_to_write(actions: DataFrame, stored: DataFrame) -> tuple[DataFrame, Da
     return found, missing
 
 
-def write_collected_files(actions: DataFrame, stored: DataFrame, root: str) -> DataFrame:
+def write_collected_files(actions: DataFrame, known: DataFrame, root: str) -> DataFrame:
     """Apply a collection plan: write every `add` and `update` file whose
     content is available; return the rows still to download. Re-running with
     the written tree as the stored table finds them `unchanged`."""
-    found, missing = files_to_write(actions, stored)
+    found, missing = files_to_write(actions, known)
     write_files(found, root)
     return missing
 
@@ -80,6 +80,19 @@ def csv_field(col: Column) -> Column:
     return F.when(col.rlike('[,"\r\n]'), quoted).otherwise(F.coalesce(col, F.lit("")))
 
 
+def answer_count_csv(report: DataFrame) -> DataFrame:
+    """The answer-count table of each starter notebook as CSV text: a row per prompt and
+    the totals, a column per student."""
+    nb = ["course", "assignment", "notebook"]
+    header = F.concat_ws(",", F.lit("Prompt"), F.lit("Total"), F.transform("counts", lambda c: csv_field(c["student"])))
+    line = F.concat_ws(",", csv_field(F.col("label")), F.col("total").cast("string"),
+                       F.transform("counts", lambda c: c["answered"].cast("string")))
+    lines = (report.select(*nb, "row_no", line.alias("line"))
+             .unionByName(report.filter("row_no = 1").select(*nb, F.lit(0).alias("row_no"), header.alias("line")))
+             .withColumn("line", F.concat("line", F.lit("\n"))))
+    return lines.groupBy(*nb).agg(F.expr("listagg(line, '') within group (order by row_no)").alias("csv"))
+
+
 def mod_time_csv(times: DataFrame) -> DataFrame:
     """The student-by-file table of each assignment as CSV text: a row per
     student, a column per path in natural order (`path_rank`), empty where

@@ -78,6 +78,13 @@ def late_commit_times(spark: SparkSession, root: str) -> DataFrame:
     return O.late_commit_times(submissions(t), t.commits, t.assignment_specs)
 
 
+def late_commit_report(spark: SparkSession, root: str) -> DataFrame:
+    """One text per assignment on late and missing work."""
+    t = Tables(spark, root)
+    args = submissions(t), t.commits, t.assignment_specs
+    return O.late_commit_report(O.submission_lateness(*args), O.late_commit_times(*args), O.roster_names(t.rosters))
+
+
 def lateness_by_assignment(spark: SparkSession, root: str) -> DataFrame:
     late = submission_lateness(spark, root)
     return late.groupBy("course", "assignment", "label").agg(
@@ -271,7 +278,7 @@ FROM edges
 
 DISPLAY_NAMES_SQL = f"""
 WITH roster AS (
-  SELECT course, lower(login) AS k, min(display_name) AS roster_name
+  SELECT course, lower(login) AS k, arg_min(display_name, login) AS roster_name
   FROM ({ROSTER_NAMES_SQL}) r GROUP BY ALL)
 SELECT s.course, s.assignment, s.repo_id, s.login,
        coalesce(r.roster_name, nullif(p.owner_name, ''), s.login) AS display_name
@@ -279,3 +286,26 @@ FROM ({STUDENT_SUBMISSIONS_SQL}) s
 LEFT JOIN roster r ON r.course = s.course AND r.k = lower(s.login)
 LEFT JOIN ({REPOS_SQL}) p ON p.repo_id = s.repo_id
 """
+
+LATE_COMMIT_REPORT_SQL = f"""
+WITH late AS ({LATENESS_SQL}),
+roster AS (
+  SELECT course, lower(login) AS k, arg_min(display_name, login) AS roster_name
+  FROM ({ROSTER_NAMES_SQL}) r GROUP BY ALL),
+overview AS (
+  SELECT course, assignment,
+         coalesce('No commits: ' || string_agg(login, ', ' ORDER BY login) FILTER (WHERE label = 'no_commits') || chr(10), '')
+         || coalesce('Late: ' || string_agg(login, ', ' ORDER BY login) FILTER (WHERE label = 'late') || chr(10), '')
+         || coalesce('Some late commits: ' || string_agg(login, ', ' ORDER BY login) FILTER (WHERE label = 'some_late') || chr(10), '')
+           AS head
+  FROM late GROUP BY ALL),
+blocks AS (
+  SELECT t.course, t.assignment, t.repo_id, t.login, coalesce(any_value(r.roster_name), t.login) AS name,
+         '  ' || t.login || ':' || chr(10) || string_agg('    ' || t.shown || chr(10), '' ORDER BY t.late_at) AS block
+  FROM ({LATE_COMMIT_TIMES_SQL}) t LEFT JOIN roster r ON r.course = t.course AND r.k = lower(t.login)
+  GROUP BY t.course, t.assignment, t.repo_id, t.login),
+details AS (
+  SELECT course, assignment, string_agg(block, '' ORDER BY name, login, repo_id) AS body FROM blocks GROUP BY ALL)
+SELECT course, assignment, head || coalesce(body, '') AS report
+FROM overview LEFT JOIN details USING (course, assignment)
+"""

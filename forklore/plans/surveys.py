@@ -65,6 +65,11 @@ def participant_reports(spark: SparkSession, root: str) -> DataFrame:
     return O.participant_reports(p.long_form, p.classified, p.scopes, p.names)
 
 
+def peer_rating_summary(spark: SparkSession, root: str) -> DataFrame:
+    p = pipeline(spark, root)
+    return O.peer_rating_summary(p.long_form, p.classified)
+
+
 def summarize_peer_survey(spark: SparkSession, root: str) -> DataFrame:
     """One HTML report section per participant of every survey."""
     return O.render_reports(participant_reports(spark, root))

@@ -23,6 +23,7 @@ shared by the cluster.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -76,13 +77,14 @@ def current_state(spark: SparkSession, path: str, state_dir: str) -> str:
     return f"{state_dir}/{state}"
 
 
-def _run(updates: DataFrame, state_dir: str, name: str) -> str:
-    """Run a streaming aggregate until all available input is processed,
-    appending its updated rows to `<state_dir>/<name>/changes`."""
+def _run(updates: DataFrame, state_dir: str, name: str,
+         per_batch: Callable[[DataFrame], DataFrame] = lambda batch: batch) -> str:
+    """Process all available input of a stream, appending what `per_batch` makes of each
+    batch's new or updated rows to `<state_dir>/<name>/changes`."""
     changes = f"{state_dir}/{name}/changes"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")) \
+        per_batch(batch).withColumn("batch_id", F.lit(batch_id).cast("long")) \
             .write.mode("append").parquet(changes)
 
     query = (updates.writeStream.outputMode("update")
@@ -152,6 +154,37 @@ def mod_times_monitor(commits: DataFrame, submissions: DataFrame, state_dir: str
                    "modified_at timestamp, n_commits long, batch_id long")
 
 
+def answer_status_monitor(files: DataFrame, judge: Callable[[DataFrame], DataFrame], state_dir: str) -> DataFrame:
+    """Process the available stream of collected files and return the current answer statuses.
+
+    `judge` takes a batch of notebook files, one row per file, and returns their statuses
+    (notebook key, prompt_idx, login, status). What it finds is kept as one row per notebook,
+    so the latest collected version (by modified_at) replaces all statuses of an earlier one,
+    also when it can no longer be read and has none.
+    """
+    notebook = [*A, "notebook", "login"]
+
+    def judged(batch: DataFrame) -> DataFrame:
+        latest = (batch.groupBy(*A, "login", "path")
+                  .agg(F.max(F.struct("modified_at", "content")).alias("f"))
+                  .select(*A, "login", "path", "f.*"))
+        found = judge(latest).groupBy(*notebook).agg(
+            F.collect_list(F.struct("prompt_idx", "status")).alias("statuses"))
+        return (latest.select(*A, F.col("path").alias("notebook"), "login", "modified_at")
+                .join(found, notebook, "left"))
+
+    notebooks = files.select(*A, "login", "path", "modified_at", "content").where(F.col("path").endswith(".ipynb"))
+    changes = _run(notebooks, state_dir, "answer_status", judged)
+    rows = _stored_rows(files.sparkSession, changes,
+                        "course string, assignment string, notebook string, login string, modified_at timestamp, "
+                        "statuses array<struct<prompt_idx:int,status:string>>, batch_id long")
+    # In a struct, as an aggregate skips a notebook's null statuses when they stand alone.
+    latest = F.max_by(F.struct("statuses"), F.struct("modified_at", "batch_id")).alias("v")
+    return (rows.groupBy(*notebook).agg(latest)
+            .select(*notebook, F.inline("v.statuses"))
+            .select(*A, "notebook", "prompt_idx", "login", "status"))
+
+
 def default_state_dir(spark: SparkSession, root: str, name: str) -> str:
     """State folder for a monitor over the tables under `root`: below the
     session's checkpoint folder, one per input folder."""

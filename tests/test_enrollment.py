@@ -84,8 +84,11 @@ def test_decks_photos_and_sheets(spark, parsed):
 
 def test_photo_without_suffix_and_wide_gap(spark):
     cells = spark.createDataFrame(
-        [(1, 0, 0, "Name", "Li,  Bo", "photos.d/17"), (1, 0, 1, "Status", "Registered", None),
-         (1, 1, 0, "Name", "Ray, Al", "photos/18.JPG"), (1, 1, 1, "Status", "Registered", None)],
-        "page_id long, row_idx int, col_idx int, column string, text string, img_src string")
+        [(1, 0, 0, "Name", "<img src=photos.d/17>Li,  Bo", "Li,  Bo", "photos.d/17"),
+         (1, 0, 1, "Status", "Registered", "Registered", None),
+         (1, 1, 0, "Name", "<img src=photos/18.JPG>Ray, Al", "Ray, Al", "photos/18.JPG"),
+         (1, 1, 1, "Status", "Registered", "Registered", None),
+         (1, 2, 0, "Name", "<img>Sato, Ana", "Sato, Ana", None), (1, 2, 1, "Status", "Registered", "Registered", None)],
+        "page_id long, row_idx int, col_idx int, column string, html string, text string, img_src string")
     assert rows(O.enrollment_records(cells), "first_name", "last_name", "image_dst") == [
-        ("Al", "Ray", "Al Ray.JPG"), ("Bo", "Li", "Bo Li")]
+        ("Al", "Ray", "Al Ray.JPG"), ("Ana", "Sato", "Ana Sato"), ("Bo", "Li", "Bo Li")]

@@ -1,8 +1,10 @@
 """Whole runs that write their outputs as files."""
 
+import csv
+import json
 import os
 
-from forklore.plans import exports, files
+from forklore.plans import exports, files, notebook_answers
 
 from table_rows import rows
 
@@ -32,6 +34,23 @@ def test_collated_copies(spark, small_dir, scratch_dir):
 
 def test_reports_are_written(spark, small_dir, scratch_dir):
     for name in ["write_clone_lists", "write_collated_notebooks", "write_peer_reports", "write_mod_time_tables",
-                 "write_readme_documents", "write_flashcard_decks", "write_contact_sheets"]:
+                 "write_late_commit_reports", "write_readme_documents", "write_flashcard_decks", "write_contact_sheets"]:
         getattr(exports, name)(spark, small_dir, f"{scratch_dir}/{name}")
         assert any(os.path.basename(f).startswith("part-") for f in tree(f"{scratch_dir}/{name}")), name
+
+
+def test_named_notebooks_and_counts(spark, small_dir, scratch_dir):
+    exports.write_named_notebooks(spark, small_dir, f"{scratch_dir}/named")
+    exports.write_answer_counts(spark, small_dir, f"{scratch_dir}/counts")
+    cells = {}
+    for r in sorted(notebook_answers.collate_notebook_answers_named(spark, small_dir).collect(), key=lambda r: r.position):
+        cells.setdefault(f"{r.course}/{r.assignment}/{r.notebook.removesuffix('.ipynb')}", []).append(r.text)
+    for stem, texts in cells.items():
+        with open(f"{scratch_dir}/named/{stem}_responses_with_names.ipynb", encoding="utf-8") as file:
+            notebook = json.load(file)
+        assert [c["source"] for c in notebook["cells"]] == texts and "nbformat" in notebook
+        with open(f"{scratch_dir}/counts/{stem}_response_counts.csv", encoding="utf-8", newline="") as file:
+            table = list(csv.reader(file))
+        assert table[0][:2] == ["Prompt", "Total"] and table[-1][0] == "Total"
+        assert all(int(row[1]) == sum(map(int, row[2:])) for row in table[1:])
+    assert cells

@@ -44,6 +44,8 @@ CASES = [
     ("demote_headings", documents.demote_headings, documents.DEMOTED_READMES_SQL),
     ("attach_names", submissions.attach_names, submissions.DISPLAY_NAMES_SQL),
     ("lateness_monitor_stream", streams.lateness_monitor_stream, submissions.LATENESS_SQL),
+    ("refresh_file_tree", files.refresh_file_tree, files.REFRESHED_TREE_SQL),
+    ("late_commit_report", submissions.late_commit_report, submissions.LATE_COMMIT_REPORT_SQL),
     ("mod_times_stream", streams.mod_times_stream, files.FILE_MOD_TIMES_SQL),
 ]
 
