@@ -4,7 +4,7 @@ notebooks per starter notebook."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forklore.functions.ranks import number_rows
@@ -33,8 +33,9 @@ def dedupe_answers(spans: DataFrame) -> DataFrame:
 def rank_answers(distinct: DataFrame) -> DataFrame:
     """Position of each distinct answer within its prompt: shortest first,
     ties by login."""
-    w = Window.partitionBy(*NB, "prompt_idx").orderBy(F.length("answer_key"), "login")
-    return distinct.select(*KEYS, F.row_number().over(w).cast("int").alias("position"))
+    lengths = distinct.select(*KEYS, F.length("answer_key").alias("length"))
+    numbered = number_rows(lengths, [*NB, "prompt_idx"], ["length", "login"], "position")
+    return numbered.select(*KEYS, F.col("position").cast("int"))
 
 
 def answer_counts(status: DataFrame) -> DataFrame:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forklore.functions.ranks import number_rows
 from forklore.operators.files import filter_paths
 
 A = ["course", "assignment"]
@@ -58,9 +59,9 @@ def natural_order(paths: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Rank distinct paths within each group in natural order (1 = first);
     full ties fall to the raw text."""
     by = A if by is None else by
-    distinct = paths.select(*by, "path").distinct()
-    w = Window.partitionBy(*by).orderBy(natural_key(F.col("path")), F.col("path"))
-    return distinct.withColumn("rank", F.dense_rank().over(w).cast("int"))
+    distinct = paths.select(*by, "path").distinct().withColumn("_key", natural_key(F.col("path")))
+    numbered = number_rows(distinct, by, ["_key", "path"], "rank")
+    return numbered.select(*by, "path", F.col("rank").cast("int"))
 
 
 def mod_time_rows(times: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from forklore.functions.ranks import number_rows
 from forklore.functions.text import strip
 
 A = ["course", "assignment"]
@@ -100,11 +101,14 @@ def rank_by_login(submissions: DataFrame, limit: int | None = None,
     df = submissions
     if match:
         df = df.filter(F.col("login").contains(match))
-    order = [F.lower("login")] if ignore_case else []
-    by_login = Window.partitionBy(*A).orderBy(*order, "login", "repo_id")
-    ranked = df.withColumn("position", F.row_number().over(by_login))
+    df = df.select(*A, "repo_id", "login", (F.lower("login") if ignore_case else F.lit("")).alias("_folded"))
+    order = ["_folded", "login", "repo_id"]
     if limit:
-        ranked = ranked.filter(F.col("position") <= limit)
+        # Spark drops rows past the limit before it gathers an assignment.
+        place = F.row_number().over(Window.partitionBy(*A).orderBy(*order))
+        ranked = df.withColumn("position", place).filter(F.col("position") <= limit)
+    else:
+        ranked = number_rows(df, A, order, "position")
     return ranked.select(*A, "repo_id", "login", F.col("position").cast("int"))
 
 
