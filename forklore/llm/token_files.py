@@ -34,8 +34,8 @@ ORC_OPTIONS = {
 
 def write_token_files(docs: DataFrame, path: str, definition: str) -> None:
     """Write `docs` (doc_id, text; other columns are ignored) to ORC files at `path`:
-    doc_id, part (number of the file's range of ids), before (ids in that range before
-    this document) and ids, which end with END_ID. A null text is an empty one. Null
+    doc_id, part (number of the file's range of ids), before and after (ids in that range
+    up to this document, and with it) and ids, which end with END_ID. A null text is an empty one. Null
     ids come first; rows with equal ids are separate documents in any order."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -47,15 +47,15 @@ def write_token_files(docs: DataFrame, path: str, definition: str) -> None:
                 ids = [np.append(x, np.uint32(END_ID)) for x in encoder.encode(rows.column("text").to_pylist())]
                 ends = np.cumsum([0] + [len(x) for x in ids], dtype=np.int64)
                 yield pa.RecordBatch.from_arrays([
-                    rows.column("doc_id"), pa.array(before + ends[:-1]),
+                    rows.column("doc_id"), pa.array(before + ends[:-1]), pa.array(before + ends[1:]),
                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids).astype(np.int32))),
-                ], names=["doc_id", "before", "ids"])
+                ], names=["doc_id", "before", "after", "ids"])
                 before += int(ends[-1])
 
     (docs.select("doc_id", F.col("text").cast("string").alias("text"))
      .repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-     .mapInArrow(encode, "doc_id long, before long, ids array<int>")
-     .select("doc_id", F.spark_partition_id().alias("part"), "before", "ids")
+     .mapInArrow(encode, "doc_id long, before long, after long, ids array<int>")
+     .select("doc_id", F.spark_partition_id().alias("part"), "before", "after", "ids")
      .write.options(**ORC_OPTIONS).orc(path))
 
 
@@ -74,10 +74,10 @@ def read_token_index(spark: SparkSession, path: str) -> DataFrame:
                  pa.array(np.diff(edges).astype(np.int64)), pa.array(sums, pa.int64())],
                 names=["doc_id", "part", "before", "n_tokens", "ids_crc32"])
 
-    files = spark.read.schema("doc_id long, part int, before long, ids array<int>").orc(path)
-    rows = files.mapInArrow(digest, "doc_id long, part int, before long, n_tokens long, ids_crc32 long")
+    files = spark.read.schema("doc_id long, part int, before long, after long, ids array<int>").orc(path)
+    rows = files.select("doc_id", "part", "before", "ids").mapInArrow(digest, "doc_id long, part int, before long, n_tokens long, ids_crc32 long")
     # One row for each range of ids, as many as there are files.
-    sizes = files.groupBy("part").agg(F.sum(F.size("ids")).alias("size"))
+    sizes = files.groupBy("part").agg(F.max("after").alias("size"))
     starts = sizes.select("part", (F.sum("size").over(Window.orderBy("part")) - F.col("size")).alias("part_start"))
     return rows.join(starts, "part").select("doc_id", (F.col("part_start") + F.col("before")).alias("start"),
                                             "n_tokens", "ids_crc32")

@@ -22,10 +22,13 @@ from forklore.functions.shipping import ship_by_value
 ship_by_value(__name__)
 
 #: White space that joins up in the tokenizers' own patterns, and the mark put before a
-#: text's first word. Texts that have any are encoded in one piece.
+#: word that follows no blank, such as a text's first. Texts that have any are encoded in one piece.
 JOINED = ("  ", "\n\n", "\n ", " \n")
 OTHER_SPACE = re.compile(r"[^\S \n]")
 FIRST = "\x02"
+#: The tokenizers always part letters from a full stop or comma, so these become words of
+#: their own, without a blank before them, and `word,` needs no ids besides those of `word`.
+STOP_AFTER_LETTER = "([a-zA-Z])([.,]) ", rf"\1 {FIRST}\2 "
 #: Word forms kept at most, and the longest one kept, in characters.
 CACHE_SIZE, LONGEST_KEPT = 1_000_000, 64
 #: Characters of text that are looked up together, which bounds memory.
@@ -56,7 +59,7 @@ class Encoder:
         self.ids = np.empty(0, "<u4")
 
     def _learn(self, words: list[str]) -> None:
-        # A word has the blank before it, unless it begins a text or a line.
+        # A word has the blank before it, unless it is marked or begins a line.
         forms = [w[1:] if w[0:1] == FIRST else w if w[0:1] == "\n" else " " + w for w in words]
         found = [e.ids for e in self.tokenizer.encode_batch_fast(forms, add_special_tokens=False)]
         ends = np.cumsum([len(x) for x in found], dtype=np.int64) + self.starts[-1]
@@ -82,9 +85,10 @@ class Encoder:
                  for t in texts]
         # Split into words and number them in Arrow; only distinct words become Python strings.
         marked = pa.array([FIRST if w else FIRST + t for t, w in zip(texts, whole)], pa.large_string())
-        words = pc.split_pattern(pc.replace_substring(marked, "\n", " \n"), " ")
+        spaced = pc.replace_substring_regex(pc.replace_substring(marked, "\n", " \n"), *STOP_AFTER_LETTER)
+        words = pc.split_pattern(spaced, " ")
         coded = words.values.dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.place) > CACHE_SIZE:
             self._forget()
         if new := [w for w in distinct if w not in self.place]:
