@@ -9,7 +9,6 @@ and looking one up is far cheaper than encoding it.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
 
@@ -24,7 +23,7 @@ ship_by_value(__name__)
 #: White space that joins up in the tokenizers' own patterns, and the mark put before a
 #: word that follows no blank, such as a text's first. Texts that have any are encoded in one piece.
 JOINED = ("  ", "\n\n", "\n ", " \n")
-OTHER_SPACE = re.compile(r"[^\S \n]")
+OTHER_SPACE = [c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"]
 FIRST = "\x02"
 #: The tokenizers always part letters from a full stop or comma, so these become words of
 #: their own, without a blank before them, and `word,` needs no ids besides those of `word`.
@@ -81,7 +80,7 @@ class Encoder:
         yield from self._block(block)
 
     def _block(self, texts: list[str]) -> Iterator[np.ndarray]:
-        whole = [any(x in t for x in (FIRST, *JOINED)) or t[:1].isspace() or t[-1:].isspace() or bool(OTHER_SPACE.search(t))
+        whole = [any(x in t for x in (FIRST, *JOINED, *OTHER_SPACE)) or t[:1].isspace() or t[-1:].isspace()
                  for t in texts]
         # Split into words and number them in Arrow; only distinct words become Python strings.
         marked = pa.array([FIRST if w else FIRST + t for t, w in zip(texts, whole)], pa.large_string())
