@@ -2,6 +2,7 @@
 
 import os
 import re
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -36,6 +37,18 @@ def test_lines_that_are_no_text_are_removed(spark):
     assert not found[texts[1]]["kept"] and not found[texts[2]]["kept"]
 
 
+def test_clean_text_of_any_script_or_width_is_kept(spark):
+    # Made-up sentences, repeated with numbers so that no window of words occurs twice.
+    lines = lambda sentence: "\n".join(sentence.format(k, k + 50) for k in range(8))
+    wrapped = textwrap.fill(" ".join(f"On day {k} Anna and Ben walked {k + 50} miles to Lake {k + 90} and back." for k in range(12)), 60)
+    texts = [lines("यह वाक्य {} साफ है और {} शब्द रखता है।"), lines("یہ جملہ {} صاف ہے اور {} الفاظ ہیں۔"), lines("「この 文 {} は {} きれい です。」"),
+             lines("ประโยค นี้ {} สะอาด และ มี {} คำ"), wrapped]
+    menu = "\n".join(f"Menu entry {k}" for k in range(30))
+    found = {r["text"]: r["quality"] for r in line_rules.judge_lines(odd_documents(spark, [*texts, menu])).collect()}
+    assert all(found[x]["kept"] and found[x]["clean_text"] == x for x in texts)
+    assert not found[menu]["kept"]
+
+
 @pytest.mark.parametrize("block", [20_000_000, 1])
 def test_benchmark_windows_are_found_in_one_pass_or_many(spark, monkeypatch, block):
     monkeypatch.setattr(decontamination, "BLOCK_CHARS", block)
