@@ -35,7 +35,7 @@ def in_chunks(docs: DataFrame, *more: Column, chunk_bytes: int = CHUNK_BYTES) ->
     return docs.withColumn("_chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count))), count
 
 
-def _by_bucket(names: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def by_bucket(names: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """An order that groups `names` by bucket, the buckets, and where each begins."""
     bucket = (names % np.uint64(buckets)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
@@ -46,7 +46,7 @@ def _by_bucket(names: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray,
 def ask(chunk: int, names: np.ndarray, values: np.ndarray, buckets: int, width: int = 8) -> pa.Table:
     """Rows that carry distinct sorted `names`, each with a value, to their buckets. Names below
     256 ** `width` take only so many bytes."""
-    order, found, edges = _by_bucket(names, buckets)
+    order, found, edges = by_bucket(names, buckets)
     names, values = names[order].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width], values[order]
     return pa.table({
         "_bucket": pa.array(found, pa.int64()), "_chunk": pa.array(np.full(len(found), chunk), pa.int64()),
@@ -56,7 +56,7 @@ def ask(chunk: int, names: np.ndarray, values: np.ndarray, buckets: int, width:
 
 def read_answers(rows: pa.Table, names: np.ndarray, buckets: int, kind: type) -> np.ndarray:
     """The answers to `names` as they were asked."""
-    order, found, edges = _by_bucket(names, buckets)
+    order, found, edges = by_bucket(names, buckets)
     answers = dict(zip(rows.column("_bucket").to_pylist(), rows.column("answers").to_pylist()))
     out = np.empty(len(names), kind)
     for bucket, a, b in zip(found.tolist(), edges, edges[1:]):

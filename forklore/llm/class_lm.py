@@ -3,9 +3,10 @@
 A text's probability is the product, over its words, of how likely the word's class
 follows the class before it and how likely that class produces the word. Classes come
 from exchange clustering: each word moves to the class that raises the likelihood of
-the training text most, until none gains. Frequent words move by themselves; all
-others move together with the words that end in the same byte. Word counts and class
-transitions are taken from every training document.
+the training text most. To start with, only frequent words move by themselves, and all
+others together with the words that end in the same byte. Then, in sweeps over the
+whole corpus, every training word moves by itself, until a sweep hardly gains. Word
+counts and class transitions are taken from every training document.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from forklore.session import stored_table
 ship_by_value(__name__)
 
 FREQUENT, CLASSES, SWEEPS = 400, 40, 12
+#: A sweep over the corpus that raises the log likelihood by a smaller share is the last one.
+LEAST_GAIN = 1e-3
 #: Follows the last word of every text, and stands before the first.
 END = np.uint64(0x454E44)
 #: Weight of a class's overall share in each row of transitions.
@@ -42,7 +45,7 @@ def _tokens(texts: list[str | None]) -> tuple[list[np.ndarray], list[np.ndarray]
 
 @dataclass
 class Units:
-    """What moves between classes: END, each frequent word, and one unit for each last byte."""
+    """What moves between classes at the start: END, each frequent word, and one unit for each last byte."""
     frequent: np.ndarray  # sorted names
 
     @property
@@ -96,26 +99,122 @@ def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = SW
 
 
 class ClassModel:
-    """Log probabilities, to base 10, from the counts of unit pairs."""
+    """Log probabilities, to base 10, from how often each class follows each other one. The
+    units' classes are where words start, and where words stay that training never saw."""
 
     def __init__(self, units: Units, pairs: np.ndarray, classes: int = CLASSES):
         self.units, self.member = units, exchange_classes(pairs.astype(np.float64), classes)
         belongs = np.eye(classes)[self.member]
         # Each group of words with one ending keeps one count for words never seen.
-        mass = pairs.sum(0) + (np.arange(units.size) > len(units.frequent))
-        size = mass @ belongs
-        follows = belongs.T @ pairs @ belongs
+        self.unseen = (np.arange(units.size) > len(units.frequent)) @ belongs
+        self.learn(belongs.T @ pairs @ belongs)
+
+    def learn(self, follows: np.ndarray) -> None:
+        size = follows.sum(0) + self.unseen
         with np.errstate(divide="ignore"):
             self.moves = np.log10((follows + SMOOTHING * size / size.sum()) / (follows.sum(1, keepdims=True) + SMOOTHING))
             self.size = np.log10(size)
 
-    def log10(self, names: np.ndarray, endings: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """For each token of texts in a row, given how often each occurs in training."""
-        now = self.member[self.units.of(names, endings)]
+    def log10(self, now: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """For each token of texts in a row, given its class and how often it occurs in training."""
         before = np.append(0, now[:-1])
         return self.moves[before, now] + np.log10(np.maximum(counts, 1)) - self.size[now]
 
 
+def _weigh(counts: np.ndarray) -> np.ndarray:
+    return counts * np.log(np.maximum(counts, 1))
+
+
+def likelihood(follows: np.ndarray, word_part: float) -> float:
+    """Log likelihood of the training text, given how often classes follow each other and the
+    part that does not depend on classes."""
+    return float(_weigh(follows).sum() - _weigh(follows.sum(0)).sum() - _weigh(follows.sum(1)).sum() + word_part)
+
+
+def better_classes(old: np.ndarray, word: np.ndarray, place: np.ndarray, n: np.ndarray, follows: np.ndarray) -> np.ndarray:
+    """The best class for each word while all others stay. Word `word[i]`, in ascending order, stands
+    `n[i]` times before class `place[i]`, or after class `place[i]` - classes if that is not negative.
+    Words without entries and those of class 0 stay."""
+    new, classes = old.copy(), len(follows)
+    if not len(word):
+        return new
+    cells, sizes = np.concatenate([follows.T, follows]).astype(np.float64), follows.sum(0).astype(np.float64)
+
+    def gain(base: np.ndarray, own: np.ndarray, more: np.ndarray) -> np.ndarray:
+        base[np.arange(len(own)), own] -= more  # the word has left its class
+        return _weigh(base + more[:, None]) - _weigh(base)
+
+    first = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
+    there = word[first]
+    total = np.add.reduceat(np.where(place < classes, n, 0), first).astype(np.float64)
+    fit = np.add.reduceat(gain(cells[place], old[word], n.astype(np.float64)), first)
+    fit -= 2 * gain(np.repeat(sizes[None], len(there), 0), old[there], total)
+    fit[:, 0] = -np.inf
+    best, each = fit.argmax(1), np.arange(len(there))
+    moves = (old[there] != 0) & (fit[each, best] > fit[each, old[there]] + 1e-6)
+    new[there[moves]] = best[moves]
+    return new
+
+
+def _binary(values: np.ndarray, edges: np.ndarray) -> pa.Array:
+    return pa.array([values[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary())
+
+
+def cluster_words(texts: DataFrame, assigned: DataFrame, buckets: int, classes: int, word_part: float) -> tuple[DataFrame, np.ndarray]:
+    """Let every word move by itself. `texts` has for each chunk its distinct names and its training
+    tokens as places among them, `assigned` the classes of these names in the form of answers.
+    Returns the best assignment and how often its classes follow each other."""
+    def tally(key: tuple, rows: pa.Table, answers: pa.Table) -> pa.Table:
+        names = np.frombuffer(rows.column("names")[0].as_py(), np.uint64)
+        tokens = np.frombuffer(rows.column("tokens")[0].as_py(), np.uint32)
+        order, found, edges = chunks.by_bucket(names, buckets)
+        member = chunks.read_answers(answers, names, buckets, np.uint8)
+        rank = np.empty(len(names), np.int64)
+        rank[order] = np.arange(len(names))
+        now, at = member[tokens].astype(np.int64), rank[tokens] * (2 * classes)
+        before = np.roll(now, 1)  # the last token is an end, which also stands before the first
+        entries, n = np.unique(np.concatenate([at + np.roll(now, -1), at + classes + before]), return_counts=True)
+        sizes = np.bincount(entries // (2 * classes), minlength=len(names))
+        parts = np.append(0, np.cumsum(sizes))[edges]
+        pairs = np.bincount(before * classes + now, minlength=classes ** 2)
+        return pa.table({
+            "_bucket": pa.array(found, pa.int64()), "_chunk": pa.array(np.full(len(found), key[0].as_py()), pa.int64()),
+            "names": _binary(names[order], edges), "classes": _binary(member[order], edges),
+            "sizes": _binary(sizes.astype(np.uint8), edges), "places": _binary((entries % (2 * classes)).astype(np.uint8), parts),
+            "counts": _binary(n.astype(np.uint32), parts),
+            "pairs": pa.array([pairs.tolist()] + [None] * (len(found) - 1), pa.list_(pa.int64()))})
+
+    def choose(key: tuple, rows: pa.Table) -> pa.Table:
+        read = lambda column, kind: np.frombuffer(b"".join(rows.column(column).to_pylist()), kind)
+        lengths = [len(x) for x in rows.column("classes").to_pylist()]
+        _, first, back = np.unique(read("names", np.uint64), return_index=True, return_inverse=True)
+        entries = np.repeat(back, read("sizes", np.uint8)) * (2 * classes) + read("places", np.uint8)
+        entries, where = np.unique(entries, return_inverse=True)
+        n = np.bincount(where, read("counts", np.uint32), len(entries))
+        new = better_classes(read("classes", np.uint8)[first].astype(np.int64), entries // (2 * classes),
+                             entries % (2 * classes), n, follows)
+        return pa.table({"_chunk": rows.column("_chunk"), "_bucket": rows.column("_bucket"),
+                         "answers": _binary(new.astype(np.uint8)[back], np.cumsum([0, *lengths]))})
+
+    best = None
+    for _ in range(SWEEPS + 1):
+        told = stored_table(texts.groupBy("_chunk").cogroup(assigned.groupBy("_chunk")).applyInArrow(
+            tally, "_bucket long, _chunk long, names binary, classes binary, sizes binary, places binary, "
+                   "counts binary, pairs array<long>"), "class-neighbours")
+        follows = np.zeros(classes ** 2, np.int64)
+        for pair, n in told.select(F.posexplode("pairs")).groupBy("pos").agg(F.sum("col")).collect():
+            follows[pair] = n
+        follows = follows.reshape(classes, classes)
+        fit = likelihood(follows, word_part)
+        last = best is not None and fit - best[0] <= LEAST_GAIN * abs(best[0])
+        if best is None or fit > best[0]:
+            best = fit, assigned, follows
+        if last:
+            break
+        assigned = stored_table(told.drop("pairs").groupBy("_bucket").applyInArrow(choose, chunks.ANSWERED), "word-classes")
+    return best[1], best[2]
+
+
 def _count_words(names: np.ndarray, counts: np.ndarray, first: np.ndarray) -> np.ndarray:
     if not len(names):
         return np.empty(0, np.uint64)
@@ -126,12 +225,12 @@ def _summary(frequent: int):
     def tell(names: np.ndarray, counts: np.ndarray, first: np.ndarray) -> dict:
         total = np.add.reduceat(counts, first) if len(names) else np.empty(0, np.uint64)
         top = np.argsort(total, kind="stable")[::-1][:frequent]
-        return {"tokens": int(total.sum()), "types": int((total > 0).sum()),
+        return {"tokens": int(total.sum()), "types": int((total > 0).sum()), "weight": float(_weigh(total.astype(np.float64)).sum()),
                 "words": [{"name": int(n), "count": int(c)} for n, c in
                           zip(names[first[top]].view(np.int64), total[top]) if c]}
-    arrow = pa.struct([("tokens", pa.int64()), ("types", pa.int64()),
+    arrow = pa.struct([("tokens", pa.int64()), ("types", pa.int64()), ("weight", pa.float64()),
                        ("words", pa.list_(pa.struct([("name", pa.int64()), ("count", pa.int64())])))])
-    return tell, arrow, "struct<tokens: long, types: long, words: array<struct<name: long, count: long>>>"
+    return tell, arrow, "struct<tokens: long, types: long, weight: double, words: array<struct<name: long, count: long>>>"
 
 
 def _count_pairs(docs: DataFrame, units: Units) -> np.ndarray:
@@ -174,19 +273,43 @@ def score_texts(docs: DataFrame, learned: Column, frequent: int = FREQUENT, clas
     settled = stored_table(chunks.settle(texts.applyInArrow(ask, chunks.ASKED), np.uint64, _count_words,
                                          summary=_summary(frequent)), "word-counts")
     told = settled.select("summary.*").where("tokens is not null")
-    total, types = told.agg(F.sum("tokens"), F.sum("types")).first()
+    total, types, weight = told.agg(F.sum("tokens"), F.sum("types"), F.sum("weight")).first()
     total, types = total or 0, types or 0
     top = (told.select(F.explode("words").alias("w")).select("w.*").where(F.col("name") != int(END))
            .orderBy(F.desc("count"), "name").limit(frequent).collect())
     units = Units(np.sort(np.array([r["name"] for r in top], np.int64).view(np.uint64)))
-    model = docs.sparkSession.sparkContext.broadcast(
-        ClassModel(units, _count_pairs(docs.where(learned), units), classes))
+    model = ClassModel(units, _count_pairs(docs.where(learned), units), classes)
+    start = docs.sparkSession.sparkContext.broadcast(model)
 
-    def score(key: tuple, rows: pa.Table, answers: pa.Table) -> pa.Table:
+    def encode(key: tuple, rows: pa.Table) -> pa.Table:
         names, endings = _tokens(rows.column("text").to_pylist())
-        lengths = np.array([len(x) for x in names])
+        used = np.repeat(rows.column("learned").to_numpy(), [len(x) for x in names])
         names, endings = np.concatenate(names), np.concatenate(endings)
-        distinct, back = np.unique(names, return_inverse=True)
+        distinct, first, back = np.unique(names, return_index=True, return_inverse=True)
+        member = start.value.member[start.value.units.of(distinct, endings[first])]
+        return pa.table({"_chunk": pa.array([key[0].as_py()], pa.int64()), "names": [distinct.tobytes()],
+                         "classes": [member.astype(np.uint8).tobytes()], "tokens": [back[used].astype(np.uint32).tobytes()]})
+
+    def first_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                yield from chunks.ask(row["_chunk"], np.frombuffer(row["names"], np.uint64),
+                                      np.frombuffer(row["classes"], np.uint8), buckets).to_batches()
+
+    encoded = stored_table(texts.applyInArrow(encode, "_chunk long, names binary, classes binary, tokens binary"), "word-places")
+    assigned = encoded.select("_chunk", "names", "classes").mapInArrow(first_classes, chunks.ASKED)
+    assigned, follows = cluster_words(encoded.drop("classes"), assigned.select("_chunk", "_bucket", F.col("values").alias("answers")),
+                                      buckets, classes, weight or 0.0)
+    model.learn(follows)
+    model = docs.sparkSession.sparkContext.broadcast(model)
+    known = settled.drop("summary").join(assigned.withColumnRenamed("answers", "classes"), ["_chunk", "_bucket"])
+
+    def score(key: tuple, rows: pa.Table, answers: pa.Table) -> pa.Table:
+        names = _tokens(rows.column("text").to_pylist())[0]
+        lengths = np.array([len(x) for x in names])
+        distinct, back = np.unique(np.concatenate(names), return_inverse=True)
+        member = chunks.read_answers(answers.select(["_bucket", "classes"]).rename_columns(["_bucket", "answers"]),
+                                     distinct, buckets, np.uint8)[back]
         counts = chunks.read_answers(answers, distinct, buckets, np.uint64)[back].astype(np.float64)
         first = np.cumsum(lengths) - lengths
         base = np.log10(counts + 1) - np.log10(total + types + 1)
@@ -194,9 +317,9 @@ def score_texts(docs: DataFrame, learned: Column, frequent: int = FREQUENT, clas
             "doc_id": rows.column("doc_id"), "held_out": pa.array(~rows.column("learned").to_numpy()),
             "n_tokens": lengths, "n_known": np.add.reduceat((counts > 0).astype(np.int64), first),
             "train_tokens": np.full(len(lengths), total), "base_score": np.add.reduceat(base, first),
-            "score": np.add.reduceat(model.value.log10(names, endings, counts), first)})
+            "score": np.add.reduceat(model.value.log10(member, counts), first)})
 
-    return texts.cogroup(settled.drop("summary").groupBy("_chunk")).applyInArrow(score, RESULT)
+    return texts.cogroup(known.groupBy("_chunk")).applyInArrow(score, RESULT)
 
 
 def corpus_class_scores(spark: SparkSession, root: str) -> DataFrame:

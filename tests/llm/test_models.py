@@ -63,3 +63,12 @@ def test_class_probabilities_sum_to_one():
     pairs[0, 1], pairs[1, 2], pairs[2, 0], pairs[0, 100], pairs[100, 0] = 3, 2, 2, 4, 4
     model = class_lm.ClassModel(units, pairs, 4)
     assert np.allclose((10 ** model.moves).sum(1), 1)
+
+
+def test_rare_words_with_one_ending_move_by_themselves(spark):
+    # Made-up words that all end alike; "a" words stand only after "ka", "b" words only after "lo".
+    texts = [" ".join(f"ka fa lo go ka a{k + j}x lo b{k + j}x" for j in range(5)) for k in range(60)]
+    right, wrong = "ka a30x lo b30x", "ka b30x lo a30x"
+    docs = spark.createDataFrame(list(enumerate([*texts, right, wrong])), "doc_id long, text string")
+    scores = {r["doc_id"]: r["score"] for r in class_lm.score_texts(docs, F.col("doc_id") < 60, frequent=4, classes=5).collect()}
+    assert scores[60] > scores[61] + 1
