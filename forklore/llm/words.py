@@ -22,7 +22,10 @@ def _block_names(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray
     starts, ends = turns[::2], turns[1::2]
     letters = np.flatnonzero(inside)
     place = letters - np.repeat(starts, ends - starts)
-    value = windows.BYTES[data[letters]] * _PLACES[place & 63]
+    factor = _PLACES[place & 63]
+    far = np.flatnonzero(place > 63)
+    factor[far] = windows.mix(place[far].astype(np.uint64)) * np.uint64(2) + np.uint64(1)
+    value = windows.BYTES[data[letters]] * factor
     lengths = ends - starts
     names = np.add.reduceat(value, np.cumsum(lengths) - lengths) if len(starts) else np.empty(0, np.uint64)
     text_ends = np.cumsum([len(x) + 1 for x in texts]) + 1

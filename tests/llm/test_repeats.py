@@ -59,3 +59,9 @@ def test_repeated_passages_equal_a_direct_count(spark, monkeypatch, size, many):
 def test_empty_tables(spark):
     empty = odd_documents(spark, [])
     assert remove_repeated_bytes(empty).count() == remove_repeated_passages(empty).count() == 0
+
+
+def test_long_words_with_swapped_bytes_have_different_names():
+    from forklore.llm import words
+    one, other = words.word_names([b"a" + b"x" * 63 + b"b", b"b" + b"x" * 63 + b"a"])
+    assert one[0] != other[0]
