@@ -27,11 +27,15 @@ def is_blank(col: Column) -> Column:
 def whole_json(text: Column, schema: str) -> Column:
     """`text` read as one JSON document of type `schema`; null when it is none or
     when anything follows the document. The reader stops after the first document,
-    so the text is read as a field with another one behind it. An option is named
-    because without any the optimizer would parse the text once for each field."""
+    so the text is read as a field with another one behind it. What fits there but is
+    no JSON value by itself, such as a document and a second field, is no array of
+    one item. Options are named because without any the optimizer would parse the
+    text once for each field."""
     framed = F.concat(F.lit('{"document":'), text, F.lit(',"end":true}'))
-    parsed = F.from_json(framed, f"struct<document:{schema},end:boolean>", {"mode": "PERMISSIVE"})
-    return F.when(parsed["end"], parsed["document"])
+    parsed = F.from_json(framed, f"struct<document:{schema},end:boolean>", {
+        "mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.when(alone & parsed["end"], parsed["document"])
 
 
 def first_line(col: Column) -> Column:

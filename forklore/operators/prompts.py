@@ -11,9 +11,12 @@ notebook) and, on the student side, the login, so one job covers every course.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from forklore.functions.joins import shuffle_partitions
 from forklore.functions.text import WS, is_blank, present, strip, truthy
 
 NB = ["course", "assignment", "notebook"]
@@ -87,24 +90,79 @@ def build_prompts(template_cells: DataFrame, template_notebooks: DataFrame) -> D
         is_optional.alias("is_optional"), is_poll.alias("is_poll"))
 
 
+def _pieces(length: F.Column, pieces: int, body: Callable[[F.Column, F.Column, F.Column], F.Column]) -> F.Column:
+    """`body(i, start, size)` for each of the `pieces` nearly equal parts of a text of `length`
+    characters. A text with fewer characters than parts has one part, the empty one."""
+    def part(i: F.Column) -> F.Column:
+        short = F.lit(pieces) - length % pieces  # parts before this one are a character shorter
+        return body(i, i * F.floor(length / pieces).cast("int") + F.greatest(i - short, F.lit(0)),
+                    F.floor(length / pieces).cast("int") + (i >= short).cast("int"))
+    return F.when(length < pieces, F.array(body(F.lit(0), F.lit(0), F.lit(0)))) \
+        .otherwise(F.transform(F.sequence(F.lit(0), F.lit(pieces - 1)), part))
+
+
+def _piece_key(length: F.Column, i: F.Column, piece: F.Column) -> F.Column:
+    return F.xxhash64(*NB, length, i, piece)
+
+
+def _text_pieces(text: F.Column, limit: int) -> F.Column:
+    """Keys of the `limit` + 1 parts of a text. Of these, `limit` edits leave one unchanged."""
+    length = F.length(text)
+    return _pieces(length, limit + 1, lambda i, start, size: _piece_key(length, i, text.substr(start + 1, size)))
+
+
+def _prompt_pieces(text: F.Column, limit: int) -> F.Column:
+    """The keys that a part of any text within `limit` edits of this one can have.
+
+    A part unchanged by the edits stands nearby in both texts. If it is the first such part,
+    the i parts before it took an edit each, so it has moved by i places at most, and
+    likewise from the end by what is left of `limit`."""
+    length = F.length(text)
+
+    def found(other: F.Column) -> F.Column:
+        def places(i: F.Column, start: F.Column, size: F.Column) -> F.Column:
+            moved, left = start + length - other, F.lit(limit) - i
+            first = F.greatest(F.lit(0), start - i, moved - left)
+            last = F.least(length - size, start + i, moved + left)
+            keys = F.transform(F.sequence(first, last), lambda at: _piece_key(other, i, text.substr(at + 1, size)))
+            return F.when(first <= last, keys).otherwise(F.array().cast("array<bigint>"))
+        return F.flatten(_pieces(other, limit + 1, places))
+
+    lengths = F.sequence(F.greatest(length - limit, F.lit(0)), length + limit)
+    return F.array_distinct(F.flatten(F.transform(lengths, found)))
+
+
 def prompt_candidates(prompts: DataFrame, student_cells: DataFrame,
                       max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Every (prompt, student cell) pair within `max_distance` edits.
 
-    The equi-join is on the notebook key; a length-difference filter, which can
-    never drop a match, prunes pairs before the bounded Levenshtein distance
-    (which gives up past the threshold) is computed. All candidates are kept,
-    not just the best one, because the stop rule searches them again.
+    Most students keep the starter's cells, so each distinct text of a notebook is
+    compared once. A text is cut into one part more than there may be edits; a prompt
+    within the limit holds one of the parts unchanged, close to its old place. Texts and
+    prompts meet on such parts, and only these pairs get the bounded Levenshtein
+    distance. All candidates are kept, not just the best one, because the stop rule
+    searches them again.
     """
-    p = prompts.select(*NB, "prompt_idx", "start_text",
-                       F.length("start_text").alias("p_len"))
-    c = student_cells.select(*NB, "login", "cell_idx", "text",
-                             F.length("text").alias("c_len"))
-    pairs = p.join(c, NB).where(F.abs(F.col("p_len") - F.col("c_len")) <= max_distance)
+    cells = student_cells.select(*NB, "login", "cell_idx", "text", F.sha2("text", 256).alias("text_id"))
+    texts = cells.groupBy(*NB, "text_id").agg(F.any_value("text").alias("text"))
+    parts = texts.select(*NB, "text_id", F.explode(_text_pieces(F.col("text"), max_distance)).alias("piece"))
+    # Dealt out by prompt, since a prompt has hundreds of parts to work out.
+    dealt = prompts.repartition(shuffle_partitions(prompts.sparkSession), *NB, "prompt_idx")
+    asked = dealt.select("prompt_idx", F.explode(_prompt_pieces(F.col("start_text"), max_distance)).alias("piece"))
     distance = F.levenshtein("start_text", "text", max_distance)
-    return (pairs
-            .select(*NB, "prompt_idx", "login", "cell_idx", distance.alias("distance"))
+    near = (parts.join(asked, "piece").select(*NB, "text_id", "prompt_idx").distinct()
+            .join(prompts.select(*NB, "prompt_idx", "start_text"), [*NB, "prompt_idx"])
+            .join(texts, [*NB, "text_id"])
+            .select(*NB, "text_id", "prompt_idx", distance.alias("distance"))
             .where(F.col("distance") >= 0))
+    return (cells.drop("text").join(near, [*NB, "text_id"])
+            .select(*NB, "prompt_idx", "login", "cell_idx", "distance"))
+
+
+def with_next(prompts: DataFrame, chosen: F.Column) -> DataFrame:
+    """The prompts for which `chosen` holds, and those after them, where their answers may end."""
+    places = F.explode(F.array(F.col("prompt_idx"), F.col("prompt_idx") + 1)).alias("prompt_idx")
+    return prompts.join(prompts.where(chosen).select(*NB, places).distinct(), [*NB, "prompt_idx"], "left_semi")
 
 
 def _closest(candidates: DataFrame, keys: list[str]) -> DataFrame:

@@ -56,9 +56,13 @@ class NotebookPipeline:
                                   .drop("is_starter", "envelope")
                                   .join(self.template_notebooks.select(*NB), NB, "left_semi"))
 
+    def _stored(self, df: DataFrame, name: str) -> DataFrame:
+        return stored_table(df, name) if self.cut_lineage else df
+
     @cached_property
     def prompts(self) -> DataFrame:
-        return P.build_prompts(self.template_cells, self.template_notebooks)
+        """Stored, as every later stage joins this small table."""
+        return self._stored(P.build_prompts(self.template_cells, self.template_notebooks), "prompts")
 
     @cached_property
     def candidates(self) -> DataFrame:
@@ -68,9 +72,7 @@ class NotebookPipeline:
     @cached_property
     def shared_candidates(self) -> DataFrame:
         """The candidates written once for the stages that read them twice."""
-        if self.cut_lineage:
-            return stored_table(self.candidates, "prompt_candidates")
-        return self.candidates
+        return self._stored(self.candidates, "prompt_candidates")
 
     @cached_property
     def matches(self) -> DataFrame:
@@ -81,6 +83,12 @@ class NotebookPipeline:
         return P.extract_answers(self.prompts, self.matches, self.shared_candidates,
                                  self.student_notebooks, self.student_cells)
 
+    def answers_to(self, chosen: F.Column) -> DataFrame:
+        """As `answers`, for the prompts for which `chosen` holds, without looking for the others."""
+        prompts = self.prompts.where(chosen)
+        candidates = self._stored(P.prompt_candidates(P.with_next(self.prompts, chosen), self.student_cells), "prompt_candidates")
+        return P.extract_answers(prompts, P.match_prompts(candidates), candidates, self.student_notebooks, self.student_cells)
+
     @cached_property
     def status(self) -> DataFrame:
         return P.answer_status(self.prompts, self.student_notebooks, self.answers)
@@ -162,7 +170,7 @@ def answer_counts(spark: SparkSession, root: str) -> DataFrame:
 def poll_results_export(spark: SparkSession, root: str) -> DataFrame:
     """Each student's non-empty response to every poll prompt."""
     p = pipeline(spark, root)
-    return R.poll_results(p.prompts, p.answers, named_submissions(Tables(spark, root)))
+    return R.poll_results(p.prompts, p.answers_to(F.col("is_poll")), named_submissions(Tables(spark, root)))
 
 
 def collate_notebook_answers(spark: SparkSession, root: str) -> DataFrame:

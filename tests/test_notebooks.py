@@ -110,10 +110,15 @@ def test_which_notebooks_are_readable(spark):
         "two": '{"cells":[]},{"cells":[]}',
         "mixed": '{"cells":[{"cell_type":"code","source":["a","b"]},5,{"cell_type":"markdown","source":"c"}]}',
         "none": '{"cells":{}}',
+        "quotes": "{'cells':[]}",
+        "nan": '{"cells":[],"n":NaN}',
+        "tail": '{"cells":[]},"x":{"cells":[]}',
+        "closed": '{"cells":[]},"end":true},{"x":{}',
         "empty": ' {"cells":[]}\n',
     }
     files = spark.createDataFrame([("c", "hw", login, "a.ipynb", bytearray(body.encode())) for login, body in bodies.items()],
                                   "course string, assignment string, login string, path string, content binary")
-    assert rows(S.notebook_rejects(files), "login") == [("none",), ("trailing",), ("two",)]
+    assert rows(S.notebook_rejects(files), "login") == [
+        ("closed",), ("nan",), ("none",), ("quotes",), ("tail",), ("trailing",), ("two",)]
     assert rows(S.notebook_cells(files), "login", "cell_idx", "cell_type", "text") == [
         ("mixed", 0, "code", "ab"), ("mixed", 1, None, ""), ("mixed", 2, "markdown", "c")]

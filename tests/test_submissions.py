@@ -223,7 +223,8 @@ def test_error_pages_are_rejected(spark):
     pages = spark.createDataFrame(
         [(1, "rest_forks", '{"message":"Not Found"}'), (2, "rest_forks", '[{"message":"rate limit"}]'),
          (3, "rest_forks", "[]"), (4, "rest_forks", f"[{fork}]"), (5, "rest_forks", f"[{fork}] x"),
-         (6, "graphql_org", '{"data":null}'), (7, "rest_forks", None)],
+         (6, "graphql_org", '{"data":null}'), (7, "rest_forks", None), (8, "rest_forks", f"[{fork}]".replace('"', "'")),
+         (9, "rest_forks", f'[{fork}],"more":[]'), (10, "rest_forks", f'[{fork[:-1]},"n":NaN}}]')],
         "page_id long, source string, body string").withColumn("fetched_at", F.lit("2020-01-01").cast("timestamp"))
-    assert rows(R.rejected_pages(pages), "page_id") == [(1,), (2,), (5,), (6,), (7,)]
+    assert rows(R.rejected_pages(pages), "page_id") == [(1,), (10,), (2,), (5,), (6,), (7,), (8,), (9,)]
     assert rows(R.flatten_repo_export(pages), "repo_id", "page_id") == [("amy/hw", 4)]
