@@ -116,21 +116,37 @@ def collated_cells(prompts: DataFrame, template_cells: DataFrame, student_cells:
     return prompt_cells.select(*columns).unionByName(_answer_json(answers, student_cells).select(*columns))
 
 
+def _envelope_end(envelope: F.Column) -> F.Column:
+    """What follows a notebook's cells: the starter's other keys."""
+    return F.when(envelope == "{}", F.lit("]}")).otherwise(F.concat(F.lit("],"), envelope.substr(F.lit(2), F.length(envelope))))
+
+
 def notebook_documents(cells: DataFrame, order: list[str], template_notebooks: DataFrame,
                        suffix: str, *counts: F.Column) -> DataFrame:
     """The rows' `json` cells by `order` as one notebook per starter notebook, with the
     starter's other keys, named after it with `suffix`. `counts` are further aggregates."""
     listed = F.expr(f"listagg(json, ',') within group (order by {', '.join(order)})")
     body = cells.groupBy(*NB).agg(listed.alias("cells"), *counts)
-    envelope = F.col("envelope")
-    doc = F.when(envelope == "{}", F.concat(F.lit('{"cells":['), F.col("cells"), F.lit("]}"))) \
-        .otherwise(F.concat(F.lit('{"cells":['), F.col("cells"), F.lit("],"),
-                            F.expr("substr(envelope, 2)")))
+    doc = F.concat(F.lit('{"cells":['), F.col("cells"), _envelope_end(F.col("envelope")))
     return (body.join(template_notebooks.select(*NB, "envelope"), NB)
             .withColumn("output_name", output_name(suffix)).withColumn("notebook_json", doc)
             .drop("cells", "envelope"))
 
 
+def notebook_pieces(cells: DataFrame, order: list[str], template_notebooks: DataFrame, suffix: str) -> DataFrame:
+    """The text of `notebook_documents` in pieces: course, assignment, output_name, `order` and
+    text. The first cell of each notebook has 0 as its first `order` value and -1 or 0 as others."""
+    columns = ["course", "assignment", output_name(suffix).alias("output_name")]
+    first = F.lit(True)
+    for column in order:
+        first = first & (F.col(column) <= 0)
+    opening = F.when(first, F.lit('{"cells":[')).otherwise(F.lit(","))
+    last = [F.lit(2**31 - 1).alias(c) for c in order]
+    ends = (template_notebooks.join(cells.select(*NB).distinct(), NB, "left_semi")
+            .select(*columns, *last, _envelope_end(F.col("envelope")).alias("text")))
+    return cells.select(*columns, *order, F.concat(opening, F.col("json")).alias("text")).unionByName(ends)
+
+
 def output_name(suffix: str) -> F.Column:
     return F.concat(F.regexp_replace(F.col("notebook"), r"\.ipynb\z", ""), F.lit(suffix))
 
@@ -166,7 +182,8 @@ def named_cells(prompts: DataFrame, spans: DataFrame, names: DataFrame) -> DataF
 
 def named_notebooks(cells: DataFrame, prompts: DataFrame, template_cells: DataFrame,
                     student_cells: DataFrame, template_notebooks: DataFrame) -> DataFrame:
-    """`named_cells` as one notebook per starter notebook, in the starter's envelope."""
+    """`named_cells` as one notebook per starter notebook, in the starter's envelope and in pieces
+    by `position`."""
     places = cells.select(*NB, "position", "prompt_idx", "kind", "login", "cell_idx", "text")
     starter = places.filter("kind = 'prompt'").drop("cell_idx").join(
         _prompt_json(prompts, template_cells), [*NB, "prompt_idx"])
@@ -175,7 +192,7 @@ def named_notebooks(cells: DataFrame, prompts: DataFrame, template_cells: DataFr
     answers = _answer_json(places.filter("kind = 'answer'"), student_cells)
     columns = [*NB, "position", "json"]
     rows = starter.select(*columns).unionByName(headings.select(*columns)).unionByName(answers.select(*columns))
-    return notebook_documents(rows, ["position"], template_notebooks, "_responses_with_names.ipynb")
+    return notebook_pieces(rows, ["position"], template_notebooks, "_responses_with_names.ipynb")
 
 
 def answer_count_report(prompts: DataFrame, status: DataFrame, names: DataFrame) -> DataFrame:

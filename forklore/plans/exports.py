@@ -44,10 +44,10 @@ def write_collated_files(spark: SparkSession, root: str, out: str) -> None:
 
 
 def write_collated_notebooks(spark: SparkSession, root: str, out: str) -> None:
-    """Each starter notebook's collated answers, and one CSV per poll."""
-    nbs = notebook_answers.collate_notebook_answers(spark, root)
-    sinks.write_documents(nbs, f"{out}/notebooks", ["course", "assignment", "output_name"],
-                          "notebook_json")
+    """Each starter notebook's collated answers as
+    `<out>/notebooks/<course>/<assignment>/<notebook>_responses.ipynb`, and one CSV per poll."""
+    sinks.write_long_documents(notebook_answers.collated_notebook_pieces(spark, root), f"{out}/notebooks",
+                               ("course", "assignment", "output_name"), ["prompt_idx", "position", "cell_idx"])
     polls = notebook_answers.poll_results_export(spark, root)
     sinks.write_report(polls.select("course", "assignment", "slug", "student", "response"),
                        f"{out}/polls", ["course", "assignment", "slug"], ["student"])
@@ -56,9 +56,8 @@ def write_collated_notebooks(spark: SparkSession, root: str, out: str) -> None:
 def write_named_notebooks(spark: SparkSession, root: str, out: str) -> None:
     """Each starter notebook with every student's answers under their names, as
     `<out>/<course>/<assignment>/<notebook>_responses_with_names.ipynb`."""
-    nbs = notebook_answers.named_notebooks(spark, root)
-    sinks.write_files(nbs.withColumn("content", F.encode("notebook_json", "UTF-8")), out,
-                      ("course", "assignment", "output_name"))
+    sinks.write_long_documents(notebook_answers.named_notebooks(spark, root), out,
+                               ("course", "assignment", "output_name"), ["position"])
 
 
 def write_answer_counts(spark: SparkSession, root: str, out: str) -> None:
@@ -75,14 +74,17 @@ def write_late_commit_reports(spark: SparkSession, root: str, out: str) -> None:
 
 
 def write_peer_reports(spark: SparkSession, root: str, out: str) -> None:
-    """One HTML report per survey, participants ordered by short name."""
-    sections = surveys.summarize_peer_survey(spark, root)
-    doc = F.expr("listagg(html, '') within group (order by short_name, username)")
-    pages = (sections.groupBy("survey_id").agg(doc.alias("body"))
-             .select("survey_id", F.concat(F.lit("<!DOCTYPE html>\n<html><head><meta charset=\"utf-8\">"
-                                                 "</head><body>\n"), F.col("body"),
-                                           F.lit("</body></html>\n")).alias("html")))
-    sinks.write_documents(pages, out, ["survey_id"], "html")
+    """One HTML report per survey, participants ordered by short name, as `<out>/<survey_id>.html`."""
+    sections = stored_table(surveys.summarize_peer_survey(spark, root).select(
+        "survey_id", "short_name", "username", F.col("html").alias("text")), "peer-reports")
+    frame = sections.select("survey_id").distinct()
+    edge = lambda part, text: frame.select("survey_id", F.lit(part).alias("part"), F.lit("").alias("short_name"),
+                                           F.lit("").alias("username"), F.lit(text).alias("text"))
+    pieces = (sections.withColumn("part", F.lit(1))
+              .unionByName(edge(0, '<!DOCTYPE html>\n<html><head><meta charset="utf-8"></head><body>\n'))
+              .unionByName(edge(2, "</body></html>\n")))
+    sinks.write_long_documents(pieces.withColumn("page", F.concat(F.col("survey_id").cast("string"), F.lit(".html"))), out,
+                               ("page",), ["part", "short_name", "username"])
 
 
 def write_mod_time_tables(spark: SparkSession, root: str, out: str) -> None:

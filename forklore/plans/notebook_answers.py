@@ -173,13 +173,24 @@ def poll_results_export(spark: SparkSession, root: str) -> DataFrame:
     return R.poll_results(p.prompts, p.answers_to(F.col("is_poll")), named_submissions(Tables(spark, root)))
 
 
+def _ranked_spans(p: NotebookPipeline) -> tuple[DataFrame, DataFrame]:
+    spans = R.answered_spans(p.status, p.answers)
+    return R.rank_answers(R.dedupe_answers(spans)), spans
+
+
 def collate_notebook_answers(spark: SparkSession, root: str) -> DataFrame:
     """The collated notebook of every starter notebook: prompts with their
     distinct answers, shortest first."""
     p = pipeline(spark, root)
-    spans = R.answered_spans(p.status, p.answers)
-    return R.collate_notebooks(p.prompts, p.template_cells, p.student_cells, p.template_notebooks,
-                               R.rank_answers(R.dedupe_answers(spans)), spans)
+    return R.collate_notebooks(p.prompts, p.template_cells, p.student_cells, p.template_notebooks, *_ranked_spans(p))
+
+
+def collated_notebook_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """The text of the collated notebooks in pieces, by prompt_idx, position and cell_idx, for
+    notebooks whose answers fill more than one task."""
+    p = pipeline(spark, root)
+    cells = R.collated_cells(p.prompts, p.template_cells, p.student_cells, *_ranked_spans(p))
+    return R.notebook_pieces(cells, ["prompt_idx", "position", "cell_idx"], p.template_notebooks, "_responses.ipynb")
 
 
 def named_cells(p: NotebookPipeline, t: Tables) -> DataFrame:
@@ -193,7 +204,7 @@ def collate_notebook_answers_named(spark: SparkSession, root: str) -> DataFrame:
 
 
 def named_notebooks(spark: SparkSession, root: str) -> DataFrame:
-    """The named cells joined into one notebook per starter notebook."""
+    """The notebooks that show answers under students' names, as pieces of text by `position`."""
     t = Tables(spark, root)
     p = NotebookPipeline(t.collected_files, t.assignment_specs)
     return R.named_notebooks(named_cells(p, t), p.prompts, p.template_cells, p.student_cells, p.template_notebooks)

@@ -8,10 +8,12 @@ task holds every report.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forklore.functions.ranks import running_total
 from forklore.operators import files as FO
 from forklore.sources.file_tree import NO_LOGIN
 
@@ -33,23 +35,80 @@ def write_documents(docs: DataFrame, path: str, by: list[str], text: str,
     docs.select(*by, text).repartition(*by).write.mode(mode).partitionBy(*by).text(path)
 
 
+def path_below(root: str, target: str) -> str:
+    """The path of `target` below `root`. Stored paths come from students' repositories; one
+    that leads out of the folder is an error."""
+    path = os.path.normpath(os.path.join(root, target))
+    if not path.startswith(os.path.join(os.path.normpath(root), "")):
+        raise ValueError(f"{target!r} is not below {root!r}")
+    return path
+
+
 def _write_partition(root: str):
     def write(rows) -> None:
         for r in rows:
-            target = os.path.join(root, r["target"])
+            target = path_below(root, r["target"])
             os.makedirs(os.path.dirname(target), exist_ok=True)
             with open(target, "wb") as fh:
                 fh.write(bytes(r["content"]))
     return write
 
 
+def _target(place: tuple[str, ...]) -> Column:
+    return F.concat_ws("/", *[F.when(F.col(c) == "", F.lit(NO_LOGIN)).otherwise(F.col(c).cast("string")) for c in place])
+
+
 def write_files(files: DataFrame, root: str,
                 place: tuple[str, ...] = ("course", "assignment", "login", "path")) -> None:
     """Write each row's `content` to the path that the `place` columns make below
     `root`, a folder mounted on every executor. Each task writes its own files."""
-    parts = [F.when(F.col(c) == "", F.lit(NO_LOGIN)).otherwise(F.col(c)) for c in place]
-    files.select(F.concat_ws("/", *parts).alias("target"), "content") \
-        .foreachPartition(_write_partition(root))
+    files.select(_target(place).alias("target"), "content").foreachPartition(_write_partition(root))
+
+
+def _write_pieces(root: str, ending: str):
+    def write(rows) -> None:
+        name, file = None, None
+        try:
+            for r in rows:
+                if r["target"] != name:
+                    if file:
+                        file.close()
+                    name, path = r["target"], path_below(root, r["target"]) + ending
+                    os.makedirs(os.path.dirname(path), exist_ok=True)
+                    # Neither cuts off what other tasks have written nor fails when they were first.
+                    file = os.fdopen(os.open(path, os.O_CREAT | os.O_WRONLY, 0o644), "wb")
+                file.seek(r["start"])
+                file.write(r["text"].encode("utf-8"))
+        finally:
+            if file:
+                file.close()
+    return write
+
+
+def _name_finally(root: str, ending: str):
+    def rename(rows) -> None:
+        for r in rows:
+            path = path_below(root, r["target"])
+            # A repeated task finds some of its files renamed already.
+            if os.path.exists(path + ending) or not os.path.exists(path):
+                os.replace(path + ending, path)
+    return rename
+
+
+def write_long_documents(pieces: DataFrame, root: str, place: tuple[str, ...], order: list[str]) -> None:
+    """Write documents that may be too long for one row or task.
+
+    Each row of `pieces` holds some `text` of the document whose path the `place` columns
+    make below `root`, a folder mounted on every executor; pieces follow each other by the
+    columns `order`, which tell a document's pieces apart. Running byte totals give
+    every piece its place in the file, so that many tasks write one file. Until all of it is
+    written, a file's name ends in `.incomplete-` and a number of this run."""
+    ending = f".incomplete-{uuid.uuid4().hex}"
+    rows = pieces.select(_target(place).alias("target"), *order, "text")
+    placed = running_total(rows, ["target"], order, F.octet_length("text"), "end")
+    (placed.select("target", (F.col("end") - F.octet_length("text")).alias("start"), "text")
+     .sortWithinPartitions("target", "start").foreachPartition(_write_pieces(root, ending)))
+    placed.select("target").distinct().foreachPartition(_name_finally(root, ending))
 
 
 def files_to_write(actions: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -4,7 +4,7 @@ import csv
 import json
 import os
 
-from forklore.plans import exports, files, notebook_answers
+from forklore.plans import exports, files, notebook_answers, surveys
 
 from table_rows import rows
 
@@ -33,7 +33,7 @@ def test_collated_copies(spark, small_dir, scratch_dir):
 
 
 def test_reports_are_written(spark, small_dir, scratch_dir):
-    for name in ["write_clone_lists", "write_collated_notebooks", "write_peer_reports", "write_mod_time_tables",
+    for name in ["write_clone_lists", "write_mod_time_tables",
                  "write_late_commit_reports", "write_readme_documents", "write_flashcard_decks", "write_contact_sheets"]:
         getattr(exports, name)(spark, small_dir, f"{scratch_dir}/{name}")
         assert any(os.path.basename(f).startswith("part-") for f in tree(f"{scratch_dir}/{name}")), name
@@ -54,3 +54,26 @@ def test_named_notebooks_and_counts(spark, small_dir, scratch_dir):
         assert table[0][:2] == ["Prompt", "Total"] and table[-1][0] == "Total"
         assert all(int(row[1]) == sum(map(int, row[2:])) for row in table[1:])
     assert cells
+
+
+def test_collated_notebooks_equal_the_documents(spark, small_dir, scratch_dir):
+    exports.write_collated_notebooks(spark, small_dir, scratch_dir)
+    written = {}
+    for path in tree(f"{scratch_dir}/notebooks"):
+        with open(f"{scratch_dir}/notebooks/{path}", encoding="utf-8") as file:
+            written[path] = file.read()
+    assert written and written == {f"{r.course}/{r.assignment}/{r.output_name}": r.notebook_json
+                                   for r in notebook_answers.collate_notebook_answers(spark, small_dir).collect()}
+    assert any(os.path.basename(f).startswith("part-") for f in tree(f"{scratch_dir}/polls"))
+
+
+def test_peer_reports_hold_every_section_in_order(spark, small_dir, scratch_dir):
+    exports.write_peer_reports(spark, small_dir, scratch_dir)
+    sections = {}
+    for r in sorted(surveys.summarize_peer_survey(spark, small_dir).collect(), key=lambda r: (r.short_name, r.username)):
+        sections.setdefault(f"{r.survey_id}.html", []).append(r.html)
+    assert set(tree(scratch_dir)) == set(sections)
+    for name, parts in sections.items():
+        with open(f"{scratch_dir}/{name}", encoding="utf-8") as file:
+            page = file.read()
+        assert page.startswith("<!DOCTYPE html>") and page.endswith("</body></html>\n") and "".join(parts) in page

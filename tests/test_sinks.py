@@ -1,5 +1,6 @@
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from forklore.operators import files as FO
@@ -69,3 +70,34 @@ def test_file_tree_round_trip(spark, scratch_dir):
     wanted = FO.hash_files(files)
     actions = FO.sync_actions(wanted, FO.hash_files(back))
     assert {r.action for r in actions.collect()} == {"unchanged"}
+
+
+def test_many_tasks_write_one_document(spark, scratch_dir):
+    pieces = spark.range(5000).selectExpr("if(id % 10 < 9, 'long', 'short') name", "cast(id % 7 as int) a", "cast(id as int) b",
+                                          "repeat('é', cast(id % 5 as int)) || id text").repartition(9)
+    sinks.write_long_documents(pieces, scratch_dir, ("name",), ["a", "b"])
+    for name in ("long", "short"):
+        texts = [(r.a, r.b, r.text) for r in pieces.filter(F.col("name") == name).collect()]
+        with open(f"{scratch_dir}/{name}", encoding="utf-8") as file:
+            assert file.read() == "".join(t for *_, t in sorted(texts))
+    assert sorted(os.listdir(scratch_dir)) == ["long", "short"]
+
+
+def test_a_stopped_run_leaves_the_old_document(spark, scratch_dir):
+    pieces = spark.createDataFrame([("a.txt", 1, "old")], "name string, n int, text string")
+    sinks.write_long_documents(pieces, scratch_dir, ("name",), ["n"])
+    # Made up for the test: a path outside the folder stops the run after others were written.
+    broken = pieces.selectExpr("name", "n", "'new' text").unionByName(
+        spark.createDataFrame([("../out.txt", 1, "x")], pieces.schema))
+    with pytest.raises(Exception, match="is not below"):
+        sinks.write_long_documents(broken, scratch_dir, ("name",), ["n"])
+    with open(f"{scratch_dir}/a.txt") as file:
+        assert file.read() == "old"
+    assert not os.path.exists(os.path.join(scratch_dir, "..", "out.txt"))
+
+
+def test_paths_that_leave_the_folder_are_refused():
+    assert sinks.path_below("/data/out/", "a/../b") == "/data/out/b"
+    for target in ("../x", "/etc/x", "a/../../x", ""):
+        with pytest.raises(ValueError):
+            sinks.path_below("/data/out", target)
