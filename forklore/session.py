@@ -10,6 +10,7 @@ all files), so no job has to guess table sizes up front.
 from __future__ import annotations
 
 import atexit
+import gc
 import tempfile
 import uuid
 
@@ -92,17 +93,36 @@ def stored_table(df: DataFrame, name: str) -> DataFrame:
     back, cutting its lineage: every later use reads the written files, and a
     lost executor costs a re-read, not a recomputation of everything before.
     Each call writes a new folder, so concurrent jobs never share one."""
-    path = scratch_path(df.sparkSession, name)
+    return written_table(df, scratch_path(df.sparkSession, name))
+
+
+def written_table(df: DataFrame, path: str) -> DataFrame:
+    """`df` written as Parquet to the new folder `path` and read back."""
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def remove_scratch(spark: SparkSession, *paths: str) -> None:
+    """Delete folders named by `scratch_path` in this process before it ends, for jobs that go
+    over a table many times. Spark drops the shuffle files of DataFrames that are gone when
+    the driver collects its garbage, so that is asked for too."""
+    for path in paths:
+        _WRITTEN.remove(path)  # an error for any other folder
+        _delete(spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration(), path)
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 _WRITTEN: list[str] = []
 
 
+def _delete(jvm, hadoop_conf, path: str) -> None:
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(hadoop_conf).delete(target, True)
+
+
 def _remove_written(jvm, hadoop_conf) -> None:
     """Delete the folders that this process wrote, through Hadoop's file system.
     Works after the session has stopped too, as its JVM lives until the process ends."""
     for path in _WRITTEN:
-        target = jvm.org.apache.hadoop.fs.Path(path)
-        target.getFileSystem(hadoop_conf).delete(target, True)
+        _delete(jvm, hadoop_conf, path)
