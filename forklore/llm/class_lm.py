@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from forklore.functions.shipping import ship_by_value
 from forklore.llm import chunks, words
 from forklore.llm.language_id import held_out
-from forklore.session import stored_table
+from forklore.session import remove_scratch, scratch_path, stored_table, written_table
 
 ship_by_value(__name__)
 
@@ -111,6 +111,7 @@ class ClassModel:
 
     def learn(self, follows: np.ndarray) -> None:
         size = follows.sum(0) + self.unseen
+        size[0] = max(size[0], 1)  # texts end, also when none was learned from
         with np.errstate(divide="ignore"):
             self.moves = np.log10((follows + SMOOTHING * size / size.sum()) / (follows.sum(1, keepdims=True) + SMOOTHING))
             self.size = np.log10(size)
@@ -196,22 +197,30 @@ def cluster_words(texts: DataFrame, assigned: DataFrame, buckets: int, classes:
         return pa.table({"_chunk": rows.column("_chunk"), "_bucket": rows.column("_bucket"),
                          "answers": _binary(new.astype(np.uint8)[back], np.cumsum([0, *lengths]))})
 
-    best = None
+    spark, best, path = texts.sparkSession, None, None
     for _ in range(SWEEPS + 1):
-        told = stored_table(texts.groupBy("_chunk").cogroup(assigned.groupBy("_chunk")).applyInArrow(
+        told_path = scratch_path(spark, "class-neighbours")
+        told = written_table(texts.groupBy("_chunk").cogroup(assigned.groupBy("_chunk")).applyInArrow(
             tally, "_bucket long, _chunk long, names binary, classes binary, sizes binary, places binary, "
-                   "counts binary, pairs array<long>"), "class-neighbours")
+                   "counts binary, pairs array<long>"), told_path)
         follows = np.zeros(classes ** 2, np.int64)
         for pair, n in told.select(F.posexplode("pairs")).groupBy("pos").agg(F.sum("col")).collect():
             follows[pair] = n
         follows = follows.reshape(classes, classes)
         fit = likelihood(follows, word_part)
         last = best is not None and fit - best[0] <= LEAST_GAIN * abs(best[0])
+        beaten = path
         if best is None or fit > best[0]:
-            best = fit, assigned, follows
+            beaten = best and best[3]
+            best = fit, assigned, follows, path
+        if not last:
+            path = scratch_path(spark, "word-classes")
+            assigned = written_table(told.drop("pairs").groupBy("_bucket").applyInArrow(choose, chunks.ANSWERED), path)
+        # Only the best classes and those of the next sweep stay on disk.
+        del told
+        remove_scratch(spark, told_path, *[x for x in [beaten] if x])
         if last:
             break
-        assigned = stored_table(told.drop("pairs").groupBy("_bucket").applyInArrow(choose, chunks.ANSWERED), "word-classes")
     return best[1], best[2]
 
 

@@ -56,6 +56,19 @@ def test_class_scores_and_their_counts(spark):
     assert sum(r["score"] for r in found) > sum(r["base_score"] for r in found)
 
 
+def test_without_training_texts_scores_are_finite(spark):
+    found = class_lm.score_texts(odd_documents(spark), F.lit(False), frequent=5, classes=4).collect()
+    assert found and all(math.isfinite(r["score"]) and r["n_known"] == 0 and r["held_out"] for r in found)
+
+
+def test_sweeps_leave_one_table_of_classes(spark):
+    from forklore import session
+    before = set(session._WRITTEN)
+    class_lm.score_texts(odd_documents(spark), F.lit(True), frequent=5, classes=4).collect()
+    left = [path.rsplit("/", 1)[1].rsplit("-", 1)[0] for path in set(session._WRITTEN) - before]
+    assert left.count("class-neighbours") == 0 and left.count("word-classes") <= 2
+
+
 def test_class_probabilities_sum_to_one():
     import numpy as np
     units = class_lm.Units(np.array([5, 9], np.uint64))
