@@ -21,8 +21,9 @@ STOPS = (r".!?\u2026:;\uFF1A\uFF1B\u037E\u0589\u061B\u061D-\u061F\u06D4\u0700-\u
          r"\uA877\uA8CE\uA8CF\uA92F\uA9C8\uA9C9\uAA5D-\uAA5F\uAAF0\uAAF1\uABEB\uFE52\uFE56\uFE57\uFF01"
          r"\uFF0E\uFF1F\uFF61\x{10A56}\x{10A57}\x{11047}\x{11048}\x{110BE}-\x{110C1}\x{11141}-\x{11143}"
          r"\x{111C5}\x{111C6}\x{1144B}\x{1144C}\x{115C2}\x{115C3}\x{11641}\x{11642}\x{1E95E}\x{1E95F}")
-#: What a line of running text ends with: a stop, with closing quotes and brackets.
-SENTENCE_END = "[" + STOPS + r"][\"'\p{Pe}\p{Pf}\p{Pi}]*" + SPACE + "*$"
+#: What a line of running text ends with, read backwards: a stop, with closing quotes and brackets.
+#: From the end, only the last characters of a line are looked at.
+SENTENCE_END = r"^[\u0085\u2028\u2029]?" + SPACE + r"*[\"'\p{Pe}\p{Pf}\p{Pi}]*[" + STOPS + "]"
 #: Letters of scripts that write sentences without a stop.
 STOPLESS = r"[\p{L}&&[\p{IsThai}\p{IsLao}]]"
 #: A next line that begins like this goes on with the sentence, if the line before has so many words.
@@ -84,7 +85,7 @@ def line_passes(line: Column, following: Column, width: Column) -> Column:
     text's longest line. Blank lines pass: they hold nothing to judge."""
     words = F.regexp_count(line, F.lit(r"[^\x20\x09-\x0D]+"))
     return (words == 0) | (
-        (line.rlike(SENTENCE_END) | _continues(line, words, following, width) | _has_no_stops(line))
+        (F.reverse(line).rlike(SENTENCE_END) | _continues(line, words, following, width) | _has_no_stops(line))
         & (F.regexp_count(line, F.lit(SEPARATORS)) * 4 <= words)
         & (F.regexp_count(line, F.lit(SYMBOLS)) * 4 <= words)
         & (F.regexp_count(line, F.lit(SHOUTS)) * 4 <= words)

@@ -7,7 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from odd_documents import odd_documents
+from odd_documents import odd_documents, odd_texts
 
 from forklore.llm import decontamination, line_rules, packing, sharding, token_files, tokens
 
@@ -15,7 +15,7 @@ needs_tokenizers = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason=
 
 
 def test_line_measures_equal_a_plain_reading(spark):
-    docs = odd_documents(spark)
+    docs = odd_documents(spark, [*odd_texts(), "# a | <b>\n* 5%\n" * 3])
     for row in line_rules.judge_lines(docs).collect():
         text, found = row["text"] or "", row["quality"]
         words = re.findall(r"[^\x20\x09-\x0D]+", text)
@@ -23,8 +23,8 @@ def test_line_measures_equal_a_plain_reading(spark):
         windows = [tuple(words[k:k + 8]) for k in range(len(words) - 7)]
         counts = Counter(windows)
         repeated = {j for k, w in enumerate(windows) if counts[w] > 1 for j in range(k, k + 8)}
-        assert (found["n_words"], found["word_chars"], found["n_dup_lines"], found["n_repeat_words"]) == (
-            len(words), sum(map(len, words)), len(lines) - len(set(lines)), len(repeated))
+        assert (found["n_words"], found["word_chars"], found["n_symbols"], found["n_dup_lines"], found["n_repeat_words"]) == (
+            len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated))
         assert found["base_failed"] == (len(words) < 20 or 100 * len(repeated) > 30 * len(words))
         assert not (found["kept"] and found["base_failed"])
 
