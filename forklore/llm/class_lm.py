@@ -203,6 +203,7 @@ def cluster_words(texts: DataFrame, assigned: DataFrame, buckets: int, classes:
         told = written_table(texts.groupBy("_chunk").cogroup(assigned.groupBy("_chunk")).applyInArrow(
             tally, "_bucket long, _chunk long, names binary, classes binary, sizes binary, places binary, "
                    "counts binary, pairs array<long>"), told_path)
+        remove_scratch(spark)  # what was shuffled for this table is not needed any more
         follows = np.zeros(classes ** 2, np.int64)
         for pair, n in told.select(F.posexplode("pairs")).groupBy("pos").agg(F.sum("col")).collect():
             follows[pair] = n
