@@ -11,6 +11,7 @@ from forklore.functions.ranks import number_rows
 from forklore.functions.text import strip
 from forklore.operators.prompts import NB, answer_key
 from forklore.operators.submissions import lateness_label, with_roster_names
+from forklore.session import stored_table
 
 KEYS = [*NB, "prompt_idx", "login"]
 
@@ -248,6 +249,32 @@ def answer_overlap(texts: DataFrame, slice_size: int = OVERLAP_SLICE) -> DataFra
                         F.size(F.array_intersect("answered_a", "answered_b")).cast("long").alias("n_both"))
 
 
+def overlap_groups(texts: DataFrame) -> DataFrame:
+    """Groups of students linked by word-for-word equal answers, directly or through others.
+
+    `texts` is as for `answer_overlap` and should be stored. A student first stands for a
+    group alone. Then, in turns, everyone who gave an answer moves to the lowest group
+    among them, and to the group that this group's own student has reached. A turn moves
+    a row for each answer, however many share it, and never a pair of students."""
+    student, answer = ["course", "assignment", "login"], [*NB, "prompt_idx", "text_id"]
+    shared = texts.groupBy(*answer).agg(F.count_distinct("login").alias("n")).where("n > 1").drop("n")
+    links = stored_table(texts.select(*answer, "login").distinct().join(shared, answer), "shared-answers")
+    groups = links.select(*student, F.col("login").alias("group_login")).distinct()
+    moved = True
+    while moved:
+        lowest = links.join(groups, student).groupBy(*answer).agg(F.min("group_login").alias("group_login"))
+        reached = links.join(lowest, answer).groupBy(*student).agg(F.min("group_login").alias("reached"))
+        reached = stored_table(reached.join(groups, student), "reached-groups")
+        onward = reached.select("course", "assignment", F.col("login").alias("reached"), F.col("reached").alias("onward"))
+        groups = stored_table(reached.join(onward, ["course", "assignment", "reached"])
+                              .select(*student, F.col("onward").alias("group_login")), "groups")
+        moved = not reached.where("reached != group_login").isEmpty()
+    sizes = groups.groupBy("course", "assignment", "group_login").agg(F.count(F.lit(1)).alias("n_members"))
+    n_shared = links.groupBy(*student).agg(F.count_distinct("notebook", "prompt_idx").alias("n_shared"))
+    return (groups.join(sizes, ["course", "assignment", "group_login"]).join(n_shared, student)
+            .select(*student, "group_login", "n_members", "n_shared"))
+
+
 def student_progress(students: DataFrame, specs: DataFrame, lateness: DataFrame, prompts: DataFrame,
                      status: DataFrame) -> DataFrame:
     """For every student of `students` (course, login in lower case) and assignment of the

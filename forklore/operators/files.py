@@ -208,3 +208,49 @@ def collated_paths(compared: DataFrame) -> DataFrame:
     collated = F.concat(strip_extension(path), F.lit("/"), F.col("login"), file_extension(path))
     return (compared.filter(F.col("status") == "changed")
             .select(*FILE_ID, collated.alias("collated_path")))
+
+
+def outdated_files(heads: DataFrame, submissions: DataFrame, specs: DataFrame, commits: DataFrame,
+                   tree_entries: DataFrame) -> DataFrame:
+    """Students' files that equal an older version of the starter file at the same path, and how many
+    starter commits they are `behind`. Content that the starter's newest commit holds there is
+    not behind."""
+    starter_commits = (commits.select("repo_id", F.col("sha").alias("commit_sha"), "seq")
+                       .join(origin_repos(specs).drop("starter_folder"), "repo_id"))
+    versions = (tree_entries.where(F.col("type") == "blob").select("repo_id", "commit_sha", "path", "blob_sha")
+                .join(starter_commits, ["repo_id", "commit_sha"])
+                .groupBy(*A, "path", "blob_sha").agg(F.min("seq").cast("int").alias("behind"))
+                .where("behind >= 1"))
+    return (heads.join(submissions.select(*A, "repo_id", "login").distinct(), "repo_id")
+            .join(versions, [*A, "path", "blob_sha"])
+            .select(*A, "repo_id", "login", "path", "behind"))
+
+
+def line_names(content: F.Column) -> F.Column:
+    """64-bit names of the distinct non-empty lines of a file. Every byte is read as one character,
+    so that files of any encoding are compared byte by byte."""
+    lines = F.split(F.decode(content, "ISO-8859-1"), "\n", -1)
+    return F.array_distinct(F.transform(F.filter(lines, lambda x: x != ""), lambda x: F.xxhash64(x)))
+
+
+def renamed_files(files: DataFrame, compared: DataFrame, specs: DataFrame, least: float = 0.5) -> DataFrame:
+    """For each `added` file of `compared`, the `missing` starter file that it resembles most:
+    `similarity` is the share of their lines that both have, `least` at least. Of equally
+    similar starter files the lowest path is named."""
+    lines = files.select(*FILE_ID, "content").join(specs.select(*A, "starter_folder"), A)
+    is_starter = F.col("login") == F.col("starter_folder")
+    starter = (lines.where(is_starter).select(*A, F.col("path").alias("starter_path"), line_names(F.col("content")).alias("starter_lines"))
+               .where(F.size("starter_lines") > 0))
+    missing = compared.where(F.col("status") == "missing").select(*A, "login", F.col("path").alias("starter_path"))
+    added = (compared.where(F.col("status") == "added").select(*FILE_ID)
+             .join(missing.select(*A, "login").distinct(), [*A, "login"], "left_semi"))
+    mine = (lines.where(~is_starter).join(added, FILE_ID, "left_semi")
+            .select(*FILE_ID, line_names(F.col("content")).alias("lines")).where(F.size("lines") > 0))
+    a, b = F.size("lines"), F.size("starter_lines")
+    both = F.size(F.array_intersect("lines", "starter_lines"))
+    alike = (mine.join(missing, [*A, "login"]).join(starter, [*A, "starter_path"])
+             .where(F.least(a, b) >= least * F.greatest(a, b))  # else too few lines can be shared
+             .select(*FILE_ID, "starter_path", (both / (a + b - both)).alias("similarity"))
+             .where(F.col("similarity") >= least))
+    best = F.min(F.struct((-F.col("similarity")).alias("away"), "starter_path")).alias("best")
+    return alike.groupBy(*FILE_ID).agg(best).select(*FILE_ID, "best.starter_path", (-F.col("best.away")).alias("similarity"))

@@ -215,6 +215,13 @@ def extract_answers(prompts: DataFrame, matches: DataFrame, candidates: DataFram
             .select(*keys, F.col("start_idx").cast("int").alias("start_idx"), "cells"))
 
 
+def judged_answer(texts: F.Column) -> F.Column:
+    """`missed` without any texts, `blank` when the last is empty or all are white space, else `answered`."""
+    return (F.when(texts.isNull() | (F.size(texts) == 0), F.lit("missed"))
+            .when((F.element_at(texts, -1) == "") | is_blank(F.array_join(texts, "")), F.lit("blank"))
+            .otherwise(F.lit("answered")))
+
+
 def answer_status(prompts: DataFrame, student_notebooks: DataFrame,
                   answers: DataFrame) -> DataFrame:
     """`missed`, `blank` or `answered` for every prompt and student notebook.
@@ -225,11 +232,7 @@ def answer_status(prompts: DataFrame, student_notebooks: DataFrame,
     keys = [*NB, "prompt_idx", "login"]
     grid = (prompts.select(*NB, "prompt_idx")
             .join(student_notebooks.select(*NB, "login").distinct(), NB))
-    texts = F.transform("cells", lambda c: c["text"])
-    status = (F.when(F.col("cells").isNull() | (F.size("cells") == 0), F.lit("missed"))
-              .when((F.element_at(texts, -1) == "") | is_blank(F.array_join(texts, "")),
-                    F.lit("blank"))
-              .otherwise(F.lit("answered")))
+    status = judged_answer(F.transform("cells", lambda c: c["text"]))
     return (grid.join(answers.select(*keys, "cells"), keys, "left")
             .select(*keys, status.alias("status")))
 

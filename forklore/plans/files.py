@@ -86,6 +86,20 @@ def sync_plan(spark: SparkSession, root: str) -> DataFrame:
     return O.sync_plan(wanted(t), stored(t))
 
 
+def outdated_starter_files(spark: SparkSession, root: str) -> DataFrame:
+    """Students' files that still are an older version of the starter's."""
+    t = Tables(spark, root)
+    return O.outdated_files(heads(t), student_submissions(t), t.assignment_specs, t.commits, t.tree_entries)
+
+
+def renamed_starter_files(spark: SparkSession, root: str) -> DataFrame:
+    """Starter files that students handed in under another name, edited or not."""
+    t = Tables(spark, root)
+    compared = stored_table(O.compare_to_origin(stored(t), t.assignment_specs)
+                            .where(F.col("status").isin("added", "missing")), "compared-files")
+    return O.renamed_files(t.collected_files, compared, t.assignment_specs)
+
+
 def known_contents(t: Tables) -> DataFrame:
     """Every file content at hand: fetched blobs and stored files."""
     return t.blobs.select("content").unionByName(t.collected_files.select("content"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from forklore.functions.joins import shuffle_partitions, starter_folders
 from forklore.operators import answers as R
 from forklore.operators import prompts as P
+from forklore.operators.alignment import aligned_answers as aligned
 from forklore.operators.prompts import NB
 from forklore.sources import notebooks as S
 from forklore.operators.submissions import enrolled_logins, excluded_logins, roster_names, submission_lateness
@@ -216,13 +217,28 @@ def answer_count_report(spark: SparkSession, root: str) -> DataFrame:
     return R.answer_count_report(p.prompts, p.status, roster_names(Tables(spark, root).rosters))
 
 
+def exercise_texts(p: NotebookPipeline) -> DataFrame:
+    """A row with the text's digest for each answer to a prompt that is no poll, stored."""
+    exercises = p.prompts.filter(~F.col("is_poll")).select(*NB, "prompt_idx")
+    spans = R.answered_spans(p.status, p.answers).join(exercises, [*NB, "prompt_idx"], "left_semi")
+    return stored_table(spans.select(*R.KEYS, F.sha2(P.answer_key(F.col("cells")), 256).alias("text_id")), "answer-texts")
+
+
 def answer_overlap(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of students who gave word-for-word equal answers. Polls do not count."""
+    return R.answer_overlap(exercise_texts(pipeline(spark, root)))
+
+
+def overlap_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of students linked by word-for-word equal answers, one row per student."""
+    return R.overlap_groups(exercise_texts(pipeline(spark, root)))
+
+
+def aligned_answers(spark: SparkSession, root: str) -> DataFrame:
+    """Prompts matched in order, each to its own cell, with the answers between them. Unlike
+    `extract_answers`, look-alike prompts never share a cell."""
     p = pipeline(spark, root)
-    exercises = p.prompts.filter(~F.col("is_poll")).select(*NB, "prompt_idx")
-    spans = R.answered_spans(p.status, p.answers).join(exercises, [*NB, "prompt_idx"], "left_semi")
-    texts = spans.select(*R.KEYS, F.sha2(P.answer_key(F.col("cells")), 256).alias("text_id"))
-    return R.answer_overlap(stored_table(texts, "answer-texts"))
+    return aligned(p.prompts, p.candidates, p.student_notebooks, p.student_cells)
 
 
 def student_progress(spark: SparkSession, root: str) -> DataFrame:
