@@ -56,3 +56,10 @@ def notebook_answer_stream(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return answer_statuses(M.stream_table(spark, t.path("collected_files")), t.collected_files, t.assignment_specs,
                            _state_dir(spark, t, "notebook_answers", "collected_files"))
+
+
+def notebook_rejects_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The notebooks that cannot be read at present, kept current as copies are collected."""
+    t = Tables(spark, root)
+    return M.notebook_rejects_monitor(M.stream_table(spark, t.path("notebook_copies")),
+                                      _state_dir(spark, t, "notebook_rejects", "notebook_copies"))

@@ -45,6 +45,11 @@ def _reason() -> F.Column:
             .otherwise(F.lit("no cells array at the top level")))
 
 
+def unreadable_reason() -> F.Column:
+    """Why the notebook in `content` cannot be read; null when it can."""
+    return F.when(_cells().isNull(), _reason())
+
+
 def notebook_files(files: DataFrame) -> DataFrame:
     """The `.ipynb` files (exact case), with the path as `notebook`."""
     return (files.filter(F.col("path").endswith(".ipynb"))

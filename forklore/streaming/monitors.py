@@ -1,23 +1,25 @@
 """Incremental versions of the lateness and modification-time reports.
 
-Commit listings arrive as a stream, in any order and any split into batches,
-and may repeat. Each monitor
+Commit listings and notebooks arrive as a stream, in any order and any split into
+batches, and may repeat. The commit monitors
 
-* joins the stream with the static submissions (a stream-static join) and keeps
+* join the stream with the static submissions (a stream-static join) and keep
   the commits that count, so that state holds no others;
-* drops repeated commits with a streaming `dropDuplicates`, whose state lives in
+* drop repeated commits with a streaming `dropDuplicates`, whose state lives in
   the query's checkpoint, so a commit is counted once even if it arrives again
   after a restart;
-* keeps running counts in a streaming aggregation (update mode);
-* appends each micro-batch's updated counts, tagged with the batch id, to a
-  changes table through `foreachBatch`. A batch replayed after a failure
-  writes the same values again under the same id, so it is harmless.
-
-The current report is the latest change per key. A stream of files reads each file
-once, so it would miss what is added to a file it knows. `current_state` therefore
-starts new state whenever a known file has changed or gone. Checkpoints and the changes
-table live below the session's `spark.checkpoint.dir`, which must name storage
-shared by the cluster.
+* keep running counts in a streaming aggregation.
+
+The current report is that aggregation's own state, read back from the checkpoint. It
+holds one row per submission, file or notebook, however many batches there were, and
+Spark cleans up its older versions. Answer statuses are worked out per batch, so their
+monitor appends what it finds to a changes table through `foreachBatch`, tagged with the
+batch id, and the report is the latest change per notebook.
+
+A stream of files reads each file once, so it would miss what is added to a file it
+knows. `current_state` therefore starts new state whenever a known file has changed or
+gone. Checkpoints and the changes table live below the session's `spark.checkpoint.dir`,
+which must name storage shared by the cluster.
 """
 
 from __future__ import annotations
@@ -31,6 +33,7 @@ from pyspark.sql import functions as F
 
 from forklore.operators.submissions import drop_repeated_commits, label_lateness
 from forklore.session import checkpoint_dir
+from forklore.sources.notebooks import notebook_files, unreadable_reason
 
 A = ["course", "assignment"]
 
@@ -97,10 +100,17 @@ def _run(updates: DataFrame, state_dir: str, name: str,
     return changes
 
 
-def _latest(spark: SparkSession, changes: str, keys: list[str], values: list[str],
-            schema: str) -> DataFrame:
-    latest = F.max_by(F.struct(*values), "batch_id").alias("v")
-    return _stored_rows(spark, changes, schema).groupBy(*keys).agg(latest).select(*keys, "v.*")
+def _run_totals(updates: DataFrame, state_dir: str, name: str, values: str) -> DataFrame:
+    """Process all available input of a streaming aggregation and return its current groups: their
+    keys, and the aggregates with the names and types of `values`, in the same order."""
+    spark, checkpoint = updates.sparkSession, f"{state_dir}/{name}/checkpoint"
+    query = (updates.writeStream.outputMode("update").format("noop").option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).queryName(name).start())
+    query.awaitTermination()
+    operator = (spark.read.format("state-metadata").load(checkpoint)
+                .where("operatorName = 'stateStoreSave'").select("operatorId").first()[0])
+    state = spark.read.format("statestore").option("operatorId", operator).load(checkpoint)
+    return state.select("key.*", F.col("value").cast(f"struct<{values}>").alias("v")).select("*", "v.*").drop("v")
 
 
 def lateness_counts(commits: DataFrame, submissions: DataFrame, specs: DataFrame) -> DataFrame:
@@ -121,11 +131,8 @@ def lateness_monitor(commits: DataFrame, submissions: DataFrame, specs: DataFram
                      state_dir: str) -> DataFrame:
     """Process the available commit stream and return every submission's
     current lateness label; submissions never seen are `no_commits`."""
-    spark = submissions.sparkSession
-    changes = _run(lateness_counts(commits, submissions, specs), state_dir, "lateness_monitor")
-    counts = _latest(spark, changes, [*A, "repo_id"], ["n_commits", "n_late"],
-                     "course string, assignment string, repo_id string, n_commits long, "
-                     "n_late long, batch_id long")
+    counts = _run_totals(lateness_counts(commits, submissions, specs), state_dir, "lateness_monitor",
+                         "n_commits: long, n_late: long")
     return label_lateness(submissions.select(*A, "repo_id", "login")
                           .join(counts, [*A, "repo_id"], "left"))
 
@@ -146,12 +153,20 @@ def mod_time_counts(commits: DataFrame, submissions: DataFrame) -> DataFrame:
 def mod_times_monitor(commits: DataFrame, submissions: DataFrame, state_dir: str) -> DataFrame:
     """Process the available commit stream and return the current last
     modification time of every student's files."""
-    spark = submissions.sparkSession
-    keys = [*A, "login", "path"]
-    changes = _run(mod_time_counts(commits, submissions), state_dir, "mod_times")
-    return _latest(spark, changes, keys, ["modified_at", "n_commits"],
-                   "course string, assignment string, login string, path string, "
-                   "modified_at timestamp, n_commits long, batch_id long")
+    return _run_totals(mod_time_counts(commits, submissions), state_dir, "mod_times",
+                       "modified_at: timestamp, n_commits: long")
+
+
+def notebook_rejects_monitor(copies: DataFrame, state_dir: str) -> DataFrame:
+    """Process the available stream of notebook copies and return the notebooks whose current copy,
+    the latest by collected_at and then copy_id, cannot be read. A copy that arrives late or
+    twice changes nothing."""
+    notebook = [*A, "login", "notebook"]
+    read = notebook_files(copies).select(*notebook, "collected_at", "copy_id", unreadable_reason().alias("reason"))
+    latest = read.groupBy(*notebook).agg(F.max(F.struct("collected_at", "copy_id", "reason")).alias("latest"))
+    current = _run_totals(latest, state_dir, "notebook_rejects",
+                          "latest: struct<collected_at: timestamp, copy_id: long, reason: string>")
+    return current.where("latest.reason is not null").select(*notebook, "latest.copy_id", "latest.collected_at", "latest.reason")
 
 
 def answer_status_monitor(files: DataFrame, judge: Callable[[DataFrame], DataFrame], state_dir: str) -> DataFrame:

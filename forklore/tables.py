@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 TABLE_NAMES = (
     "assignment_specs", "team_members", "nickname_lines", "exclusions",
     "repo_pages", "commits", "tree_entries", "collected_files",
-    "survey_exports", "enrollment_pages", "rosters", "site_sheets", "blobs",
+    "survey_exports", "enrollment_pages", "rosters", "site_sheets", "blobs", "notebook_copies",
 )
 
 

@@ -13,6 +13,7 @@ from forklore.streaming import monitors as M
 from forklore.tables import Tables
 
 from table_rows import rows
+from test_notebooks_bruteforce import read_cells
 
 
 def write_parts(commits, folder, parts, seed):
@@ -48,6 +49,8 @@ def test_monitors_equal_batch_after_restart(spark, small_dir, scratch_dir):
     batch_times = MT.file_mod_times(O.student_commits(commits, students))
     assert rows(times) == rows(batch_times.select(*times.columns))
     assert len(rows(late)) > 0 and len(rows(times)) > 0
+    # The report is kept once, not once for every batch.
+    assert os.listdir(os.path.join(state, "mod_times")) == ["checkpoint"]
 
 
 def test_rewritten_file_is_read_again(spark, scratch_dir):
@@ -77,4 +80,22 @@ def test_unreadable_changes_are_an_error(spark, scratch_dir):
     with open(os.path.join(scratch_dir, "part-0.parquet"), "w") as file:
         file.write("not Parquet")
     with pytest.raises(Exception):
-        M._latest(spark, scratch_dir, ["k"], ["v"], "k string, v long, batch_id long").collect()
+        M._stored_rows(spark, scratch_dir, "k string, v long, batch_id long").collect()
+
+
+@pytest.mark.parametrize("table_set", ["odd", "sf0.001"])
+def test_unreadable_notebooks_follow_their_latest_copy(spark, data_dir, scratch_dir, table_set):
+    copies = Tables(spark, os.path.join(data_dir, table_set)).notebook_copies
+    latest = {}
+    for r in copies.collect():
+        if r.path.endswith(".ipynb"):
+            key = (r.course, r.assignment, r.login, r.path)
+            latest[key] = max(latest.get(key, (r.collected_at, r.copy_id, r.content)), (r.collected_at, r.copy_id, r.content), key=lambda x: x[:2])
+    expected = {(*key, copy_id, at) for key, (at, copy_id, content) in latest.items() if read_cells(bytes(content)) is None}
+    inbox, state = os.path.join(scratch_dir, "inbox"), os.path.join(scratch_dir, "state")
+    for seed, half in enumerate([copies.filter("copy_id % 2 = 0"), copies.filter("copy_id % 2 = 1")]):
+        write_parts(half, inbox, 2, seed)
+        found = M.notebook_rejects_monitor(M.stream_table(spark, inbox, max_files_per_trigger=1), state)
+    rejects = found.collect()
+    assert {tuple(r)[:6] for r in rejects} == expected and len(rejects) == len(expected) > 0
+    assert all(r.reason for r in rejects)
