@@ -18,39 +18,46 @@ from forklore.session import stored_table
 SHINGLE_WORDS, SIMILAR_PERCENT = 5, 80
 
 
-def _with_text(docs: DataFrame, columns: list[str], text: str) -> DataFrame:
-    """`columns` of `docs` with `text` as their text and its length as n_chars."""
-    changed = {"text": F.col(text), "n_chars": F.length(text).cast("long")}
-    return docs.select(*[changed.get(c, F.col(f"`{c}`")).alias(c) for c in columns])
+def _in_rows(docs: DataFrame) -> DataFrame:
+    """doc_id, text, and a struct `row` of all columns but the text, so that no column of `docs`
+    clashes with those that the operators add."""
+    return docs.select("doc_id", "text", F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row"))
+
+
+def _out_of_rows(found: DataFrame, columns: list[str], text: str | None = None) -> DataFrame:
+    """`columns` as they were, or with a new `text` and its length as n_chars."""
+    changed = {"text": F.col(text or "text")}
+    if text:
+        changed["n_chars"] = F.length(text).cast("long")
+    return found.select(*[changed.get(c, F.col(f"row.`{c}`")).alias(c) for c in columns])
 
 
 def clean_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Remove lines that are no running text, and documents that fail the quality rules."""
-    judged = line_rules.judge_lines(docs).where("quality.kept")
-    return _with_text(judged, docs.columns, "quality.clean_text")
+    judged = line_rules.judge_lines(_in_rows(docs)).where("quality.kept")
+    return _out_of_rows(judged, docs.columns, "quality.clean_text")
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each group of near duplicates. Documents are told apart by id and
     text together, so repeated rows leave one and clashing or missing ids lose none."""
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
-    groups = shingle_join.link_similar(keyed.select(F.col("_key").alias("doc_id"), "text"), SHINGLE_WORDS, SIMILAR_PERCENT)
-    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_key")).distinct()
-    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(*[f"`{c}`" for c in docs.columns])
+    keyed = _in_rows(docs).withColumn("key", F.xxhash64("doc_id", "text"))
+    groups = shingle_join.link_similar(keyed.select(F.col("key").alias("doc_id"), "text"), SHINGLE_WORDS, SIMILAR_PERCENT)
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("key")).distinct()
+    return _out_of_rows(keyed.join(kept, "key", "left_semi").dropDuplicates(["key", "doc_id", "text"]), docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Remove passages that occur more than once, and documents of which nothing is left."""
-    found = repeated_passages.remove_repeated_passages(docs)
-    left = found.where("passages.n_words > passages.n_removed")
-    return _with_text(left, docs.columns, "text")
+    found = repeated_passages.remove_repeated_passages(_in_rows(docs))
+    return _out_of_rows(found.where("passages.n_words > passages.n_removed"), docs.columns, "text")
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Remove documents that hold text of the benchmark."""
     benchmark = spark.read.parquet(f"{root}/benchmark.parquet")
-    found = decontamination.find_benchmark_text(docs, benchmark)
-    return found.where(F.size("leaks.hits") == 0).select(*[f"`{c}`" for c in docs.columns])
+    found = decontamination.find_benchmark_text(_in_rows(docs), benchmark)
+    return _out_of_rows(found.where(F.size("leaks.hits") == 0), docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
