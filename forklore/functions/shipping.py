@@ -7,6 +7,7 @@ this package, so executors need no installed copy.
 
 from __future__ import annotations
 
+import pickle
 import sys
 
 from pyspark import cloudpickle
@@ -14,3 +15,14 @@ from pyspark import cloudpickle
 
 def ship_by_value(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name.partition(".")[0]])
+
+
+class Shipped:
+    """A value for `SparkContext.broadcast`, which by itself names classes instead of sending
+    them. Executors read the value, with its code, and not this wrapper."""
+
+    def __init__(self, value: object):
+        self.value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self.value),)
