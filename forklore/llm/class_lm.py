@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forklore.functions.shipping import ship_by_value
+from forklore.functions.shipping import Shipped, ship_by_value
 from forklore.llm import chunks, words
 from forklore.llm.language_id import held_out
 from forklore.session import remove_scratch, scratch_path, stored_table, written_table
@@ -289,7 +289,7 @@ def score_texts(docs: DataFrame, learned: Column, frequent: int = FREQUENT, clas
            .orderBy(F.desc("count"), "name").limit(frequent).collect())
     units = Units(np.sort(np.array([r["name"] for r in top], np.int64).view(np.uint64)))
     model = ClassModel(units, _count_pairs(docs.where(learned), units), classes)
-    start = docs.sparkSession.sparkContext.broadcast(model)
+    start = docs.sparkSession.sparkContext.broadcast(Shipped(model))
 
     def encode(key: tuple, rows: pa.Table) -> pa.Table:
         names, endings = _tokens(rows.column("text").to_pylist())
@@ -311,7 +311,7 @@ def score_texts(docs: DataFrame, learned: Column, frequent: int = FREQUENT, clas
     assigned, follows = cluster_words(encoded.drop("classes"), assigned.select("_chunk", "_bucket", F.col("values").alias("answers")),
                                       buckets, classes, weight or 0.0)
     model.learn(follows)
-    model = docs.sparkSession.sparkContext.broadcast(model)
+    model = docs.sparkSession.sparkContext.broadcast(Shipped(model))
     known = settled.drop("summary").join(assigned.withColumnRenamed("answers", "classes"), ["_chunk", "_bucket"])
 
     def score(key: tuple, rows: pa.Table, answers: pa.Table) -> pa.Table:

@@ -17,24 +17,29 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from forklore.functions.shipping import ship_by_value
+from forklore.functions.shipping import Shipped, ship_by_value
 
 ship_by_value(__name__)
 
 ORDER = 3
 #: Stands before each text, so that its first bytes have contexts too.
 LEAD = b"\n" * ORDER
-#: Labelled documents learned from for each language, and the longest one taken, in
-#: characters. Together they bound what reaches the driver.
+#: Labelled documents learned from for each language, and the length in characters up to which
+#: they are preferred. A language's sample has at most their product in characters, or one document.
 SAMPLE_DOCS, SAMPLE_CHARS = 400, 20_000
 #: Byte pairs that have a place in the direct table; other contexts are looked up by search.
 MOST_PAIRS = 3000
 #: Bytes of text that are scored together.
 BLOCK_BYTES = 4_000_000
-LETTER = re.compile(r"[^\W\d_]")
+#: Letters, and number signs such as a half, which has_letter() tells apart.
+LETTER_OR_NUMBER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 
 
+def has_letter(text: str | None) -> bool:
+    return any(x.group().isalpha() for x in LETTER_OR_NUMBER.finditer(text or ""))
+
+
 def _grams(data: np.ndarray, size: int) -> np.ndarray:
     """The strings of `size` bytes that end at each byte from ORDER on, as integers."""
     out = np.zeros(max(len(data) - ORDER, 0), np.uint32)
@@ -114,7 +119,7 @@ class LanguageModel:
     def predict(self, texts: list[str | None]) -> Iterator[tuple[str, float]]:
         block, size = [], 0
         for text in texts:
-            block.append((text or "").encode("utf-8", "surrogatepass") if text and LETTER.search(text) else b"")
+            block.append(text.encode("utf-8", "surrogatepass") if has_letter(text) else b"")
             size += len(block[-1])
             if size >= BLOCK_BYTES:
                 yield from self._predict(block)
@@ -131,15 +136,20 @@ class LanguageModel:
 
 
 def train(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> LanguageModel | None:
-    """Learn from `labelled` (doc_id, text, lang): for each language, the `sample_docs` documents
-    of moderate length whose hashed ids come first. None when there is nothing to learn from."""
-    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}") & (F.length("text") <= SAMPLE_CHARS))
-    order = F.xxhash64("doc_id", F.lit("sample"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("_order", "doc_id"))
-    chosen = (usable.select("doc_id", "lang", order.alias("_order")).withColumn("_rank", rank)
-              .where(F.col("_rank") <= sample_docs).select("doc_id", "lang").distinct())
+    """Learn from `labelled` (doc_id, text, lang): for each language, up to `sample_docs` documents,
+    those of moderate length in the order of their hashes, then longer ones from the
+    shortest on. None when there is nothing to learn from."""
+    usable = (labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+              .select("lang", "text", F.xxhash64("doc_id", "text").alias("_key")))
+    length = F.length("text").cast("long")
+    first = Window.partitionBy("lang").orderBy("_longer", "_key")
+    chosen = (usable.select("lang", "_key", length.alias("_length"), F.greatest(length - SAMPLE_CHARS, F.lit(0)).alias("_longer"))
+              .withColumn("_rank", F.row_number().over(first)).where(F.col("_rank") <= sample_docs)
+              .withColumn("_total", F.sum("_length").over(first.rowsBetween(Window.unboundedPreceding, 0)))
+              .where((F.col("_rank") == 1) | (F.col("_total") <= sample_docs * SAMPLE_CHARS)))
+    found = usable.join(F.broadcast(chosen.select("lang", "_key").distinct()), ["lang", "_key"]).dropDuplicates(["lang", "_key"])
     texts: dict[str, list[bytes]] = {}
-    for row in usable.select("doc_id", "lang", "text").join(F.broadcast(chosen), ["doc_id", "lang"]).collect():
+    for row in found.collect():
         texts.setdefault(row["lang"], []).append(row["text"].encode("utf-8", "surrogatepass"))
     return LanguageModel({k: sorted(v) for k, v in texts.items()}) if texts else None
 
@@ -151,7 +161,7 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     docs = docs.drop("language")
     result = T.StructType([T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
     schema = T.StructType([*docs.schema.fields, T.StructField("language", result)])
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(Shipped(model))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -39,9 +39,12 @@ class Capacity:
     attention: int = 2048 * 2048
 
 
-def token_pieces(docs: DataFrame, definition: str, most: int) -> DataFrame:
+def token_pieces(docs: DataFrame, definition: str, most: int, with_ids: bool = False) -> DataFrame:
     """Tokenise `docs` (doc_id, text) and cut documents of more than `most` ids, END_ID
-    included: doc_id, piece, start, length, ids_crc32. A null text is an empty one."""
+    included: doc_id, piece, start, length, ids_crc32, and `with_ids` also ids, little-endian
+    unsigned 32-bit integers. A null text is an empty one."""
+    kinds = {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64()}
+    kinds |= {"ids": pa.binary()} if with_ids else {}
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = tokens.shared_encoder(definition)
@@ -50,15 +53,14 @@ def token_pieces(docs: DataFrame, definition: str, most: int) -> DataFrame:
             texts = encoder.encode(batch.column("text").to_pylist())
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), texts):
                 ids = np.append(ids, np.uint32(END_ID))
-                out += [(doc_id, k, start, min(most, len(ids) - start), tokens.crc32_of(ids[start:start + most]))
-                        for k, start in enumerate(range(0, len(ids), most))]
-            columns = list(zip(*out)) or [[]] * 5
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()])],
-                names=["doc_id", "piece", "start", "length", "ids_crc32"])
+                for k, start in enumerate(range(0, len(ids), most)):
+                    piece = ids[start:start + most]
+                    out.append((doc_id, k, start, len(piece), tokens.crc32_of(piece), *([piece.astype("<u4").tobytes()] if with_ids else [])))
+            columns = list(zip(*out)) or [[]] * len(kinds)
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds.values())], names=list(kinds))
 
     return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(
-        cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
+        cut, "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids binary" * with_ids)
 
 
 def choose_patterns(counts: dict[int, int], capacity: Capacity,
@@ -130,9 +132,9 @@ def pack(pieces: DataFrame, capacity: Capacity = Capacity(), score: str = "dot")
             .select(*[c for c in pieces.columns if c != "_bucket"], "sequence_id", "offset"))
 
 
-def pack_documents(docs: DataFrame, definition: str, capacity: Capacity = Capacity()) -> DataFrame:
-    """Tokenise, cut and pack `docs`: doc_id, piece, start, length, ids_crc32, sequence_id, offset."""
-    return pack(stored_table(token_pieces(docs, definition, capacity.tokens), "token-pieces"), capacity)
+def pack_documents(docs: DataFrame, definition: str, capacity: Capacity = Capacity(), with_ids: bool = False) -> DataFrame:
+    """Tokenise, cut and pack `docs`: the columns of token_pieces(), sequence_id, offset."""
+    return pack(stored_table(token_pieces(docs, definition, capacity.tokens, with_ids), "token-pieces"), capacity)
 
 
 def packed_corpus(spark: SparkSession, root: str) -> DataFrame:

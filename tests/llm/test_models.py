@@ -1,8 +1,11 @@
 """Language identification and the class model, by held-out accuracy and direct formulas."""
 
 import math
+import os
 import random
-from collections import Counter
+import subprocess
+import sys
+from collections import Counter, defaultdict
 
 from odd_documents import odd_documents
 from pyspark.sql import functions as F
@@ -41,6 +44,72 @@ def test_code_lengths_do_not_depend_on_the_direct_table(spark, monkeypatch):
     assert abs(direct - searched).max() < 1e-3 and (direct[2] == 0).all()
 
 
+def test_number_signs_are_no_letters(spark):
+    docs = spark.createDataFrame([(k, t) for k, t in enumerate(["½ ²", "①", "12_3", "½ kalo", "日"])], "doc_id long, text string")
+    found = {r["text"]: r["language"]["lang_pred"] for r in language_id.identify(docs, language_id.train(made_up_languages(spark))).collect()}
+    assert [t for t, lang in found.items() if lang == "und"] == ["½ ²", "①", "12_3"]
+
+
+def test_a_language_with_long_texts_only_is_learned(spark):
+    long = "zu wyx vyz " * 3000
+    docs = made_up_languages(spark).union(spark.createDataFrame([(1000, long, "dd"), (1001, long * 500, "dd")], "doc_id long, text string, lang string"))
+    model = language_id.train(docs)
+    assert model.languages == ["aa", "bb", "cc", "dd"] and next(model.predict(["vyz zu wyx"]))[0] == "dd"
+
+
+def test_code_lengths_equal_a_plain_model():
+    texts = {"a": [b"kalo milo kalo", b"lo"], "b": [b"schung er schung"]}
+    asked = [b"kalo schu", b"zz", b"er er"]
+    expected = []
+    for text in asked:
+        expected.append([])
+        for learned in texts.values():
+            seen = defaultdict(Counter)
+            for x in [b"\n\n\n" + x for x in learned]:
+                for k in range(3, len(x)):
+                    for order in range(4):
+                        seen[x[k - order:k]][x[k]] += 1
+            bits, x = 0, b"\n\n\n" + text
+            for k in range(3, len(x)):
+                for context in [seen.get(x[k - order:k]) for order in (3, 2, 1, 0)]:
+                    if context:
+                        size = sum(context.values()) + len(context)
+                        bits -= math.log2((context[x[k]] or len(context)) / size)
+                        if context[x[k]]:
+                            break
+                else:
+                    bits += 8
+            expected[-1].append(bits)
+    assert abs(language_id.LanguageModel(texts).code_lengths(asked) - expected).max() < 1e-3
+
+
+WITHOUT_PACKAGE = """
+import sys
+sys.path[:0] = sys.argv[1:3]  # for this process only; workers do not see it
+from odd_documents import odd_documents
+from pyspark.sql import functions as F
+from forklore.llm import class_lm, language_id
+from forklore.session import build_session
+spark = build_session("local[2]", shuffle_partitions=2)
+def visible(rows):
+    import importlib.util
+    return iter([importlib.util.find_spec("forklore") is not None])
+assert spark.sparkContext.parallelize([0], 1).mapPartitions(visible).collect() == [False]
+docs = odd_documents(spark)
+assert language_id.identify(docs, language_id.train(docs)).where("language.lang_pred = 'en'").count() > 30
+assert class_lm.score_texts(docs, F.lit(True), frequent=5, classes=4).count() == docs.count()
+"""
+
+
+def test_models_reach_workers_that_lack_the_package(tmp_path):
+    here = os.path.dirname(os.path.abspath(__file__))
+    (tmp_path / "job.py").write_text(WITHOUT_PACKAGE)
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "job.py", os.path.dirname(os.path.dirname(here)), here], cwd=tmp_path, env=env,
+                          capture_output=True, text=True, timeout=300)
+    assert done.returncode == 0, done.stderr[-3000:]
+
+
 def test_class_scores_and_their_counts(spark):
     docs = odd_documents(spark)
     learned = F.col("doc_id") % 3 != 0

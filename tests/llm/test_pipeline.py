@@ -1,10 +1,13 @@
 """Each stage of the corpus pipeline on made-up documents with odd rows and clashing column names."""
 
 import os
+import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 from odd_documents import odd_texts
+from tokenizers import Tokenizer
 
 import corpus_pipeline as pipeline
 
@@ -69,4 +72,18 @@ def test_benchmark_text(spark, docs, root):
 def test_sequences(spark, docs, root):
     places = pipeline.pack_sequences(spark, docs, root).collect()
     assert {r.doc_id for r in places} == {r.doc_id for r in docs.select("doc_id").collect()}
+    encode = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).encode
+    pieces = {(r.doc_id, r.piece): r for r in places}
+    for doc in docs.where("doc_id not in (2)").collect():
+        ids, parts = np.array([*encode(doc.text or "", add_special_tokens=False).ids, 0], "<u4"), []
+        while (doc.doc_id, len(parts)) in pieces:
+            piece = pieces[doc.doc_id, len(parts)]
+            parts.append(np.frombuffer(piece.ids, "<u4"))
+            assert piece.start == sum(map(len, parts[:-1])) and piece.length == len(parts[-1]) and piece.ids_crc32 == zlib.crc32(piece.ids)
+        assert (np.concatenate(parts) == ids).all()
+    filled = {}
+    for r in sorted(places, key=lambda r: (r.sequence_id, r.offset)):
+        assert r.offset == filled.get(r.sequence_id, 0)
+        filled[r.sequence_id] = r.offset + r.length
+    assert max(filled.values()) <= 2048
     assert pipeline.pack_sequences(spark, docs.limit(0), root).count() == 0
