@@ -61,8 +61,8 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Tokenise the documents and give each piece its place in a training sequence."""
-    return packing.pack_documents(docs, tokens.tokenizer_definition("word_bpe_49k.json"))
+    """Tokenise the documents and give each piece, with its token ids, its place in a training sequence."""
+    return packing.pack_documents(docs, tokens.tokenizer_definition("word_bpe_49k.json"), with_ids=True)
 
 
 STAGES = [
