@@ -10,6 +10,7 @@ from forklore.functions.joins import starter_folders
 from forklore.plans.notebook_answers import NotebookPipeline
 from forklore.plans.submissions import student_submissions, submissions
 from forklore.session import ensure_checkpoint_dir, stored_table
+from forklore.sources.file_tree import read_file_tree, stream_file_tree
 from forklore.streaming import monitors as M
 from forklore.tables import Tables
 
@@ -58,6 +59,13 @@ def notebook_answer_stream(spark: SparkSession, root: str) -> DataFrame:
                            _state_dir(spark, t, "notebook_answers", "collected_files"))
 
 
+def answers_in_file_tree(spark: SparkSession, tree: str, specs: DataFrame, state_dir: str, **options: float) -> DataFrame:
+    """Each student's answer status per prompt in the folder tree `tree` (course/assignment/login/path),
+    brought up to date with what changed there since the last call with this `state_dir`.
+    `options` are those of `stream_file_tree`."""
+    return answer_statuses(stream_file_tree(spark, tree, **options), read_file_tree(spark, tree), specs, state_dir)
+
+
 def notebook_rejects_stream(spark: SparkSession, root: str) -> DataFrame:
     """The notebooks that cannot be read at present, kept current as copies are collected."""
     t = Tables(spark, root)

@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 
 from forklore.operators import modtimes as MT
 from forklore.operators import submissions as O
+from forklore.plans import streams
+from forklore.plans.notebook_answers import NotebookPipeline
 from forklore.plans.submissions import student_submissions, submissions
+from forklore.sources.file_tree import read_file_tree
 from forklore.streaming import monitors as M
 from forklore.tables import Tables
 
+from notebook_fixtures import SPEC, SPECS_SCHEMA, files_rows
 from table_rows import rows
 from test_notebooks_bruteforce import read_cells
 
@@ -99,3 +103,35 @@ def test_unreadable_notebooks_follow_their_latest_copy(spark, data_dir, scratch_
     rejects = found.collect()
     assert {tuple(r)[:6] for r in rejects} == expected and len(rejects) == len(expected) > 0
     assert all(r.reason for r in rejects)
+
+
+def test_answers_follow_a_folder_tree(spark, scratch_dir):
+    tree, state = os.path.join(scratch_dir, "tree"), os.path.join(scratch_dir, "state")
+    specs = spark.createDataFrame([SPEC], SPECS_SCHEMA)
+    files = {(c, a, login, path): content for c, a, login, path, content in files_rows()}
+
+    def store(*logins, modified=None):
+        for key, content in files.items():
+            if key[2] in logins:
+                path = os.path.join(tree, *key)
+                os.makedirs(os.path.dirname(path), exist_ok=True)
+                with open(path, "wb") as file:
+                    file.write(content)
+                if modified:
+                    os.utime(path, (modified, modified))
+
+    def check():
+        found = rows(streams.answers_in_file_tree(spark, tree, specs, state, settle_seconds=0, parts_per_assignment=3))
+        assert found == rows(NotebookPipeline(read_file_tree(spark, tree), specs).status)
+        return found
+
+    store("origin", "amy", "bob")
+    first = check()
+    assert first and check() == first
+    batches = spark.read.parquet(f"{state}/answer_status/changes").count()
+    assert batches == 3  # one row for each notebook, none for the second call
+    # Bob's new copy and Cat's first one come with an old modification time.
+    files[(*SPEC[:2], "bob", "day1.ipynb")] = files[(*SPEC[:2], "amy", "day1.ipynb")]
+    store("bob", "cat", modified=1_000_000_000)
+    assert check() != first
+    assert spark.read.parquet(f"{state}/answer_status/changes").count() == batches + 2
