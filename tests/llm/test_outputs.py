@@ -3,6 +3,7 @@
 import os
 import re
 import textwrap
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -85,6 +86,43 @@ def test_shards_balance_bytes_and_grow_by_moving_slots(spark):
     assert sharding.shard(odd_documents(spark, []), 4).count() == 0
 
 
+def test_shards_have_sizes_and_checksums_of_whole_texts(spark):
+    docs = odd_documents(spark)
+    data = [(r["doc_id"], (r["text"] or "").encode()) for r in docs.collect()]
+    rows = sharding.shard(docs, 4).collect()
+    assert Counter((r["doc_id"], r["size"], r["text_crc32"]) for r in rows) == Counter((d, len(t) + 1, zlib.crc32(t)) for d, t in data)
+
+
+def test_documents_move_only_when_the_stored_map_is_edited(spark, scratch_dir):
+    path, docs = f"{scratch_dir}/map", spark.range(3000).selectExpr("id doc_id", "repeat('x', int(id % 50)) text")
+    grown = docs.union(spark.range(3000, 4000).selectExpr("id", "repeat('y', 200)"))
+
+    size = {}
+
+    def deal(docs, shards, **options):
+        rows = sharding.shard(docs, shards, path, **options).collect()
+        for k in range(shards):
+            assert sorted(r["slot"] for r in rows if r["shard"] == k) == list(range(sum(r["shard"] == k for r in rows)))
+        loads = Counter()
+        for r in rows:
+            loads[r["shard"]] += r["size"]
+        size.update((r["doc_id"], r["size"]) for r in rows)
+        return {r["doc_id"]: r["shard"] for r in rows}, {r["version"] for r in rows}, max(loads.values()) - min(loads.values())
+
+    first, version, spread = deal(docs, 4)
+    assert version == {1} and spread < 300
+    later, version, _ = deal(grown, 4)
+    assert version == {1} and first.items() <= later.items()
+    even, version, spread = deal(grown, 4, balance=True)
+    loads = [sum(size[d] for d in later if later[d] == k) for k in range(4)]
+    over = sum(max(0, x - sum(loads) / 4) for x in loads)
+    assert version == {2} and spread < 1000 and sum(size[d] for d in later if even[d] != later[d]) < over + 4 * 1000
+    more, version, spread = deal(grown, 5)
+    assert version == {3} and spread < 1000 and {more[d] for d in more if more[d] != even[d]} == {4}
+    fewer, version, _ = deal(grown, 3)
+    assert version == {4} and set(fewer.values()) == {0, 1, 2}
+
+
 @needs_tokenizers
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_ids_equal_the_tokenizers_own(name):
