@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
+from forklore.functions.joins import large_join
 from forklore.functions.shipping import ship_by_value
 from forklore.operators.prompts import NB, judged_answer
 
@@ -63,15 +64,16 @@ def aligned_answers(prompts: DataFrame, candidates: DataFrame, student_notebooks
     pairs = (candidates.groupBy(*NB, "login")
              .agg(_aligned(F.collect_list(F.struct("prompt_idx", "cell_idx", "distance"))).alias("pairs"))
              .select(*NB, "login", F.inline("pairs")))
-    grid = (prompts.select(*NB, "prompt_idx", "stop_mode").join(student_notebooks.select(*NB, "login", "n_cells"), NB)
-            .join(pairs, keys, "left"))
+    grid = prompts.select(*NB, "prompt_idx", "stop_mode").join(student_notebooks.select(*NB, "login", "n_cells"), NB)
+    grid = large_join(grid, pairs, keys, "left")
     first = F.col("cell_idx") + 1
     end = F.coalesce(F.col("next_idx"), F.col("n_cells"))
     last = F.when(F.col("stop_mode") == "next_cell", F.least(first, end - 1)).otherwise(end - 1)
     places = grid.where(last >= first).select(*keys, F.explode(F.sequence(first, last)).alias("at"))
-    texts = (places.join(student_cells.select(*NB, "login", F.col("cell_idx").alias("at"), "text"), [*NB, "login", "at"])
+    cells = student_cells.select(*NB, "login", F.col("cell_idx").alias("at"), "text")
+    texts = (large_join(places, cells, [*NB, "login", "at"])
              .groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("at", "text"))).alias("cells"))
              .select(*keys, F.transform("cells", lambda c: c["text"]).alias("answer")))
     answer = F.coalesce("answer", F.array().cast("array<string>"))
-    return (grid.join(texts, keys, "left")
+    return (large_join(grid, texts, keys, "left")
             .select(*keys, "cell_idx", "distance", answer.alias("answer"), judged_answer(answer).alias("status")))

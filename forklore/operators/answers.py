@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forklore.functions.joins import large_join
 from forklore.functions.ranks import number_rows
 from forklore.functions.text import strip
 from forklore.operators.prompts import NB, answer_key
@@ -18,8 +19,7 @@ KEYS = [*NB, "prompt_idx", "login"]
 
 def answered_spans(status: DataFrame, answers: DataFrame) -> DataFrame:
     """`answered` rows with their answer cells."""
-    return (status.filter(F.col("status") == "answered").select(*KEYS)
-            .join(answers.select(*KEYS, "cells"), KEYS))
+    return large_join(status.filter(F.col("status") == "answered").select(*KEYS), answers.select(*KEYS, "cells"), KEYS)
 
 
 def dedupe_answers(spans: DataFrame) -> DataFrame:
@@ -93,7 +93,7 @@ def _answer_json(answers: DataFrame, student_cells: DataFrame) -> DataFrame:
     """Add each answer cell's `json` by its place in the student's notebook."""
     cells = student_cells.select(*NB, "login", "cell_idx",
                                  cell_json(F.col("cell_type"), F.col("metadata"), F.col("text")).alias("json"))
-    return answers.join(cells, [*NB, "login", "cell_idx"])
+    return large_join(answers, cells, [*NB, "login", "cell_idx"])
 
 
 def _prompt_json(prompts: DataFrame, template_cells: DataFrame) -> DataFrame:
@@ -112,7 +112,7 @@ def collated_cells(prompts: DataFrame, template_cells: DataFrame, student_cells:
     columns = [*NB, "prompt_idx", "position", "cell_idx", "json"]
     prompt_cells = (_prompt_json(prompts, template_cells)
                     .withColumn("position", F.lit(0)).withColumn("cell_idx", F.lit(-1)))
-    answers = (ranked.join(spans.select(*KEYS, "cells"), KEYS)
+    answers = (large_join(ranked, spans.select(*KEYS, "cells"), KEYS)
                .select(*KEYS, "position", F.explode("cells.cell_idx").alias("cell_idx")))
     return prompt_cells.select(*columns).unionByName(_answer_json(answers, student_cells).select(*columns))
 

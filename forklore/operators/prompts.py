@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forklore.functions.joins import shuffle_partitions
+from forklore.functions.joins import large_join, shuffle_partitions
 from forklore.functions.text import WS, is_blank, present, strip, truthy
 
 NB = ["course", "assignment", "notebook"]
@@ -151,11 +151,11 @@ def prompt_candidates(prompts: DataFrame, student_cells: DataFrame,
     asked = dealt.select("prompt_idx", F.explode(_prompt_pieces(F.col("start_text"), max_distance)).alias("piece"))
     distance = F.levenshtein("start_text", "text", max_distance)
     near = (parts.join(asked, "piece").select(*NB, "text_id", "prompt_idx").distinct()
-            .join(prompts.select(*NB, "prompt_idx", "start_text"), [*NB, "prompt_idx"])
-            .join(texts, [*NB, "text_id"])
+            .join(prompts.select(*NB, "prompt_idx", "start_text"), [*NB, "prompt_idx"]))
+    near = (large_join(near, texts, [*NB, "text_id"])
             .select(*NB, "text_id", "prompt_idx", distance.alias("distance"))
             .where(F.col("distance") >= 0))
-    return (cells.drop("text").join(near, [*NB, "text_id"])
+    return (large_join(cells.drop("text"), near, [*NB, "text_id"])
             .select(*NB, "prompt_idx", "login", "cell_idx", "distance"))
 
 
@@ -189,17 +189,16 @@ def extract_answers(prompts: DataFrame, matches: DataFrame, candidates: DataFram
     """
     keys = [*NB, "prompt_idx", "login"]
     m = (matches.select(*keys, F.col("cell_idx").alias("start_idx"))
-         .join(prompts.select(*NB, "prompt_idx", "stop_mode"), [*NB, "prompt_idx"])
-         .join(student_notebooks.select(*NB, "login", "n_cells"), [*NB, "login"]))
+         .join(prompts.select(*NB, "prompt_idx", "stop_mode"), [*NB, "prompt_idx"]))
+    m = large_join(m, student_notebooks.select(*NB, "login", "n_cells"), [*NB, "login"])
     nxt = candidates.select(*NB, (F.col("prompt_idx") - 1).alias("prompt_idx"), "login",
                             F.col("cell_idx").alias("stop_idx"), "distance")
-    stops = (m.filter(F.col("stop_mode") == "until").select(*keys, "start_idx")
-             .join(nxt, keys)
+    stops = (large_join(m.filter(F.col("stop_mode") == "until").select(*keys, "start_idx"), nxt, keys)
              .where(F.col("stop_idx") >= F.col("start_idx"))
              .groupBy(*keys)
              .agg(F.min(F.struct("distance", "stop_idx")).alias("s"))
              .select(*keys, F.col("s.stop_idx").alias("stop_idx")))
-    spans = (m.join(stops, keys, "left")
+    spans = (large_join(m, stops, keys, "left")
              .where((F.col("stop_mode") != "until") | F.col("stop_idx").isNotNull()))
     first = F.col("start_idx") + 1
     last = (F.when(F.col("stop_mode") == "next_cell", F.least(first, F.col("n_cells") - 1))
@@ -209,7 +208,7 @@ def extract_answers(prompts: DataFrame, matches: DataFrame, candidates: DataFram
     wanted = spans.select(*keys, "start_idx", F.explode_outer(positions).alias("cell_idx"))
     cells = student_cells.select(*NB, "login", "cell_idx", "text")
     cell = F.when(F.col("text").isNotNull(), F.struct("cell_idx", "text"))
-    return (wanted.join(cells, [*NB, "login", "cell_idx"], "left")
+    return (large_join(wanted, cells, [*NB, "login", "cell_idx"], "left")
             .groupBy(*keys, "start_idx")
             .agg(F.array_sort(F.array_distinct(F.collect_list(cell))).alias("cells"))
             .select(*keys, F.col("start_idx").cast("int").alias("start_idx"), "cells"))
@@ -233,7 +232,7 @@ def answer_status(prompts: DataFrame, student_notebooks: DataFrame,
     grid = (prompts.select(*NB, "prompt_idx")
             .join(student_notebooks.select(*NB, "login").distinct(), NB))
     status = judged_answer(F.transform("cells", lambda c: c["text"]))
-    return (grid.join(answers.select(*keys, "cells"), keys, "left")
+    return (large_join(grid, answers.select(*keys, "cells"), keys, "left")
             .select(*keys, status.alias("status")))
 
 

@@ -175,7 +175,8 @@ def poll_results_export(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _ranked_spans(p: NotebookPipeline) -> tuple[DataFrame, DataFrame]:
-    spans = R.answered_spans(p.status, p.answers)
+    """Stored, as the ranks and the notebooks both read them."""
+    spans = p._stored(R.answered_spans(p.status, p.answers), "answered-spans")
     return R.rank_answers(R.dedupe_answers(spans)), spans
 
 
