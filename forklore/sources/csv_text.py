@@ -2,9 +2,13 @@
 
 Spark's CSV reader works on files, not on a column holding whole documents,
 and `from_csv` reads a single record. Each document is split here by the
-standard library's `csv` module in an Arrow-batched pandas UDF: standard
-quoting, fields holding commas, quotes and line breaks, CRLF or LF records, a
-leading byte-order mark ignored. Empty lines give no record.
+standard library's `csv` module: standard quoting, fields holding commas, quotes
+and line breaks, CRLF or LF records, a leading byte-order mark ignored. Empty
+lines give no record.
+
+The UDF takes rows, not Arrow batches. Spark hands over a hundred rows at a time, but
+an Arrow batch holds up to 10,000, and so many documents and all their fields
+would have to fit into a Python worker at once.
 """
 
 from __future__ import annotations
@@ -12,10 +16,8 @@ from __future__ import annotations
 import csv
 import io
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, StringType
 
 from forklore.functions.shipping import ship_by_value
@@ -32,9 +34,7 @@ def split_records(text: str | None) -> list[list[str]] | None:
     return [row for row in csv.reader(io.StringIO(text, newline="")) if row]
 
 
-@pandas_udf(ArrayType(ArrayType(StringType())))
-def _records(texts: pd.Series) -> pd.Series:
-    return texts.map(split_records)
+_records = F.udf(split_records, ArrayType(ArrayType(StringType())), useArrow=False)
 
 
 def csv_records(col: Column | str) -> Column:

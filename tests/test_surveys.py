@@ -1,6 +1,7 @@
 import pytest
 
 from forklore.operators import surveys as O
+from forklore.plans import surveys
 
 from table_rows import rows
 
@@ -84,3 +85,11 @@ def test_reports_render(survey):
                                                                 ("John Smith", 'said "hi"\nthen left')]
     html = O.render_reports(reports).filter("username = 'jd'").first().html
     assert "said &quot;hi&quot;" in html and "<h2>Jane</h2>" in html
+
+
+def test_rating_summary_splits_exports_row_by_row(spark):
+    # An Arrow batch would hold thousands of exports with all their fields.
+    exports = spark.createDataFrame([(1, "a,b\r\n1,2\r\n")], "survey_id long, body string")
+    p = surveys.build_pipeline(exports, cut_lineage=False)
+    plan = O.peer_rating_summary(p.long_form, p.classified)._jdf.queryExecution().executedPlan().toString()
+    assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
