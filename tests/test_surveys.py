@@ -93,3 +93,9 @@ def test_rating_summary_splits_exports_row_by_row(spark):
     p = surveys.build_pipeline(exports, cut_lineage=False)
     plan = O.peer_rating_summary(p.long_form, p.classified)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
+
+
+def test_responses_split_exports_row_by_row(spark):
+    exports = spark.createDataFrame([(1, "a,b\r\n1,2\r\n")], "survey_id long, body string")
+    plan = O.survey_responses(O.response_rows(O.survey_rows(exports)))._jdf.queryExecution().executedPlan().toString()
+    assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
