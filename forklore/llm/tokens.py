@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +29,13 @@ FIRST = "\x02"
 #: The tokenizers always part letters from a full stop or comma, so these become words of
 #: their own, without a blank before them, and `word,` needs no ids besides those of `word`.
 STOP_AFTER_LETTER = "([a-zA-Z])([.,]) ", rf"\1 {FIRST}\2 "
-#: Word forms kept at most, and the longest one kept, in characters.
-CACHE_SIZE, LONGEST_KEPT = 1_000_000, 64
+#: Word forms and ids kept at most. A worker keeps them after a task, beside whatever it does next,
+#: so words are known by 64-bit hashes, which take a tenth of the memory of their strings.
+CACHE_SIZE, KEPT_IDS = 1_000_000, 16_000_000
 #: Characters of text that are looked up together, which bounds memory.
-BLOCK_CHARS = 4_000_000
+BLOCK_CHARS = 2_000_000
+#: Words that the tokenizer encodes together. It takes about a kilobyte for each until its ids are read.
+LEARNED_AT_ONCE = 5_000
 
 
 def tokenizer_definition(name: str, folder: str | None = None) -> str:
@@ -53,18 +57,33 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.place: dict[str, int] = {}
+        self.known = np.empty(0, np.int64)  # sorted
+        self.place = np.empty(0, np.int64)
         self.starts = np.zeros(1, np.int64)
         self.ids = np.empty(0, "<u4")
 
-    def _learn(self, words: list[str]) -> None:
+    def _find(self, names: np.ndarray) -> np.ndarray:
+        """The places of words in `starts`, -1 for unknown ones."""
+        if not len(self.known):
+            return np.full(len(names), -1)
+        at = np.minimum(np.searchsorted(self.known, names), len(self.known) - 1)
+        return np.where(self.known[at] == names, self.place[at], -1)
+
+    def _learn(self, words: list[str], names: np.ndarray) -> None:
         # A word has the blank before it, unless it is marked or begins a line.
         forms = [w[1:] if w[0:1] == FIRST else w if w[0:1] == "\n" else " " + w for w in words]
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(forms, add_special_tokens=False)]
-        ends = np.cumsum([len(x) for x in found], dtype=np.int64) + self.starts[-1]
-        self.place.update(zip(words, range(len(self.starts) - 1, len(self.starts) - 1 + len(words))))
+        ids, sizes = [self.ids], []
+        for k in range(0, len(forms), LEARNED_AT_ONCE):
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(forms[k:k + LEARNED_AT_ONCE], add_special_tokens=False)]
+            sizes += map(len, found)
+            ids.append(np.fromiter(chain.from_iterable(found), "<u4", sum(map(len, found))))
+        ends = np.cumsum(sizes, dtype=np.int64) + self.starts[-1]
+        order = np.argsort(names)
+        at = np.searchsorted(self.known, names[order])
+        self.known = np.insert(self.known, at, names[order])
+        self.place = np.insert(self.place, at, order + len(self.starts) - 1)
         self.starts = np.concatenate([self.starts, ends])
-        self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), "<u4")])
+        self.ids = np.concatenate(ids)
 
     def _whole(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
@@ -88,14 +107,13 @@ class Encoder:
         words = pc.split_pattern(spaced, " ")
         coded = words.values.dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self.place) > CACHE_SIZE:
+        if len(self.known) > CACHE_SIZE or len(self.ids) > KEPT_IDS:
             self._forget()
-        if new := [w for w in distinct if w not in self.place]:
-            self._learn(new)
-        at = np.fromiter(map(self.place.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
-        for w in new:
-            if len(w) > LONGEST_KEPT:
-                del self.place[w]
+        names = np.fromiter(map(hash, distinct), np.int64, len(distinct))
+        new = np.flatnonzero(self._find(names) < 0)
+        if len(new):
+            self._learn([distinct[i] for i in new], names[new])
+        at = self._find(names)[coded.indices.to_numpy()]
         begin, size = self.starts[at], self.starts[at + 1] - self.starts[at]
         before = np.concatenate([[0], np.cumsum(size)])
         ids = self.ids[np.repeat(begin - before[:-1], size) + np.arange(before[-1])]
