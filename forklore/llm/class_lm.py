@@ -161,13 +161,23 @@ def _binary(values: np.ndarray, edges: np.ndarray) -> pa.Array:
     return pa.array([values[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary())
 
 
+def _in_planes(values: np.ndarray) -> bytes:
+    """Numbers below 2 ** 32 as all their lowest bytes, then all their second ones, and so on. Files and
+    shuffles compress the upper bytes, which are nearly all alike, to almost nothing."""
+    return values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _from_planes(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
+
+
 def cluster_words(texts: DataFrame, assigned: DataFrame, buckets: int, classes: int, word_part: float) -> tuple[DataFrame, np.ndarray]:
     """Let every word move by itself. `texts` has for each chunk its distinct names and its training
     tokens as places among them, `assigned` the classes of these names in the form of answers.
     Returns the best assignment and how often its classes follow each other."""
     def tally(key: tuple, rows: pa.Table, answers: pa.Table) -> pa.Table:
         names = np.frombuffer(rows.column("names")[0].as_py(), np.uint64)
-        tokens = np.frombuffer(rows.column("tokens")[0].as_py(), np.uint32)
+        tokens = _from_planes(rows.column("tokens")[0].as_py())
         order, found, edges = chunks.by_bucket(names, buckets)
         member = chunks.read_answers(answers, names, buckets, np.uint8)
         rank = np.empty(len(names), np.int64)
@@ -298,7 +308,7 @@ def score_texts(docs: DataFrame, learned: Column, frequent: int = FREQUENT, clas
         distinct, first, back = np.unique(names, return_index=True, return_inverse=True)
         member = start.value.member[start.value.units.of(distinct, endings[first])]
         return pa.table({"_chunk": pa.array([key[0].as_py()], pa.int64()), "names": [distinct.tobytes()],
-                         "classes": [member.astype(np.uint8).tobytes()], "tokens": [back[used].astype(np.uint32).tobytes()]})
+                         "classes": [member.astype(np.uint8).tobytes()], "tokens": [_in_planes(back[used])]})
 
     def first_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

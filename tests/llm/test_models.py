@@ -7,6 +7,8 @@ import subprocess
 import sys
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 from odd_documents import odd_documents
 from pyspark.sql import functions as F
 
@@ -154,3 +156,11 @@ def test_rare_words_with_one_ending_move_by_themselves(spark):
     docs = spark.createDataFrame(list(enumerate([*texts, right, wrong])), "doc_id long, text string")
     scores = {r["doc_id"]: r["score"] for r in class_lm.score_texts(docs, F.col("doc_id") < 60, frequent=4, classes=5).collect()}
     assert scores[60] > scores[61] + 1
+
+
+def test_token_places_compress():
+    places = np.random.default_rng(0).integers(0, 2 ** 16, 100_000)
+    stored = class_lm._in_planes(places)
+    assert (class_lm._from_planes(stored) == places).all() and not len(class_lm._from_planes(b""))
+    assert len(pa.compress(stored, "lz4", asbytes=True)) < 0.55 * 4 * len(places)
+    assert len(pa.compress(places.astype("<u4").tobytes(), "lz4", asbytes=True)) > 0.7 * 4 * len(places)
