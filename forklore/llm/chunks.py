@@ -66,11 +66,13 @@ def read_answers(rows: pa.Table, names: np.ndarray, buckets: int, kind: type) ->
 
 def settle(asked: DataFrame, value_kind: type,
            answer: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray],
-           width: int = 8, summary: tuple[Callable[[np.ndarray, np.ndarray, np.ndarray], object], pa.DataType, str] | None = None) -> DataFrame:
+           width: int = 8, summary: tuple[Callable[[np.ndarray, np.ndarray, np.ndarray], object], pa.DataType, str] | None = None,
+           ids: Callable[[np.ndarray], bytes] | None = None) -> DataFrame:
     """Bring equal names together. `answer` gets all names of a bucket in sorted order, their
     values, and the index at which each distinct name begins; it returns one answer for
     each entry. A `summary` (function, Arrow type, SQL type) of the same input fills the
-    column summary in one row of each bucket."""
+    column summary in one row of each bucket. With `ids`, which turns numbers into bytes, the
+    column ids has the place of each name among the distinct ones of its bucket."""
     def meet(key: tuple, rows: pa.Table) -> pa.Table:
         parts = [np.frombuffer(x, np.uint8).reshape(-1, width) for x in rows.column("names").to_pylist()]
         wide = np.zeros((sum(map(len, parts)), 8), np.uint8)
@@ -91,9 +93,14 @@ def settle(asked: DataFrame, value_kind: type,
         if summary:
             told = [summary[0](names, values[order], first)] + [None] * (len(table) - 1)
             table = table.append_column("summary", pa.array(told, summary[1]))
+        if ids:
+            places = np.empty(len(names), np.int64)
+            places[order] = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(names))))
+            table = table.append_column("ids", pa.array([ids(places[a:b]) for a, b in zip(edges, edges[1:])], pa.binary()))
         return table
 
-    return asked.groupBy("_bucket").applyInArrow(meet, ANSWERED + (f", summary {summary[2]}" if summary else ""))
+    return asked.groupBy("_bucket").applyInArrow(
+        meet, ANSWERED + (f", summary {summary[2]}" if summary else "") + (", ids binary" if ids else ""))
 
 
 #: Answers to whether a name is repeated: ONCE, or REPEATED with equal values or MIXED ones.

@@ -171,26 +171,26 @@ def _from_planes(data: bytes) -> np.ndarray:
     return np.frombuffer(data, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
 
 
-def cluster_words(texts: DataFrame, assigned: DataFrame, buckets: int, classes: int, word_part: float) -> tuple[DataFrame, np.ndarray]:
-    """Let every word move by itself. `texts` has for each chunk its distinct names and its training
-    tokens as places among them, `assigned` the classes of these names in the form of answers.
-    Returns the best assignment and how often its classes follow each other."""
+def cluster_words(texts: DataFrame, assigned: DataFrame, classes: int, word_part: float) -> tuple[DataFrame, np.ndarray]:
+    """Let every word move by itself. `texts` has for each chunk its distinct words, bucket after bucket,
+    as ids within the bucket, and its training tokens as places among these words. `assigned` has the
+    classes of the words in the form of answers. Returns the best assignment and how often its classes
+    follow each other."""
     def tally(key: tuple, rows: pa.Table, answers: pa.Table) -> pa.Table:
-        names = np.frombuffer(rows.column("names")[0].as_py(), np.uint64)
-        tokens = _from_planes(rows.column("tokens")[0].as_py())
-        order, found, edges = chunks.by_bucket(names, buckets)
-        member = chunks.read_answers(answers, names, buckets, np.uint8)
-        rank = np.empty(len(names), np.int64)
-        rank[order] = np.arange(len(names))
-        now, at = member[tokens].astype(np.int64), rank[tokens] * (2 * classes)
+        ids, tokens = (_from_planes(rows.column(x)[0].as_py()) for x in ("ids", "tokens"))
+        answers = answers.sort_by("_bucket")
+        found, parts = answers.column("_bucket").to_numpy(), answers.column("answers").to_pylist()
+        edges, member = np.cumsum([0, *map(len, parts)]), np.frombuffer(b"".join(parts), np.uint8)
+        now, at = member[tokens].astype(np.int64), tokens.astype(np.int64) * (2 * classes)
         before = np.roll(now, 1)  # the last token is an end, which also stands before the first
         entries, n = np.unique(np.concatenate([at + np.roll(now, -1), at + classes + before]), return_counts=True)
-        sizes = np.bincount(entries // (2 * classes), minlength=len(names))
+        sizes = np.bincount(entries // (2 * classes), minlength=len(ids))
         parts = np.append(0, np.cumsum(sizes))[edges]
         pairs = np.bincount(before * classes + now, minlength=classes ** 2)
         return pa.table({
             "_bucket": pa.array(found, pa.int64()), "_chunk": pa.array(np.full(len(found), key[0].as_py()), pa.int64()),
-            "names": _binary(names[order], edges), "classes": _binary(member[order], edges),
+            "ids": pa.array([_in_planes(ids[a:b]) for a, b in zip(edges, edges[1:])], pa.binary()),
+            "classes": _binary(member, edges),
             "sizes": _binary(sizes.astype(np.uint8), edges), "places": _binary((entries % (2 * classes)).astype(np.uint8), parts),
             "counts": _binary(n.astype(np.uint32), parts),
             "pairs": pa.array([pairs.tolist()] + [None] * (len(found) - 1), pa.list_(pa.int64()))})
@@ -198,7 +198,8 @@ def cluster_words(texts: DataFrame, assigned: DataFrame, buckets: int, classes:
     def choose(key: tuple, rows: pa.Table) -> pa.Table:
         read = lambda column, kind: np.frombuffer(b"".join(rows.column(column).to_pylist()), kind)
         lengths = [len(x) for x in rows.column("classes").to_pylist()]
-        _, first, back = np.unique(read("names", np.uint64), return_index=True, return_inverse=True)
+        ids = np.concatenate([_from_planes(x) for x in rows.column("ids").to_pylist()])
+        _, first, back = np.unique(ids, return_index=True, return_inverse=True)
         entries = np.repeat(back, read("sizes", np.uint8)) * (2 * classes) + read("places", np.uint8)
         entries, where = np.unique(entries, return_inverse=True)
         n = np.bincount(where, read("counts", np.uint32), len(entries))
@@ -211,7 +212,7 @@ def cluster_words(texts: DataFrame, assigned: DataFrame, buckets: int, classes:
     for _ in range(SWEEPS + 1):
         told_path = scratch_path(spark, "class-neighbours")
         told = written_table(texts.groupBy("_chunk").cogroup(assigned.groupBy("_chunk")).applyInArrow(
-            tally, "_bucket long, _chunk long, names binary, classes binary, sizes binary, places binary, "
+            tally, "_bucket long, _chunk long, ids binary, classes binary, sizes binary, places binary, "
                    "counts binary, pairs array<long>"), told_path)
         remove_scratch(spark)  # what was shuffled for this table is not needed any more
         follows = np.zeros(classes ** 2, np.int64)
@@ -291,7 +292,8 @@ def score_texts(docs: DataFrame, learned: Column, frequent: int = FREQUENT, clas
 
     texts = dealt.groupBy("_chunk")
     settled = stored_table(chunks.settle(texts.applyInArrow(ask, chunks.ASKED), np.uint64, _count_words,
-                                         summary=_summary(frequent)), "word-counts")
+                                         summary=_summary(frequent), ids=_in_planes), "word-counts")
+    remove_scratch(docs.sparkSession)  # texts and names that were shuffled for this table
     told = settled.select("summary.*").where("tokens is not null")
     total, types, weight = told.agg(F.sum("tokens"), F.sum("types"), F.sum("weight")).first()
     total, types = total or 0, types or 0
@@ -301,28 +303,28 @@ def score_texts(docs: DataFrame, learned: Column, frequent: int = FREQUENT, clas
     model = ClassModel(units, _count_pairs(docs.where(learned), units), classes)
     start = docs.sparkSession.sparkContext.broadcast(Shipped(model))
 
-    def encode(key: tuple, rows: pa.Table) -> pa.Table:
+    def encode(key: tuple, rows: pa.Table, asked: pa.Table) -> pa.Table:
         names, endings = _tokens(rows.column("text").to_pylist())
         used = np.repeat(rows.column("learned").to_numpy(), [len(x) for x in names])
         names, endings = np.concatenate(names), np.concatenate(endings)
         distinct, first, back = np.unique(names, return_index=True, return_inverse=True)
-        member = start.value.member[start.value.units.of(distinct, endings[first])]
-        return pa.table({"_chunk": pa.array([key[0].as_py()], pa.int64()), "names": [distinct.tobytes()],
-                         "classes": [member.astype(np.uint8).tobytes()], "tokens": [_in_planes(back[used])]})
-
-    def first_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                yield from chunks.ask(row["_chunk"], np.frombuffer(row["names"], np.uint64),
-                                      np.frombuffer(row["classes"], np.uint8), buckets).to_batches()
-
-    encoded = stored_table(texts.applyInArrow(encode, "_chunk long, names binary, classes binary, tokens binary"), "word-places")
-    assigned = encoded.select("_chunk", "names", "classes").mapInArrow(first_classes, chunks.ASKED)
-    assigned, follows = cluster_words(encoded.drop("classes"), assigned.select("_chunk", "_bucket", F.col("values").alias("answers")),
-                                      buckets, classes, weight or 0.0)
+        order, found, edges = chunks.by_bucket(distinct, buckets)
+        place = np.empty(len(distinct), np.int64)
+        place[order] = np.arange(len(distinct))
+        member = start.value.member[start.value.units.of(distinct, endings[first])][order].astype(np.uint8)
+        ids = np.concatenate([_from_planes(x) for x in asked.sort_by("_bucket").column("ids").to_pylist()])
+        return pa.table({
+            "_chunk": pa.array([key[0].as_py()], pa.int64()), "ids": [_in_planes(ids)], "tokens": [_in_planes(place[back[used]])],
+            "classes": [[{"_bucket": n, "answers": member[a:b].tobytes()} for n, a, b in zip(found.tolist(), edges, edges[1:])]]})
+
+    encoded = stored_table(texts.cogroup(settled.select("_chunk", "_bucket", "ids").groupBy("_chunk")).applyInArrow(
+        encode, "_chunk long, ids binary, tokens binary, classes array<struct<_bucket: long, answers: binary>>"), "word-places")
+    remove_scratch(docs.sparkSession)  # the texts that were shuffled for this table
+    assigned = encoded.select("_chunk", F.explode("classes").alias("asked")).select("_chunk", "asked.*")
+    assigned, follows = cluster_words(encoded.drop("classes"), assigned, classes, weight or 0.0)
     model.learn(follows)
     model = docs.sparkSession.sparkContext.broadcast(Shipped(model))
-    known = settled.drop("summary").join(assigned.withColumnRenamed("answers", "classes"), ["_chunk", "_bucket"])
+    known = settled.drop("summary", "ids").join(assigned.withColumnRenamed("answers", "classes"), ["_chunk", "_bucket"])
 
     def score(key: tuple, rows: pa.Table, answers: pa.Table) -> pa.Table:
         names = _tokens(rows.column("text").to_pylist())[0]

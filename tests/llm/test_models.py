@@ -6,6 +6,7 @@ import random
 import subprocess
 import sys
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -140,6 +141,16 @@ def test_sweeps_leave_one_table_of_classes(spark):
     assert left.count("class-neighbours") == 0 and left.count("word-classes") <= 2
 
 
+def test_sweeps_keep_short_ids_of_words(spark):
+    # 64-bit names alone would take 8 bytes for each distinct word, in every sweep again.
+    from forklore import session
+    before = set(session._WRITTEN)
+    docs = spark.createDataFrame([(n, " ".join(f"w{n}x{i}" for i in range(500))) for n in range(40)], "doc_id long, text string")
+    class_lm.score_texts(docs, F.lit(True), frequent=5, classes=4).collect()
+    places = next(Path(x) for x in set(session._WRITTEN) - before if "/word-places-" in x)
+    assert 0 < sum(x.stat().st_size for x in places.glob("*.parquet")) < 8 * 40 * 500
+
+
 def test_class_probabilities_sum_to_one():
     import numpy as np
     units = class_lm.Units(np.array([5, 9], np.uint64))
